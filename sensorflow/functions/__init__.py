@@ -1,6 +1,6 @@
 """Column expressions: payload parsing, byte decoding and message formatting."""
 
-from sensorflow.functions.formatting import java_double_text, wall_clock_text, window_key_bytes
+from sensorflow.functions.formatting import with_java_double_text, wall_clock_text, window_key_bytes
 from sensorflow.functions.parsing import (
     decode_utf8,
     double_payload,
@@ -15,7 +15,7 @@ __all__ = [
     "int_payload",
     "is_double_payload",
     "is_int_payload",
-    "java_double_text",
+    "with_java_double_text",
     "wall_clock_text",
     "window_key_bytes",
 ]

@@ -5,15 +5,15 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Magnitudes rendered without an exponent, as the JVM's Double.toString does.
 PLAIN_LOW = 1e-3
 PLAIN_HIGH = 1e7
 LABEL_PATTERN = "yyyy-MM-dd HH:mm:ss"
+# Significant digits that always identify a double.
+MAX_DIGITS = 17
 
 
 def _col(c: Column | str) -> Column:
@@ -53,19 +53,52 @@ def format_java_double(x: float | None) -> str | None:
     return f"{sign}{digits[0]}.{frac}E{sci}"
 
 
-@F.pandas_udf(T.StringType())
-def _java_double_text(values: pd.Series) -> pd.Series:
-    return values.map(format_java_double, na_action="ignore").astype(object)
+def with_java_double_text(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out``, the payload text of the double column ``value``.
 
-
-def java_double_text(value: Column | str) -> Column:
-    """Payload text of a double column (see ``format_java_double``).
-
-    The JVM's own ``Double.toString`` is not always shortest on current LTS
-    releases, so the text is produced in an Arrow-batched pandas UDF. It runs
-    only on result rows (one per published window), never on raw records.
+    Same text as ``format_java_double``. The JVM's ``Double.toString`` is
+    not always shortest on current LTS releases, so the digits are found
+    directly: the first ``%.{p}e`` rendering that reads back to the same
+    double is the shortest one. Built-in expressions only, in two
+    projections (the search, then the layout) so each stays small enough for
+    whole-stage codegen. It runs on result rows, never on raw records.
     """
-    return _java_double_text(_col(value))
+    x = F.col(value)
+    mag = F.abs(x)
+    renders = [F.format_string(f"%.{p}e", mag) for p in range(MAX_DIGITS)]
+    df = df.withColumn("_sci", F.coalesce(*[F.when(r.try_cast("double") == mag, r) for r in renders]))
+    sci = F.col("_sci")
+    mantissa = F.substring_index(sci, "e", 1)
+    exp = F.substring_index(sci, "e", -1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), "0+$", "")
+    df = df.withColumn("_exp", exp).withColumn("_digits", digits)
+    exp, digits = F.col("_exp"), F.col("_digits")
+    one = F.lit(1)
+    whole = F.rpad(F.substr(digits, one, exp + 1), exp + 1, F.lit("0"))
+    frac = F.substr(digits, exp + 2, F.lit(MAX_DIGITS))
+    plain = F.when(
+        exp >= 0,
+        F.concat(whole, F.lit("."), F.when(frac == "", "0").otherwise(frac)),
+    ).otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits))
+    tail = F.substr(digits, F.lit(2), F.lit(MAX_DIGITS))
+    scientific = F.concat(
+        F.substr(digits, one, one),
+        F.lit("."),
+        F.when(tail == "", "0").otherwise(tail),
+        F.lit("E"),
+        exp.cast("string"),
+    )
+    body = F.when((mag >= PLAIN_LOW) & (mag < PLAIN_HIGH), plain).otherwise(scientific)
+    sign = F.when(x < 0, "-").otherwise("")
+    text = (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(F.isnan(x), "NaN")
+        .when(x == float("inf"), "Infinity")
+        .when(x == float("-inf"), "-Infinity")
+        .when(x == 0, x.cast("string"))
+        .otherwise(F.concat(sign, body))
+    )
+    return df.withColumn(out, text).drop("_sci", "_exp", "_digits")
 
 
 def _be64(millis: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.functions.formatting import java_double_text, wall_clock_text
+from sensorflow.functions.formatting import wall_clock_text, with_java_double_text
 
 # The job's window: 5 minutes long, a new one every 30 seconds, epoch-aligned,
 # so every reading falls in 10 windows. An average needs 20 readings.
@@ -61,7 +61,7 @@ def qualified_windows(averages: DataFrame) -> DataFrame:
 
 def average_payload(averages: DataFrame) -> DataFrame:
     """Add ``payload``, the average as the published message text."""
-    return averages.withColumn("payload", java_double_text("average"))
+    return with_java_double_text(averages, "average", "payload")
 
 
 def window_report(averages: DataFrame, time_zone: str = "UTC") -> DataFrame:

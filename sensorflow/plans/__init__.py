@@ -1,0 +1 @@
+"""Job plans, per-query entry functions and their reference SQL."""

@@ -34,7 +34,7 @@ from sensorflow.sources.records import (
     subscribe,
     topic_scan as scan_topics,
 )
-from sensorflow.functions.formatting import java_double_text, window_key_bytes
+from sensorflow.functions.formatting import window_key_bytes, with_java_double_text
 
 TEMPERATURE = "temperature_records"
 CO2 = "co2_records"
@@ -271,8 +271,8 @@ def windowed_sink(spark: SparkSession, folder: str, route_name: str = "temperatu
     """Final averages as the messages published to the route's producer topic."""
     consumer, producer = route(spark, folder, route_name)
     averages = jobs.rolling_temperature(subscribe(_records(spark, folder, TEMPERATURE), consumer))
-    return averages.select(
+    return with_java_double_text(averages, "average", "value").select(
         F.lit(producer).alias("topic"),
         window_key_bytes("key", "window_start", "window_end").alias("key"),
-        java_double_text("average").alias("value"),
+        "value",
     )

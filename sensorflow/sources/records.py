@@ -70,7 +70,21 @@ def stream_records(
     reader = spark.readStream.format(fmt).schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(stream_path(spark, path))
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: folders as they are, a single file as a glob.
+
+    The stream source watches folders; a table stored as one file is named by
+    a glob that matches exactly that file.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
 
 
 def kafka_records(
