@@ -61,7 +61,8 @@ def with_previous_state(
     """Add ``previous_state``: the state of the scope's previous valid reading."""
     cols, order, bucket = scope
     df = _scoped(states, cols)
-    out = previous_value(df, cols, order, bucket(), "state", "previous_state")
+    by_offset = list(order) == ["offset"]
+    out = previous_value(df, cols, order, bucket(), "state", "previous_state", small_carry=by_offset)
     return out.drop("_key_is_null", "_key_value")
 
 

@@ -5,8 +5,12 @@ partition, a hot sensor) into one task. These helpers split each scope into
 buckets that follow the order (offset ranges, time slices), compute within
 each bucket in parallel, reduce every bucket to one summary row, scan the
 small summary table for the value carried in from earlier buckets, and join
-that carry back on (scope, bucket). The join side is one row per bucket, so
-AQE broadcasts it when it is small and shuffles it otherwise.
+that carry back on (scope, bucket). The join side is one row per bucket.
+
+With offset buckets it holds one row per 2**16 records, a bound small enough
+to broadcast, and AQE does so at run time. Time buckets carry no such bound
+(a sparse scope has a bucket per record), so those carry tables are always
+joined by shuffle (``small_carry=False``), never broadcast.
 
 A bucket column must be non-decreasing along the order within a scope.
 """
@@ -40,7 +44,9 @@ def _frame(scope: Sequence[str], order: Sequence[str | Column]):
     return Window.partitionBy(*scope, BUCKET).orderBy(*order)
 
 
-def _carry_join(df: DataFrame, carry: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _carry_join(df: DataFrame, carry: DataFrame, scope: Sequence[str], small: bool) -> DataFrame:
+    if not small:
+        carry = carry.hint("merge")
     return df.join(carry, [*scope, BUCKET], "left")
 
 
@@ -52,6 +58,7 @@ def running_max(
     value: Column,
     out: str,
     dedupe_on: str | None = None,
+    small_carry: bool = True,
 ) -> DataFrame:
     """Add ``out``: the max of ``value`` over the scope's rows up to and including this one.
 
@@ -83,7 +90,7 @@ def running_max(
         .drop("_bmax")
     )
     return (
-        _carry_join(df, carry, scope)
+        _carry_join(df, carry, scope, small_carry)
         .withColumn(out, F.greatest("_local", "_carry"))
         .drop("_local", "_carry", "_v", BUCKET)
     )
@@ -96,6 +103,7 @@ def previous_value(
     bucket: Column,
     value: str,
     out: str,
+    small_carry: bool = True,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the scope in ``order`` (null for the first)."""
     base = df.withColumn(BUCKET, bucket)
@@ -107,7 +115,7 @@ def previous_value(
         .drop("_last")
     )
     return (
-        _carry_join(df, carry, scope)
+        _carry_join(df, carry, scope, small_carry)
         .withColumn(out, F.coalesce("_local", "_carry"))
         .drop("_local", "_carry", BUCKET)
     )
@@ -121,6 +129,7 @@ def running_sum_count(
     value: str,
     total: str,
     count: str,
+    small_carry: bool = False,
 ) -> DataFrame:
     """Add the running sum and count of ``value`` over the scope in ``order``, current row included."""
     base = df.withColumn(BUCKET, bucket)
@@ -135,7 +144,7 @@ def running_sum_count(
         .drop("_bsum", "_bcnt")
     )
     return (
-        _carry_join(df, carry, scope)
+        _carry_join(df, carry, scope, small_carry)
         .withColumn(
             total,
             F.when(F.col("_csum").isNull(), F.col("_lsum")).otherwise(F.col("_csum") + F.col("_lsum")),

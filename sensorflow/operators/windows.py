@@ -16,21 +16,47 @@ MIN_COUNT = 20
 WINDOW_KEY = ["key", "window_start", "window_end"]
 
 
+# Microseconds per unit of a duration string such as "5 minutes".
+_UNIT_MICROS = {
+    "microsecond": 1,
+    "millisecond": 1_000,
+    "second": 1_000_000,
+    "minute": 60_000_000,
+    "hour": 3_600_000_000,
+    "day": 86_400_000_000,
+}
+
+
+def duration_micros(duration: str) -> int:
+    """Microseconds of a duration written as '<number> <unit>' (e.g. '30 seconds')."""
+    amount, unit = duration.split()
+    return int(float(amount) * _UNIT_MICROS[unit.lower().rstrip("s")])
+
+
 def hopping_windows(
     df: DataFrame, time_col: str = "timestamp", size: str = WINDOW_SIZE, hop: str = WINDOW_HOP
 ) -> DataFrame:
     """One row per input row and covering window ``[window_start, window_end)``.
 
     Windows start on multiples of ``hop`` since the epoch; ``hop == size``
-    gives tumbling windows.
+    gives tumbling windows. The latest covering start is the time rounded
+    down to the hop; the others follow by stepping back one hop at a time,
+    keeping those whose end still lies after the time.
     """
-    w = F.window(time_col, size, hop)
-    return (
-        df.withColumn("_window", w)
-        .withColumn("window_start", F.col("_window.start"))
-        .withColumn("window_end", F.col("_window.end"))
-        .drop("_window")
+    size_us, hop_us = duration_micros(size), duration_micros(hop)
+    steps = -(-size_us // hop_us)
+    us = F.unix_micros(F.col(time_col))
+    latest = us - F.pmod(us, F.lit(hop_us))
+    start = latest - F.col("_step") * F.lit(hop_us)
+    out = (
+        df.withColumn("_step", F.explode(F.array(*[F.lit(k) for k in range(steps)])))
+        .withColumn("window_start", F.timestamp_micros(start))
+        .withColumn("window_end", F.timestamp_micros(start + F.lit(size_us)))
+        .drop("_step")
     )
+    if size_us % hop_us:
+        out = out.where(F.col("window_end") > F.col(time_col))
+    return out
 
 
 def window_sum_count(windowed: DataFrame, reading: str = "reading", key: str = "key") -> DataFrame:

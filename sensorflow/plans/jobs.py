@@ -68,6 +68,11 @@ def rolling_temperature(
     return qualified_windows(gated_average(totals, min_count)).select(*AVERAGE_COLUMNS)
 
 
+def keyed_readings(records: DataFrame) -> DataFrame:
+    """Valid decimal readings with their grouping key (copies not yet removed)."""
+    return default_key(temperature_readings(records))
+
+
 def window_totals_ignoring_lateness(
     records: DataFrame, size: str = WINDOW_SIZE, hop: str = WINDOW_HOP
 ) -> DataFrame:

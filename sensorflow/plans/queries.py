@@ -19,6 +19,7 @@ from sensorflow.operators.readings import double_readings as parse_doubles
 from sensorflow.operators.readings import int_readings as parse_ints
 from sensorflow.operators.readings import rejected_readings as rejects
 from sensorflow.operators.updates import average_updates as update_log
+from sensorflow.operators.updates import hot_window_keys
 from sensorflow.operators.windows import MIN_COUNT
 from sensorflow.operators.windows import average_payload as with_payload
 from sensorflow.operators.windows import gated_average as gate
@@ -264,7 +265,8 @@ def rolling_temperature_raw(spark: SparkSession, folder: str, topic: str = "lab.
 
 def average_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Every revision of every qualified window's average, in counting order."""
-    return update_log(jobs.counted_pairs(_records(spark, folder, TEMPERATURE)))
+    records = _records(spark, folder, TEMPERATURE)
+    return update_log(jobs.counted_pairs(records), hot_window_keys(jobs.keyed_readings(records)))
 
 
 def windowed_sink(spark: SparkSession, folder: str, route_name: str = "temperature") -> DataFrame:

@@ -129,8 +129,14 @@ def decode_records(df: DataFrame) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record: copies (equal topic, partition, offset) count once."""
-    return df.dropDuplicates(RECORD_ID)
+    """One row per record: copies (equal topic, partition, offset) count once.
+
+    Copies of a record are equal in every column, so this is a whole-row
+    ``distinct``: a hash aggregate with map-side combining. (Dropping
+    duplicates on the id columns alone keeps the other columns through
+    ``first()``, which forces a slower sort-based aggregate on strings.)
+    """
+    return df.distinct()
 
 
 def topic_scan(wire: DataFrame, topics: Iterable[str] | str) -> DataFrame:
