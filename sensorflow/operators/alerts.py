@@ -57,13 +57,19 @@ def _scoped(df: DataFrame, scope: Sequence[str]) -> DataFrame:
 def with_previous_state(
     states: DataFrame,
     scope: tuple[list[str], list[str], object] = PARTITION_SCOPE,
+    labels: tuple[str, str] = LABELS,
 ) -> DataFrame:
-    """Add ``previous_state``: the state of the scope's previous valid reading."""
+    """Add ``previous_state``: the state of the scope's previous valid reading.
+
+    The scan carries a boolean (at or above the threshold) rather than the
+    label text, which keeps its per-bucket summary a hash aggregate.
+    """
     cols, order, bucket = scope
-    df = _scoped(states, cols)
+    df = _scoped(states, cols).withColumn("_high", F.col("state") == labels[1])
     by_offset = list(order) == ["offset"]
-    out = previous_value(df, cols, order, bucket(), "state", "previous_state", small_carry=by_offset)
-    return out.drop("_key_is_null", "_key_value")
+    out = previous_value(df, cols, order, bucket(), "_high", "_prev_high", small_carry=by_offset)
+    previous = F.when(F.col("_prev_high"), labels[1]).when(~F.col("_prev_high"), labels[0])
+    return out.withColumn("previous_state", previous).drop("_key_is_null", "_key_value", "_high", "_prev_high")
 
 
 def changed() -> Column:
@@ -72,14 +78,14 @@ def changed() -> Column:
     return previous.isNull() | (previous != F.col("state"))
 
 
-def alerts(states: DataFrame, scope=PARTITION_SCOPE) -> DataFrame:
+def alerts(states: DataFrame, scope=PARTITION_SCOPE, labels: tuple[str, str] = LABELS) -> DataFrame:
     """Valid readings that emit an alert: the scope's first one and every change."""
-    return with_previous_state(states, scope).where(changed())
+    return with_previous_state(states, scope, labels).where(changed())
 
 
-def state_transitions(states: DataFrame, scope=PARTITION_SCOPE) -> DataFrame:
+def state_transitions(states: DataFrame, scope=PARTITION_SCOPE, labels: tuple[str, str] = LABELS) -> DataFrame:
     """Changes of state only: the first reading of a scope gives no row."""
-    return with_previous_state(states, scope).where(
+    return with_previous_state(states, scope, labels).where(
         F.col("previous_state").isNotNull() & (F.col("previous_state") != F.col("state"))
     )
 

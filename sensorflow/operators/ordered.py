@@ -105,12 +105,17 @@ def previous_value(
     out: str,
     small_carry: bool = True,
 ) -> DataFrame:
-    """Add ``out``: ``value`` of the previous row of the scope in ``order`` (null for the first)."""
+    """Add ``out``: ``value`` of the previous row of the scope in ``order`` (null for the first).
+
+    With a fixed-width ``value`` and a single order column the bucket summary
+    is a hash aggregate; a string value or a composite order falls back to a
+    sort-based one.
+    """
     base = df.withColumn(BUCKET, bucket)
     df = base.withColumn("_local", F.lag(value).over(_frame(scope, order)))
     carry = (
         base.groupBy(*scope, BUCKET)
-        .agg(F.max_by(value, F.struct(*order)).alias("_last"))
+        .agg(F.max_by(value, order[0] if len(order) == 1 else F.struct(*order)).alias("_last"))
         .withColumn("_carry", F.lag("_last").over(Window.partitionBy(*scope).orderBy(BUCKET)))
         .drop("_last")
     )
