@@ -12,11 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.ordered import offset_bucket, previous_value, time_bucket
 
+# A scope with more readings than this is hot: its order is scanned in time
+# slices with a carried state instead of as one sorted task.
+HOT_SCOPE_ROWS = 1 << 20
+
 # CO2 threshold in ppm: at or above it the state is "yes".
 THRESHOLD = 700
 # Labels below and at-or-above the threshold.
@@ -66,12 +70,35 @@ def with_previous_state(
     """
     cols, order, bucket = scope
     df = _scoped(states, cols).withColumn("_high", F.col("state") == labels[1])
-    by_offset = list(order) == ["offset"]
-    out = previous_value(df, cols, order, bucket(), "_high", "_prev_high", small_carry=by_offset)
+    if "_key_is_null" in cols:
+        out = _per_key_previous(df, cols, order, bucket)
+    else:
+        by_offset = list(order) == ["offset"]
+        out = previous_value(df, cols, order, bucket(), "_high", "_prev_high", small_carry=by_offset)
     previous = F.when(F.col("_prev_high"), labels[1]).when(~F.col("_prev_high"), labels[0])
     return out.withColumn("previous_state", previous).drop("_key_is_null", "_key_value", "_high", "_prev_high")
 
 
+def _per_key_previous(df: DataFrame, cols, order, bucket, hot_rows: int = HOT_SCOPE_ROWS) -> DataFrame:
+    """Previous label per sensor key: one sorted window per ordinary key, slices for hot keys.
+
+    Hot keys (more than ``hot_rows`` readings) number at most
+    ``readings / hot_rows``, which bounds the broadcast flag table.
+    """
+    hot = (
+        df.groupBy(*cols)
+        .agg(F.count("*").alias("_n"))
+        .where(F.col("_n") > hot_rows)
+        .select(*cols, F.lit(True).alias("_hot"))
+    )
+    flagged = df.join(F.broadcast(hot), cols, "left")
+    ordinary = flagged.where(F.col("_hot").isNull()).withColumn(
+        "_prev_high", F.lag("_high").over(Window.partitionBy(*cols).orderBy(*order))
+    )
+    sliced = previous_value(flagged.where(F.col("_hot")), cols, order, bucket(), "_high", "_prev_high", small_carry=False)
+    return ordinary.unionByName(sliced).drop("_hot")
+
+
 def changed() -> Column:
     """The reading emits: it is the scope's first, or its state differs from the previous one."""
     previous = F.col("previous_state")

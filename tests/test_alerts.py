@@ -89,3 +89,19 @@ def test_tiny_buckets_equal_plain_window(spark, values):
         by_part.setdefault(p, []).append(s)
     for states in by_part.values():
         assert all(a != b for a, b in zip(states, states[1:]))
+
+
+def test_hot_sensor_keys_take_the_sliced_path_with_equal_results(spark, monkeypatch):
+    rng = random.Random(9)
+    rows = [(rng.uniform(0, 120), rng.choice(["hot", "hot", None, "cold"]), str(rng.randint(650, 750))) for _ in range(300)]
+    rows.sort(key=lambda r: r[0])
+    records = make_records(spark, rows, topic="co2")
+
+    def per_sensor():
+        df = jobs.co2_alerts(records, scope=A.KEY_TIME_SCOPE)
+        return sorted((r.key or "", r.key is None, r.offset, r.state) for r in df.collect())
+
+    ordinary = per_sensor()
+    monkeypatch.setattr(A, "HOT_SCOPE_ROWS", 50)
+    monkeypatch.setattr(A._per_key_previous, "__defaults__", (50,))
+    assert per_sensor() == ordinary
