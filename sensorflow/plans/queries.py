@@ -273,6 +273,23 @@ def windowed_sink(spark: SparkSession, folder: str, route_name: str = "temperatu
     """Final averages as the messages published to the route's producer topic."""
     consumer, producer = route(spark, folder, route_name)
     averages = jobs.rolling_temperature(subscribe(_records(spark, folder, TEMPERATURE), consumer))
+    return _average_messages(averages, producer)
+
+
+def lab_alert_messages(spark: SparkSession, folder: str, route_name: str = "lab_co2") -> DataFrame:
+    """The CO2 job on a lab route: alerts from the binary landing as keyless messages."""
+    consumer, producer = route(spark, folder, route_name)
+    alerts = jobs.co2_alerts(scan_topics(_wire(spark, folder), [consumer]))
+    return jobs.alert_messages(alerts, producer)
+
+
+def lab_average_messages(spark: SparkSession, folder: str, route_name: str = "lab_temperature") -> DataFrame:
+    """The temperature job on a lab route: final averages from the binary landing as keyed messages."""
+    consumer, producer = route(spark, folder, route_name)
+    return _average_messages(jobs.rolling_temperature(scan_topics(_wire(spark, folder), [consumer])), producer)
+
+
+def _average_messages(averages: DataFrame, producer: str) -> DataFrame:
     return with_java_double_text(averages, "average", "value").select(
         F.lit(producer).alias("topic"),
         window_key_bytes("key", "window_start", "window_end").alias("key"),

@@ -284,6 +284,12 @@ WHERE previous_state IS NULL OR previous_state <> state
 """
 )
 
+LAB_ALERT_MESSAGES_SQL = CO2_ALERTS_RAW_SQL.replace(
+    """SELECT "partition", "offset", reading, state FROM lagged""",
+    """SELECT (SELECT producer_topic FROM topic_routes WHERE route = 'lab_co2') AS topic,
+       CAST(NULL AS BLOB) AS "key", state AS "value" FROM lagged""",
+)
+
 MESSAGE_SINK_SQL = _with(_CO2_READINGS, _CO2_LAGGED) + """
 SELECT (SELECT producer_topic FROM topic_routes WHERE route = 'co2') AS topic,
        CAST(NULL AS BLOB) AS "key", state AS "value"
@@ -396,6 +402,7 @@ BY_QUERY = {
     "co2_alerts_resumed": CO2_ALERTS_RESUMED_SQL,
     "co2_alerts_raw": CO2_ALERTS_RAW_SQL,
     "message_sink": MESSAGE_SINK_SQL,
+    "lab_alert_messages": LAB_ALERT_MESSAGES_SQL,
     "hopping_windows": HOPPING_WINDOWS_SQL,
     "window_sum_count": WINDOW_SUM_COUNT_SQL,
     "gated_average": GATED_AVERAGE_SQL,
