@@ -115,3 +115,30 @@ def test_registered_stream_queries_equal_batch(spark, data_dir):
     ).count()
     watermark = sq.rolling_temperature_watermark(spark, folder)
     assert watermark.where(F.col("n") < 20).count() == 0
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_alert_stream_equals_batch_for_random_cuts_and_late_copies(spark, seed):
+    import random
+
+    from sensorflow.sources.records import RECORD_SCHEMA
+
+    ship_package(spark)
+    rng = random.Random(seed)
+    rows = []
+    for offset in range(80):
+        value = rng.choice([str(rng.randint(600, 800)), "x", None, " 700"])
+        rows.append(("co2", offset % 2, offset, at(offset), None, value))
+    cuts = sorted(rng.sample(range(1, 80), 3))
+    run = tempfile.mkdtemp(prefix="sf-test-")
+    bounds = [0, *cuts, 80]
+    for lo, hi in zip(bounds, bounds[1:]):
+        chunk = rows[lo:hi]
+        # Copies of already-landed records arrive again in later files.
+        chunk += [rows[rng.randrange(0, hi)] for _ in range(3)]
+        rng.shuffle(chunk)
+        spark.createDataFrame(chunk, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run}/in")
+    _run_alerts(spark, f"{run}/in", f"{run}/out", f"{run}/ckpt")
+    got = sorted((r.partition, r.offset, r.value) for r in spark.read.parquet(f"{run}/out").collect())
+    want = sorted((r.partition, r.offset, r.state) for r in jobs.co2_alerts(spark.createDataFrame(rows, RECORD_SCHEMA)).collect())
+    assert got == want
