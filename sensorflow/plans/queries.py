@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import alerts as alert_ops
+from sensorflow.operators.lateness import late_reading_report as lateness_report
 from sensorflow.operators.lateness import stream_time_snapshot as clock_snapshot
 from sensorflow.operators.readings import default_key as fallback_key
 from sensorflow.operators.readings import double_readings as parse_doubles
@@ -248,9 +249,7 @@ def drop_late(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_reading_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per key and window, readings counted and readings dropped as late."""
-    from sensorflow.operators.lateness import late_reading_report as report
-
-    return report(jobs.marked_pairs(_records(spark, folder, TEMPERATURE)))
+    return lateness_report(jobs.marked_pairs(_records(spark, folder, TEMPERATURE)))
 
 
 def rolling_temperature(spark: SparkSession, folder: str) -> DataFrame:

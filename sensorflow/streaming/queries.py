@@ -188,13 +188,14 @@ def _rolling(spark, folder, name, exact, producer_topic=None, max_files=None, co
 
 
 def _averages(spark: SparkSession, run: str) -> DataFrame:
-    from sensorflow.streaming.sinks import AVERAGE_COLUMNS
-
+    """The average table of a run; empty when no window ever qualified."""
+    path = f"{run}/averages"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return read_average_table(spark, path)
     schema = "key string, window_start timestamp, window_end timestamp, n bigint, average double"
-    try:
-        return read_average_table(spark, f"{run}/averages")
-    except Exception:
-        return spark.createDataFrame([], schema).select(*AVERAGE_COLUMNS)
+    return spark.createDataFrame([], schema)
 
 
 def rolling_temperature_stream(
