@@ -111,6 +111,41 @@ class RevisionLog:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
 
+def to_kafka(
+    messages: DataFrame,
+    bootstrap_servers: str,
+    checkpoint: str,
+    output_mode: str = "append",
+    trigger: dict | None = None,
+):
+    """Publish a stream of ``topic, key, value`` messages to Kafka.
+
+    Alert messages go out in ``append`` mode with a null key; revised averages
+    in ``update`` mode under their binary window key. Each row names its topic.
+    Needs the spark-sql-kafka connector on the classpath.
+    """
+    writer = (
+        messages.select("topic", "key", "value")
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("checkpointLocation", checkpoint)
+        .outputMode(output_mode)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def write_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
+    """Publish a batch of ``topic, key, value`` messages to Kafka."""
+    (
+        messages.select("topic", "key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .save()
+    )
+
+
 def fan_out(*writers):
     """One ``foreachBatch`` function feeding several writers the same (cached) batch."""
 
@@ -132,4 +167,6 @@ __all__ = [
     "latest_revisions",
     "read_average_table",
     "ship_package",
+    "to_kafka",
+    "write_kafka",
 ]
