@@ -12,31 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.functions.formatting import window_key_bytes, with_java_double_text
 from sensorflow.operators import alerts as alert_ops
-from sensorflow.operators.lateness import late_reading_report as lateness_report
-from sensorflow.operators.lateness import stream_time_snapshot as clock_snapshot
-from sensorflow.operators.readings import default_key as fallback_key
-from sensorflow.operators.readings import double_readings as parse_doubles
-from sensorflow.operators.readings import int_readings as parse_ints
-from sensorflow.operators.readings import rejected_readings as rejects
-from sensorflow.operators.updates import average_updates as update_log
-from sensorflow.operators.updates import hot_window_keys
-from sensorflow.operators.windows import MIN_COUNT
-from sensorflow.operators.windows import average_payload as with_payload
-from sensorflow.operators.windows import gated_average as gate
-from sensorflow.operators.windows import hopping_windows as assign_windows
-from sensorflow.operators.windows import qualified_windows as keep_qualified
-from sensorflow.operators.windows import window_report as with_labels
+from sensorflow.operators import lateness, readings, updates, windows
 from sensorflow.plans import jobs
 from sensorflow.sources import offsets
-from sensorflow.sources.records import (
-    distinct_records,
-    read_records,
-    read_wire,
-    subscribe,
-    topic_scan as scan_topics,
-)
-from sensorflow.functions.formatting import window_key_bytes, with_java_double_text
+from sensorflow.sources import records as record_sources
 
 TEMPERATURE = "temperature_records"
 CO2 = "co2_records"
@@ -52,11 +33,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def _records(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_records(spark, table_path(folder, name))
+    return record_sources.read_records(spark, table_path(folder, name))
 
 
 def _wire(spark: SparkSession, folder: str) -> DataFrame:
-    return read_wire(spark, table_path(folder, WIRE))
+    return record_sources.read_wire(spark, table_path(folder, WIRE))
 
 
 def _commits(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +62,7 @@ def route(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
 
 def topic_scan(spark: SparkSession, folder: str, topics: Sequence[str] = WIRE_TOPICS) -> DataFrame:
     """Subscribed topics of the binary landing as decoded string records."""
-    return scan_topics(_wire(spark, folder), topics)
+    return record_sources.topic_scan(_wire(spark, folder), topics)
 
 
 def resume_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +79,7 @@ def topic_scan_resume(spark: SparkSession, folder: str, group: str = "temp-rolli
         [_records(spark, folder, TEMPERATURE), _records(spark, folder, CO2)],
         group,
     )
-    return distinct_records(offsets.read_from_positions(records, positions))
+    return record_sources.distinct_records(offsets.read_from_positions(records, positions))
 
 
 # --- record cleaning ---------------------------------------------------------
@@ -106,27 +87,27 @@ def topic_scan_resume(spark: SparkSession, folder: str, group: str = "temp-rolli
 
 def default_key(spark: SparkSession, folder: str) -> DataFrame:
     """Every temperature record with its grouping key (topic name for null keys)."""
-    records = distinct_records(_records(spark, folder, TEMPERATURE))
-    return fallback_key(records).select("topic", "partition", "offset", "key")
+    records = record_sources.distinct_records(_records(spark, folder, TEMPERATURE))
+    return readings.default_key(records).select("topic", "partition", "offset", "key")
 
 
 def int_readings(spark: SparkSession, folder: str) -> DataFrame:
     """CO2 records whose payload is a 32-bit integer, parsed."""
-    records = distinct_records(_records(spark, folder, CO2))
-    return parse_ints(records).select("partition", "offset", "timestamp", "key", "reading")
+    records = record_sources.distinct_records(_records(spark, folder, CO2))
+    return readings.int_readings(records).select("partition", "offset", "timestamp", "key", "reading")
 
 
 def double_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Temperature records whose payload parses as a double, parsed."""
-    records = distinct_records(_records(spark, folder, TEMPERATURE))
-    return parse_doubles(records).select("partition", "offset", "timestamp", "key", "reading")
+    records = record_sources.distinct_records(_records(spark, folder, TEMPERATURE))
+    return readings.double_readings(records).select("partition", "offset", "timestamp", "key", "reading")
 
 
 def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose payload the jobs drop: CO2 by the integer rule, temperature by the decimal rule."""
-    co2 = rejects(_records(spark, folder, CO2), "int")
-    temp = rejects(_records(spark, folder, TEMPERATURE), "double")
-    return distinct_records(co2.unionByName(temp)).select("topic", "partition", "offset", "key", "value")
+    co2 = readings.rejected_readings(_records(spark, folder, CO2), "int")
+    temp = readings.rejected_readings(_records(spark, folder, TEMPERATURE), "double")
+    return record_sources.distinct_records(co2.unionByName(temp)).select("topic", "partition", "offset", "key", "value")
 
 
 # --- CO2 alerts --------------------------------------------------------------
@@ -134,7 +115,7 @@ def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_state(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct valid CO2 reading labelled yes (>= 700 ppm) or no."""
-    states = jobs.co2_states(distinct_records(_records(spark, folder, CO2)))
+    states = jobs.co2_states(record_sources.distinct_records(_records(spark, folder, CO2)))
     return states.select(*jobs.ALERT_COLUMNS)
 
 
@@ -165,14 +146,14 @@ def co2_alerts_resumed(
     spark: SparkSession, folder: str, group: str = "co2-alerting", topic: str = "co2-ppm"
 ) -> DataFrame:
     """The CO2 job restarted at the group's committed positions with its state lost."""
-    records = subscribe(_records(spark, folder, CO2), topic)
+    records = record_sources.subscribe(_records(spark, folder, CO2), topic)
     positions = offsets.group_positions(_commits(spark, folder), [records], group, [topic])
     return jobs.co2_alerts(offsets.read_from_positions(records, positions)).select(*jobs.ALERT_COLUMNS)
 
 
 def co2_alerts_raw(spark: SparkSession, folder: str, topic: str = "lab.co2") -> DataFrame:
     """The CO2 job straight from the binary landing."""
-    records = scan_topics(_wire(spark, folder), [topic])
+    records = record_sources.topic_scan(_wire(spark, folder), [topic])
     return jobs.co2_alerts(records).select(*jobs.ALERT_COLUMNS)
 
 
@@ -191,7 +172,7 @@ def co2_alerts_time_ordered(spark: SparkSession, folder: str) -> DataFrame:
 def message_sink(spark: SparkSession, folder: str, route_name: str = "co2") -> DataFrame:
     """CO2 alerts as the keyless text messages published to the route's producer topic."""
     consumer, producer = route(spark, folder, route_name)
-    alerts = jobs.co2_alerts(subscribe(_records(spark, folder, CO2), consumer))
+    alerts = jobs.co2_alerts(record_sources.subscribe(_records(spark, folder, CO2), consumer))
     return jobs.alert_messages(alerts, producer)
 
 
@@ -200,8 +181,8 @@ def message_sink(spark: SparkSession, folder: str, route_name: str = "co2") -> D
 
 def hopping_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct valid temperature reading with each window covering it."""
-    readings = distinct_records(jobs.temperature_readings(_records(spark, folder, TEMPERATURE)))
-    return assign_windows(readings).select("partition", "offset", "window_start", "window_end")
+    readings = record_sources.distinct_records(jobs.temperature_readings(_records(spark, folder, TEMPERATURE)))
+    return windows.hopping_windows(readings).select("partition", "offset", "window_start", "window_end")
 
 
 def window_sum_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,34 +191,34 @@ def window_sum_count(spark: SparkSession, folder: str) -> DataFrame:
     return totals.select("key", "window_start", "window_end", "total", "n")
 
 
-def gated_average(spark: SparkSession, folder: str, min_count: int = MIN_COUNT) -> DataFrame:
+def gated_average(spark: SparkSession, folder: str, min_count: int = windows.MIN_COUNT) -> DataFrame:
     """Per key and window, the mean when it holds at least ``min_count`` readings, else null."""
     totals = jobs.window_totals_ignoring_lateness(_records(spark, folder, TEMPERATURE))
-    return gate(totals, min_count)
+    return windows.gated_average(totals, min_count)
 
 
 def qualified_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Windows with at least 20 readings and their average, lateness ignored."""
-    return keep_qualified(gated_average(spark, folder))
+    return windows.qualified_windows(gated_average(spark, folder))
 
 
 def average_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Qualified window averages with the message text the job publishes."""
-    return with_payload(qualified_windows(spark, folder)).select(
+    return windows.average_payload(qualified_windows(spark, folder)).select(
         "key", "window_start", "window_end", "average", "payload"
     )
 
 
 def window_report(spark: SparkSession, folder: str) -> DataFrame:
     """Qualified windows with readable UTC labels of their bounds."""
-    return with_labels(qualified_windows(spark, folder)).select(
+    return windows.window_report(qualified_windows(spark, folder)).select(
         "key", "window_start", "window_end", "start_label", "end_label", "average"
     )
 
 
 def stream_time_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The lateness clock of every temperature partition at the end of the input."""
-    snap = clock_snapshot(jobs.temperature_readings(_records(spark, folder, TEMPERATURE)))
+    snap = lateness.stream_time_snapshot(jobs.temperature_readings(_records(spark, folder, TEMPERATURE)))
     return snap.select("partition", "stream_time", "offset")
 
 
@@ -249,7 +230,7 @@ def drop_late(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_reading_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per key and window, readings counted and readings dropped as late."""
-    return lateness_report(jobs.marked_pairs(_records(spark, folder, TEMPERATURE)))
+    return lateness.late_reading_report(jobs.marked_pairs(_records(spark, folder, TEMPERATURE)))
 
 
 def rolling_temperature(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,33 +240,33 @@ def rolling_temperature(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_temperature_raw(spark: SparkSession, folder: str, topic: str = "lab.temperature") -> DataFrame:
     """The temperature job straight from the binary landing."""
-    return jobs.rolling_temperature(scan_topics(_wire(spark, folder), [topic]))
+    return jobs.rolling_temperature(record_sources.topic_scan(_wire(spark, folder), [topic]))
 
 
 def average_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Every revision of every qualified window's average, in counting order."""
     records = _records(spark, folder, TEMPERATURE)
-    return update_log(jobs.counted_pairs(records), hot_window_keys(jobs.keyed_readings(records)))
+    return updates.average_updates(jobs.counted_pairs(records), updates.hot_window_keys(jobs.keyed_readings(records)))
 
 
 def windowed_sink(spark: SparkSession, folder: str, route_name: str = "temperature") -> DataFrame:
     """Final averages as the messages published to the route's producer topic."""
     consumer, producer = route(spark, folder, route_name)
-    averages = jobs.rolling_temperature(subscribe(_records(spark, folder, TEMPERATURE), consumer))
+    averages = jobs.rolling_temperature(record_sources.subscribe(_records(spark, folder, TEMPERATURE), consumer))
     return _average_messages(averages, producer)
 
 
 def lab_alert_messages(spark: SparkSession, folder: str, route_name: str = "lab_co2") -> DataFrame:
     """The CO2 job on a lab route: alerts from the binary landing as keyless messages."""
     consumer, producer = route(spark, folder, route_name)
-    alerts = jobs.co2_alerts(scan_topics(_wire(spark, folder), [consumer]))
+    alerts = jobs.co2_alerts(record_sources.topic_scan(_wire(spark, folder), [consumer]))
     return jobs.alert_messages(alerts, producer)
 
 
 def lab_average_messages(spark: SparkSession, folder: str, route_name: str = "lab_temperature") -> DataFrame:
     """The temperature job on a lab route: final averages from the binary landing as keyed messages."""
     consumer, producer = route(spark, folder, route_name)
-    return _average_messages(jobs.rolling_temperature(scan_topics(_wire(spark, folder), [consumer])), producer)
+    return _average_messages(jobs.rolling_temperature(record_sources.topic_scan(_wire(spark, folder), [consumer])), producer)
 
 
 def _average_messages(averages: DataFrame, producer: str) -> DataFrame:
