@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import random
 import struct
 
@@ -129,3 +130,51 @@ def test_window_key_layout(spark):
         ).alias("k")
     )
     assert bytes(df.first().k).hex().upper() == "7331" + "0000018CC25687E0" + "0000018CC251F400"
+
+
+# The JVM grammars, stated independently for the check below.
+_WS = r"[\x00-\x20]*"
+_DEC = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?"
+_HEX = r"0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?"
+_JAVA_DOUBLE = re.compile(rf"{_WS}([+-]?)(NaN|Infinity|{_DEC}|{_HEX}){_WS}", re.S)
+_JAVA_INT = re.compile(r"[+-]?[0-9]+")
+
+
+def _java_double(text):
+    if text is None:
+        return None
+    m = _JAVA_DOUBLE.fullmatch(text)
+    if not m:
+        return None
+    sign, body = m.group(1), m.group(2)
+    if body == "NaN":
+        return float("nan")
+    if body == "Infinity":
+        return float("-inf") if sign == "-" else float("inf")
+    if body[-1] in "fFdD":
+        body = body[:-1]
+    value = float.fromhex(body) if body.lower().startswith("0x") else float(body)
+    return -value if sign == "-" else value
+
+
+def _java_int(text):
+    if text is None or not _JAVA_INT.fullmatch(text):
+        return None
+    value = int(text)
+    return value if -(2**31) <= value < 2**31 else None
+
+
+def test_generated_payloads_follow_the_jvm_grammars(spark):
+    rng = random.Random(2024)
+    alphabet = "0123456789" * 3 + ".eE+-xXpPdDfFaAbB NaNInfinity\n\t\x00_,"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(3000)]
+    pieces = ["", "+", "-", " ", "\n", "0x", "1", "12", ".", "5", "e", "E-", "p3", "d", "f", "NaN", "Infinity", "inf"]
+    texts += ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 5))) for _ in range(3000)]
+    texts += ["2147483647", "2147483648", "-2147483648", "-2147483649", "0x1.fffffffffffffp1023", "1e-400", "4.9e-324"]
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    rows = df.select("value", int_payload("value").alias("i"), double_payload("value").alias("d")).collect()
+    for r in rows:
+        assert _same(r.i, _java_int(r.value)), repr(r.value)
+        assert _same(r.d, _java_double(r.value)), repr(r.value)
+    assert sum(r.d is not None for r in rows) > 500
+    assert sum(r.i is not None for r in rows) > 200
