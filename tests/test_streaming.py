@@ -142,3 +142,23 @@ def test_alert_stream_equals_batch_for_random_cuts_and_late_copies(spark, seed):
     got = sorted((r.partition, r.offset, r.value) for r in spark.read.parquet(f"{run}/out").collect())
     want = sorted((r.partition, r.offset, r.state) for r in jobs.co2_alerts(spark.createDataFrame(rows, RECORD_SCHEMA)).collect())
     assert got == want
+
+
+def test_both_jobs_and_the_revision_log(spark, data_dir):
+    from sensorflow.plans import queries as bq
+
+    folder = os.path.join(data_dir, "sf0.001")
+    messages = sq.run_sensor_jobs(spark, folder)
+    alerts = bq.message_sink(spark, folder)
+    averages = bq.windowed_sink(spark, folder)
+    by_topic = {r.topic: r.n for r in messages.groupBy("topic").count().withColumnRenamed("count", "n").collect()}
+    assert by_topic == {"co2-alerts": alerts.count(), "temperature-avg-5m": averages.count()}
+    got = sorted((bytes(r.key), float(r.value)) for r in messages.where("topic = 'temperature-avg-5m'").collect())
+    want = sorted((bytes(r.key), float(r.value)) for r in averages.collect())
+    assert [k for k, _ in got] == [k for k, _ in want]
+
+    log = sq.average_updates_stream(spark, folder)
+    assert log.where(F.col("n") < 20).count() == 0
+    last = log.groupBy("key", "window_start").agg(F.max("n").alias("n"))
+    final = bq.rolling_temperature(spark, folder).select("key", "window_start", "n")
+    assert sorted(last.collect()) == sorted(final.collect())
