@@ -122,7 +122,22 @@ def window_key_bytes(key: Column | str, start: Column | str, end: Column | str)
 def wall_clock_text(ts: Column | str, time_zone: str = "UTC") -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of an instant in ``time_zone``.
 
-    Independent of the session time zone.
+    For UTC the text is built from epoch seconds (a date from the day number
+    plus the zero-padded time of day), so it never depends on the session time
+    zone or on daylight-saving overlaps. Other zones go through
+    ``from_utc_timestamp``.
     """
-    utc_wall = F.to_utc_timestamp(_col(ts), F.current_timezone())
+    t = _col(ts)
+    if time_zone.upper() in ("UTC", "Z", "+00:00"):
+        secs = F.unix_seconds(t)
+        day = F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
+        sod = F.pmod(secs, F.lit(86400))
+        return F.format_string(
+            "%s %02d:%02d:%02d",
+            F.date_format(day, "yyyy-MM-dd"),
+            (sod / 3600).cast("int"),
+            (F.pmod(sod, F.lit(3600)) / 60).cast("int"),
+            F.pmod(sod, F.lit(60)).cast("int"),
+        )
+    utc_wall = F.to_utc_timestamp(t, F.current_timezone())
     return F.date_format(F.from_utc_timestamp(utc_wall, F.lit(time_zone)), LABEL_PATTERN)

@@ -178,3 +178,21 @@ def test_generated_payloads_follow_the_jvm_grammars(spark):
         assert _same(r.d, _java_double(r.value)), repr(r.value)
     assert sum(r.d is not None for r in rows) > 500
     assert sum(r.i is not None for r in rows) > 200
+
+
+def test_window_labels_ignore_the_session_time_zone(spark):
+    from sensorflow.functions.formatting import wall_clock_text
+
+    instants = ["2026-03-02 00:00:00", "2026-03-02 23:59:59", "2026-11-01 05:30:00", "1999-12-31 23:00:30"]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        df = spark.createDataFrame([(t,) for t in instants], "t string").select(F.col("t").cast("timestamp").alias("ts"))
+        micros = [r.u for r in df.select(F.unix_micros("ts").alias("u")).collect()]
+        for zone in ["UTC", "America/New_York", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r.s for r in spark.createDataFrame([(m,) for m in micros], "u long")
+                   .select(wall_clock_text(F.timestamp_micros("u")).alias("s")).collect()]
+            assert got == instants, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
