@@ -39,3 +39,25 @@ def test_resume_positions(spark):
     assert got == [("g", 0, 3, True), ("g", 1, 0, False), ("h", 0, None, False), ("h", 1, 50, True)]
     read = offsets.read_from_positions(records, pos.where("group_id = 'g'").drop("group_id"))
     assert read.count() == 4
+
+
+def test_commit_after_read_moves_the_resume_position(spark):
+    import tempfile
+
+    from sensorflow.sources.sinks import commit_after_read, write_quarantine
+
+    run = tempfile.mkdtemp(prefix="sf-test-")
+    records = make_records(spark, [(i, None, str(600 + i)) for i in range(5)], topic="t", partition=0)
+    commits = spark.createDataFrame(
+        [("g", "t", 0, 2, 1, at(1))],
+        "group_id string, topic string, partition int, committed_offset bigint, leader_epoch int, commit_time timestamp",
+    )
+    commits.write.parquet(f"{run}/commits")
+    pos = offsets.group_positions(spark.read.parquet(f"{run}/commits"), [records], "g")
+    read = offsets.read_from_positions(records, pos)
+    assert sorted(r.offset for r in read.collect()) == [2, 3, 4]
+    commit_after_read(read, "g", f"{run}/commits")
+    after = offsets.group_positions(spark.read.parquet(f"{run}/commits"), [records], "g").collect()
+    assert [(r.partition, r.start_offset, r.committed) for r in after] == [(0, 5, True)]
+    write_quarantine(records.where("offset = 0"), f"{run}/quarantine")
+    assert spark.read.parquet(f"{run}/quarantine").count() == 1
