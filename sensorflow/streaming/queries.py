@@ -19,15 +19,24 @@ from sensorflow.session import run_folder
 from sensorflow.sources.records import RECORD_ID, RECORD_SCHEMA, stream_records, subscribe
 from sensorflow.streaming import jobs
 from sensorflow.streaming.sinks import (
+    AVERAGE_COLUMNS,
     AverageTableMerge,
     RevisionLog,
     fan_out,
-    read_average_table,
     ship_package,
 )
 
 ALERT_COLUMNS = ["partition", "offset", "reading", "state"]
 
+# Schemas of the outputs, so an output a stream never wrote to reads as empty.
+ALERT_MESSAGE_SCHEMA = (
+    "topic string, key binary, value string, partition int, offset bigint, reading int, state string"
+)
+ALERT_ROW_SCHEMA = "partition int, offset bigint, reading int, state string"
+PAIR_SCHEMA = "partition int, offset bigint, window_start timestamp, window_end timestamp"
+REVISION_SCHEMA = "key string, window_start timestamp, window_end timestamp, n bigint, average double, batch_id int"
+AVERAGE_MESSAGE_SCHEMA = "topic string, key binary, value string, n bigint, batch_id int"
+
 
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
@@ -98,7 +107,7 @@ def co2_alerts_stream(
     run = run_folder(spark, "co2_alerts_stream")
     records = _stream(spark, folder, CO2, consumer, max_files_per_trigger)
     _finish(start_co2_alerts(records, producer, f"{run}/messages", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/messages").select(*ALERT_COLUMNS)
+    return spark.read.schema(ALERT_MESSAGE_SCHEMA).parquet(f"{run}/messages").select(*ALERT_COLUMNS)
 
 
 def state_transitions_stream(
@@ -116,7 +125,7 @@ def state_transitions_stream(
         .start()
     )
     _finish(q)
-    return spark.read.parquet(f"{run}/changes")
+    return spark.read.schema(ALERT_ROW_SCHEMA).parquet(f"{run}/changes")
 
 
 # --- rolling temperature -----------------------------------------------------
@@ -135,7 +144,7 @@ def drop_late_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
         .start()
     )
     _finish(q)
-    return spark.read.parquet(f"{run}/pairs")
+    return spark.read.schema(PAIR_SCHEMA).parquet(f"{run}/pairs")
 
 
 class WindowedMessages:
@@ -187,17 +196,21 @@ def _rolling(spark, folder, name, exact, producer_topic=None, max_files=None, co
     return run
 
 
-def _averages(spark: SparkSession, run: str) -> DataFrame:
-    """The average table of a run; empty when no window ever qualified."""
-    path = f"{run}/averages"
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A foreachBatch output folder, or an empty frame when no batch wrote to it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        return read_average_table(spark, path)
-    schema = "key string, window_start timestamp, window_end timestamp, n bigint, average double"
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
+def _averages(spark: SparkSession, run: str) -> DataFrame:
+    """The average table of a run; empty when no window ever qualified."""
+    schema = "key string, window_start timestamp, window_end timestamp, n bigint, average double"
+    return _read_or_empty(spark, f"{run}/averages", schema).select(*AVERAGE_COLUMNS)
+
+
 def rolling_temperature_stream(
     spark: SparkSession, folder: str, route_name: str = "temperature", max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -216,7 +229,7 @@ def average_table_merge(spark: SparkSession, folder: str, max_files_per_trigger:
 def average_updates_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Every revised average the stream emitted, with the batch that emitted it."""
     run = _rolling(spark, folder, "average_updates_stream", True, max_files=max_files_per_trigger)
-    return spark.read.parquet(f"{run}/revisions").select(
+    return _read_or_empty(spark, f"{run}/revisions", REVISION_SCHEMA).select(
         "key", "window_start", "window_end", "n", "average", "batch_id"
     )
 
@@ -265,7 +278,7 @@ def run_sensor_jobs(spark: SparkSession, folder: str, trigger: dict | None = Non
                 q.stop()
     for q in (co2_q, temp_q):
         _finish(q)
-    co2_messages = spark.read.parquet(f"{run}/co2/messages").select("topic", "key", "value")
-    temp_messages = spark.read.parquet(f"{run}/temperature/messages")
+    co2_messages = spark.read.schema(ALERT_MESSAGE_SCHEMA).parquet(f"{run}/co2/messages").select("topic", "key", "value")
+    temp_messages = _read_or_empty(spark, f"{run}/temperature/messages", AVERAGE_MESSAGE_SCHEMA)
     latest = temp_messages.groupBy("topic", "key").agg(F.max_by("value", "n").alias("value"))
     return co2_messages.unionByName(latest)

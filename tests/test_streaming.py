@@ -162,3 +162,19 @@ def test_both_jobs_and_the_revision_log(spark, data_dir):
     last = log.groupBy("key", "window_start").agg(F.max("n").alias("n"))
     final = bq.rolling_temperature(spark, folder).select("key", "window_start", "n")
     assert sorted(last.collect()) == sorted(final.collect())
+
+
+def test_streams_over_input_without_valid_readings_return_empty_results(spark, data_dir):
+    ship_package(spark)
+    run = tempfile.mkdtemp(prefix="sf-test-")
+    # Made-up landing whose payloads are all invalid.
+    bad_co2 = make_records(spark, [(i, None, "n/a") for i in range(5)], "co2-ppm")
+    bad_temp = make_records(spark, [(i, "s1", "ERR") for i in range(5)], "room-temperature")
+    bad_co2.coalesce(1).write.parquet(f"{run}/co2_records.parquet")
+    bad_temp.coalesce(1).write.parquet(f"{run}/temperature_records.parquet")
+    routes = spark.read.parquet(os.path.join(data_dir, "sf0.001", "topic_routes.parquet"))
+    routes.write.parquet(f"{run}/topic_routes.parquet")
+    assert sq.co2_alerts_stream(spark, run).count() == 0
+    assert sq.drop_late_stream(spark, run).count() == 0
+    assert sq.rolling_temperature_stream(spark, run).count() == 0
+    assert sq.average_updates_stream(spark, run).count() == 0
