@@ -178,3 +178,21 @@ def test_streams_over_input_without_valid_readings_return_empty_results(spark, d
     assert sq.drop_late_stream(spark, run).count() == 0
     assert sq.rolling_temperature_stream(spark, run).count() == 0
     assert sq.average_updates_stream(spark, run).count() == 0
+
+
+def test_rolling_job_survives_a_restart(spark):
+    ship_package(spark)
+    rows = [(t, k, v) for t, k, v in ramp(30)] + [(10, "s1", "99"), (600, "s2", "20")]
+    rows += [(t + 300, "s2", v) for t, _, v in ramp(25)] + [(200, "s2", "50")]
+    df = make_records(spark, rows)
+    ordered = sorted(df.collect(), key=lambda r: r.offset)
+    run = tempfile.mkdtemp(prefix="sf-test-")
+    for chunk in (ordered[:20], ordered[20:33]):
+        spark.createDataFrame(chunk, df.schema).coalesce(1).write.mode("append").parquet(f"{run}/in")
+    _rolling(spark, f"{run}/in", f"{run}/job")
+    for chunk in (ordered[33:50], ordered[50:]):
+        spark.createDataFrame(chunk, df.schema).coalesce(1).write.mode("append").parquet(f"{run}/in")
+    final = _rolling(spark, f"{run}/in", f"{run}/job")  # restart from the same checkpoint
+    assert _as_set(final) == _as_set(jobs.rolling_temperature(df))
+    revisions = spark.read.parquet(f"{run}/job/revisions")
+    assert revisions.select("batch_id").distinct().count() >= 2
