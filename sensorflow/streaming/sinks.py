@@ -46,12 +46,6 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-def latest_revisions(revisions: DataFrame) -> DataFrame:
-    """Per key and window, the revision with the largest n."""
-    best = F.max_by(F.struct(*AVERAGE_COLUMNS), "n")
-    return revisions.groupBy(*TABLE_KEY).agg(best.alias("_r")).select("_r.*")
-
-
 class AverageTableMerge:
     """``foreachBatch`` writer that upserts revised averages into a table.
 
@@ -92,11 +86,6 @@ class AverageTableMerge:
         return fs.exists(hadoop_path)
 
 
-def read_average_table(spark: SparkSession, path: str) -> DataFrame:
-    """The merged table: one row per key and window with its latest revision."""
-    return spark.read.parquet(path).select(*AVERAGE_COLUMNS)
-
-
 class RevisionLog:
     """``foreachBatch`` writer appending each batch's revisions under its batch id.
 
@@ -164,8 +153,6 @@ __all__ = [
     "AverageTableMerge",
     "RevisionLog",
     "fan_out",
-    "latest_revisions",
-    "read_average_table",
     "ship_package",
     "to_kafka",
     "write_kafka",
