@@ -105,3 +105,24 @@ def test_hot_sensor_keys_take_the_sliced_path_with_equal_results(spark, monkeypa
     monkeypatch.setattr(A, "HOT_SCOPE_ROWS", 50)
     monkeypatch.setattr(A._per_key_previous, "__defaults__", (50,))
     assert per_sensor() == ordinary
+
+
+def test_time_ordered_buckets_equal_plain_window_with_timestamp_ties(spark):
+    from sensorflow.operators.ordered import time_bucket
+
+    rng = random.Random(21)
+    rows = []
+    for offset in range(200):
+        part = rng.randrange(3)
+        seconds = rng.randrange(0, 60)  # many readings share a second, across partitions
+        rows.append(("co2", part, offset, at(seconds), None, str(rng.randint(650, 750))))
+    df = spark.createDataFrame(rows, RECORD_SCHEMA)
+    scope = (["topic"], ["timestamp", "partition", "offset"], lambda: time_bucket("timestamp", 22))
+    got = sorted((r.partition, r.offset, r.state) for r in jobs.co2_alerts(df, scope=scope).collect())
+    w = Window.partitionBy("topic").orderBy("timestamp", "partition", "offset")
+    states = jobs.co2_states(df).withColumn("prev", F.lag("state").over(w))
+    want = sorted(
+        (r.partition, r.offset, r.state)
+        for r in states.where(F.col("prev").isNull() | (F.col("prev") != F.col("state"))).collect()
+    )
+    assert got == want
