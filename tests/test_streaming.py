@@ -196,3 +196,13 @@ def test_rolling_job_survives_a_restart(spark):
     assert _as_set(final) == _as_set(jobs.rolling_temperature(df))
     revisions = spark.read.parquet(f"{run}/job/revisions")
     assert revisions.select("batch_id").distinct().count() >= 2
+
+
+def test_event_stream_counts_a_late_copy_once(spark):
+    run = tempfile.mkdtemp(prefix="sf-test-")
+    df = make_records(spark, [(i, "s1", str(20 + i)) for i in range(6)], topic="room-temperature")
+    rows = df.collect()
+    for chunk in (rows[:3], rows[3:], rows[1:2]):  # the last file repeats a record already landed
+        spark.createDataFrame(chunk, df.schema).coalesce(1).write.mode("append").parquet(f"{run}/temperature_records.parquet")
+    out = sq.event_stream(spark, run, max_files_per_trigger=1)
+    assert sorted(r.offset for r in out.collect()) == [0, 1, 2, 3, 4, 5]
