@@ -47,7 +47,7 @@ def hopping_windows(
     steps = -(-size_us // hop_us)
     us = F.unix_micros(F.col(time_col))
     latest = us - F.pmod(us, F.lit(hop_us))
-    start = latest - F.col("_step") * F.lit(hop_us)
+    start = latest - F.col("_step") * F.lit(hop_us).cast("bigint")
     out = (
         df.withColumn("_step", F.explode(F.array(*[F.lit(k) for k in range(steps)])))
         .withColumn("window_start", F.timestamp_micros(start))

@@ -1,41 +1,37 @@
 """Streaming queries over a folder of landed tables, one function per query.
 
 Each function reads a landed table as a record stream, runs its query to the
-end of the available input (``trigger(availableNow=True)``) with a checkpoint
-in a new folder under the session's checkpoint root, and returns the output
-read back as a batch DataFrame. ``max_files_per_trigger`` cuts the input into
-several micro-batches when the table is stored as several files.
+end of the available input (``trigger(availableNow=True)``) in a new folder under
+the session's checkpoint root, and returns the output read back as a batch
+DataFrame. ``max_files_per_trigger`` cuts the input into several micro-batches
+when the table is stored as several files.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorflow.functions.formatting import window_key_bytes, with_java_double_text
 from sensorflow.plans.queries import CO2, ROUTES, TEMPERATURE, route, table_path
 from sensorflow.session import run_folder
 from sensorflow.sources.records import RECORD_ID, RECORD_SCHEMA, stream_records, subscribe
 from sensorflow.streaming import jobs
-from sensorflow.streaming.sinks import (
-    AVERAGE_COLUMNS,
-    AverageTableMerge,
-    RevisionLog,
-    fan_out,
-    ship_package,
-)
-
-ALERT_COLUMNS = ["partition", "offset", "reading", "state"]
+from sensorflow.streaming.jobs import AlertStep, AverageStep, LatenessStep, Sink
+from sensorflow.streaming.state import BatchTables
 
 # Schemas of the outputs, so an output a stream never wrote to reads as empty.
-ALERT_MESSAGE_SCHEMA = (
-    "topic string, key binary, value string, partition int, offset bigint, reading int, state string"
-)
-ALERT_ROW_SCHEMA = "partition int, offset bigint, reading int, state string"
+ALERT_SCHEMA = "partition int, offset bigint, reading int, state string"
 PAIR_SCHEMA = "partition int, offset bigint, window_start timestamp, window_end timestamp"
-REVISION_SCHEMA = "key string, window_start timestamp, window_end timestamp, n bigint, average double, batch_id int"
-AVERAGE_MESSAGE_SCHEMA = "topic string, key binary, value string, n bigint, batch_id int"
+REVISION_SCHEMA = "key string, window_start timestamp, window_end timestamp, n bigint, average double"
+ALERT_MESSAGE_SCHEMA = "topic string, key binary, value string"
+AVERAGE_MESSAGE_SCHEMA = f"{ALERT_MESSAGE_SCHEMA}, n bigint"
+
+# Opens the record stream of a topic.
+Source = Callable[[str], DataFrame]
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -45,69 +41,56 @@ def _finish(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed") from error
 
 
-def _stream(spark: SparkSession, folder: str, table: str, topic: str | None, max_files: int | None):
-    ship_package(spark)
+def _stream(spark: SparkSession, folder: str, table: str, topic: str | None, max_files: int | None) -> DataFrame:
     records = stream_records(spark, table_path(folder, table), max_files_per_trigger=max_files)
     return subscribe(records, topic) if topic else records
 
 
+def start(records: DataFrame, step: Callable[[DataFrame, int], None], run: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a job on a record stream; the same ``run`` folder continues where it stopped."""
+    return (
+        records.writeStream.foreachBatch(step)
+        .option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 # --- sources -----------------------------------------------------------------
 
 
 def event_stream(
     spark: SparkSession, folder: str, topic: str = "room-temperature", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """One topic as a keyed record stream with event time; every distinct record, as landed."""
+    """One topic as a keyed record stream with event time; every distinct record, as landed.
+
+    Records are appended as they come and copies are dropped when reading back,
+    so the stream keeps no state and a copy may come at any time.
+    """
     run = run_folder(spark, "event_stream")
-    stream = _stream(spark, folder, TEMPERATURE, topic, max_files_per_trigger).dropDuplicates(RECORD_ID)
     q = (
-        stream.writeStream.format("parquet")
+        _stream(spark, folder, TEMPERATURE, topic, max_files_per_trigger)
+        .writeStream.format("parquet")
         .option("path", f"{run}/records")
         .option("checkpointLocation", f"{run}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _finish(q)
-    return spark.read.schema(RECORD_SCHEMA).parquet(f"{run}/records")
+    return spark.read.schema(RECORD_SCHEMA).parquet(f"{run}/records").dropDuplicates(RECORD_ID)
 
 
 # --- CO2 alerts --------------------------------------------------------------
 
 
-def start_co2_alerts(
-    records: DataFrame, producer_topic: str, out: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Start the CO2 alert job: alerts appended as keyless messages to ``out``.
-
-    The file sink and the checkpointed alert state make a restart neither
-    repeat nor lose an alert.
-    """
-    alerts = jobs.alert_stream(records)
-    messages = alerts.select(
-        F.lit(producer_topic).alias("topic"),
-        F.lit(None).cast("binary").alias("key"),
-        F.col("state").alias("value"),
-        *ALERT_COLUMNS,
-    )
-    writer = (
-        messages.writeStream.format("parquet")
-        .queryName(f"co2_alerts_{abs(hash(checkpoint)) % 10**8}")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-    )
-    return writer.start()
-
-
 def co2_alerts_stream(
     spark: SparkSession, folder: str, route_name: str = "co2", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The CO2 alert job as a continuous query; returns every alert it published."""
     consumer, producer = route(spark, folder, route_name)
     run = run_folder(spark, "co2_alerts_stream")
-    records = _stream(spark, folder, CO2, consumer, max_files_per_trigger)
-    _finish(start_co2_alerts(records, producer, f"{run}/messages", f"{run}/checkpoint"))
-    return spark.read.schema(ALERT_MESSAGE_SCHEMA).parquet(f"{run}/messages").select(*ALERT_COLUMNS)
+    _finish(start(_stream(spark, folder, CO2, consumer, max_files_per_trigger), AlertStep(run, producer), run))
+    return BatchTables(run).read(spark, "alerts", ALERT_SCHEMA).drop("batch_id")
 
 
 def state_transitions_stream(
@@ -115,17 +98,8 @@ def state_transitions_stream(
 ) -> DataFrame:
     """First valid reading and every change of state per CO2 partition, on a stream."""
     run = run_folder(spark, "state_transitions_stream")
-    changes = jobs.alert_stream(_stream(spark, folder, CO2, None, max_files_per_trigger))
-    q = (
-        changes.select(*ALERT_COLUMNS)
-        .writeStream.format("parquet")
-        .option("path", f"{run}/changes")
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _finish(q)
-    return spark.read.schema(ALERT_ROW_SCHEMA).parquet(f"{run}/changes")
+    _finish(start(_stream(spark, folder, CO2, None, max_files_per_trigger), AlertStep(run), run))
+    return BatchTables(run).read(spark, "alerts", ALERT_SCHEMA).drop("batch_id")
 
 
 # --- rolling temperature -----------------------------------------------------
@@ -134,151 +108,101 @@ def state_transitions_stream(
 def drop_late_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """(reading, window) pairs that count under the exact no-grace rule, on a stream."""
     run = run_folder(spark, "drop_late_stream")
-    counted = jobs.counted_stream(_stream(spark, folder, TEMPERATURE, None, max_files_per_trigger))
-    q = (
-        counted.select("partition", "offset", "window_start", "window_end")
-        .writeStream.format("parquet")
-        .option("path", f"{run}/pairs")
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _finish(q)
-    return spark.read.schema(PAIR_SCHEMA).parquet(f"{run}/pairs")
-
-
-class WindowedMessages:
-    """``foreachBatch`` writer of averages as keyed messages (idempotent per batch id)."""
+    _finish(start(_stream(spark, folder, TEMPERATURE, None, max_files_per_trigger), LatenessStep(run), run))
+    return BatchTables(run).read(spark, "pairs", PAIR_SCHEMA).drop("batch_id")
 
-    def __init__(self, path: str, producer_topic: str):
-        self.path = path.rstrip("/")
-        self.producer_topic = producer_topic
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        messages = with_java_double_text(batch, "average", "value").select(
-            F.lit(self.producer_topic).alias("topic"),
-            window_key_bytes("key", "window_start", "window_end").alias("key"),
-            "value",
-            "n",
-        )
-        messages.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+def latest_averages(spark: SparkSession, run: str) -> DataFrame:
+    """The average table of a run: of each key and window, the revision with the most readings."""
+    revisions = BatchTables(run).read(spark, "revisions", REVISION_SCHEMA)
+    last = F.max_by(F.struct("window_end", "n", "average"), F.struct("n", "batch_id"))
+    return revisions.groupBy("key", "window_start").agg(last.alias("last")).select("key", "window_start", "last.*")
 
 
-def start_rolling_temperature(
-    records: DataFrame,
-    run: str,
-    producer_topic: str | None = None,
-    exact: bool = True,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Start the rolling temperature job in update mode.
-
-    Every batch's revised averages go to a revision log, are upserted into the
-    average table, and (with ``producer_topic``) are published as messages.
-    """
-    updates = jobs.rolling_updates(records) if exact else jobs.watermark_updates(records)
-    writers = [RevisionLog(f"{run}/revisions"), AverageTableMerge(f"{run}/averages")]
-    if producer_topic:
-        writers.append(WindowedMessages(f"{run}/messages", producer_topic))
-    return (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(fan_out(*writers))
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-
-
-def _rolling(spark, folder, name, exact, producer_topic=None, max_files=None, consumer=None) -> str:
+def _rolling(spark: SparkSession, folder: str, name: str, producer: str | None, consumer: str | None, max_files: int | None) -> str:
     run = run_folder(spark, name)
-    records = _stream(spark, folder, TEMPERATURE, consumer, max_files)
-    _finish(start_rolling_temperature(records, run, producer_topic, exact))
+    _finish(start(_stream(spark, folder, TEMPERATURE, consumer, max_files), AverageStep(run, producer), run))
     return run
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A foreachBatch output folder, or an empty frame when no batch wrote to it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def _averages(spark: SparkSession, run: str) -> DataFrame:
-    """The average table of a run; empty when no window ever qualified."""
-    schema = "key string, window_start timestamp, window_end timestamp, n bigint, average double"
-    return _read_or_empty(spark, f"{run}/averages", schema).select(*AVERAGE_COLUMNS)
-
-
 def rolling_temperature_stream(
     spark: SparkSession, folder: str, route_name: str = "temperature", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The rolling temperature job as a continuous update query with exact lateness."""
     consumer, producer = route(spark, folder, route_name)
-    run = _rolling(spark, folder, "rolling_temperature_stream", True, producer, max_files_per_trigger, consumer)
-    return _averages(spark, run)
+    return latest_averages(spark, _rolling(spark, folder, "rolling_temperature_stream", producer, consumer, max_files_per_trigger))
 
 
 def average_table_merge(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table the stream's revised averages are upserted into, after all input."""
-    run = _rolling(spark, folder, "average_table_merge", True, max_files=max_files_per_trigger)
-    return _averages(spark, run)
+    """The table that the stream's revised averages merge into, after all input.
+
+    Revisions are only ever added, each batch's under its id; a larger n wins.
+    """
+    return latest_averages(spark, _rolling(spark, folder, "average_table_merge", None, None, max_files_per_trigger))
 
 
 def average_updates_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Every revised average the stream emitted, with the batch that emitted it."""
-    run = _rolling(spark, folder, "average_updates_stream", True, max_files=max_files_per_trigger)
-    return _read_or_empty(spark, f"{run}/revisions", REVISION_SCHEMA).select(
-        "key", "window_start", "window_end", "n", "average", "batch_id"
-    )
+    run = _rolling(spark, folder, "average_updates_stream", None, None, max_files_per_trigger)
+    return BatchTables(run).read(spark, "revisions", REVISION_SCHEMA)
 
 
 def rolling_temperature_watermark(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Rolling temperature under Spark's zero-delay query-wide watermark."""
-    run = _rolling(spark, folder, "rolling_temperature_watermark", False, max_files=max_files_per_trigger)
-    return _averages(spark, run)
+    run = run_folder(spark, "rolling_temperature_watermark")
+    updates = jobs.watermark_updates(_stream(spark, folder, TEMPERATURE, None, max_files_per_trigger))
+    tables = BatchTables(run)
+    q = (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: tables.write(batch, "revisions", batch_id))
+        .option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _finish(q)
+    return latest_averages(spark, run)
 
 
 # --- both jobs -----------------------------------------------------------------
 
 
-def run_sensor_jobs(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
+def run_sensor_jobs(
+    spark: SparkSession,
+    folder: str,
+    trigger: dict | None = None,
+    run: str | None = None,
+    source: Source | None = None,
+    sink: Sink | None = None,
+) -> DataFrame:
     """Start both jobs from the routes table as independent queries; fail if either fails.
 
-    With the default ``availableNow`` trigger both run to the end of the
-    landed input; with a processing-time trigger they run until one fails
-    (``awaitAnyTermination``). Returns every message both jobs published.
+    With the default ``availableNow`` trigger both run to the end of the input;
+    with a processing-time trigger they run until one stops, and the other is
+    stopped too. Started again with the same ``run`` folder, they continue where
+    they were and lose or repeat no result.
+
+    ``source`` opens the record stream of a topic, for instance with
+    ``kafka_records``; by default the landed tables are read. ``sink`` gets each
+    batch's messages, for instance a ``KafkaSink``. Returns every alert and the
+    last average of each window that the run has published.
     """
-    routes = spark.read.parquet(table_path(folder, ROUTES))
-    jobs_by_route = {r.route: r for r in routes.collect()}
-    co2 = jobs_by_route["co2"]
-    temp = jobs_by_route["temperature"]
-    run = run_folder(spark, "run_sensor_jobs")
-    co2_q = start_co2_alerts(
-        _stream(spark, folder, CO2, co2.consumer_topic, None),
-        co2.producer_topic,
-        f"{run}/co2/messages",
-        f"{run}/co2/checkpoint",
-        trigger,
-    )
-    temp_q = start_rolling_temperature(
-        _stream(spark, folder, TEMPERATURE, temp.consumer_topic, None),
-        f"{run}/temperature",
-        temp.producer_topic,
-        True,
-        trigger,
-    )
+    routes = {r.route: r for r in spark.read.parquet(table_path(folder, ROUTES)).collect()}  # a few rows
+    run = run or run_folder(spark, "run_sensor_jobs")
+    started = []
+    for name, table, step in (("co2", CO2, AlertStep), ("temperature", TEMPERATURE, AverageStep)):
+        to = routes[name]
+        records = source(to.consumer_topic) if source else _stream(spark, folder, table, to.consumer_topic, None)
+        started.append(start(records, step(f"{run}/{name}", to.producer_topic, sink), f"{run}/{name}", trigger))
     if trigger:
-        spark.streams.awaitAnyTermination()
-        for q in (co2_q, temp_q):
-            if q.isActive:
-                q.stop()
-    for q in (co2_q, temp_q):
+        while all(q.isActive for q in started):
+            time.sleep(0.5)
+        for q in started:
+            q.stop()
+    for q in started:
         _finish(q)
-    co2_messages = spark.read.schema(ALERT_MESSAGE_SCHEMA).parquet(f"{run}/co2/messages").select("topic", "key", "value")
-    temp_messages = _read_or_empty(spark, f"{run}/temperature/messages", AVERAGE_MESSAGE_SCHEMA)
-    latest = temp_messages.groupBy("topic", "key").agg(F.max_by("value", "n").alias("value"))
-    return co2_messages.unionByName(latest)
+    alerts = BatchTables(f"{run}/co2").read(spark, "messages", ALERT_MESSAGE_SCHEMA).drop("batch_id")
+    averages = BatchTables(f"{run}/temperature").read(spark, "messages", AVERAGE_MESSAGE_SCHEMA)
+    latest = averages.groupBy("topic", "key").agg(F.max_by("value", F.struct("n", "batch_id")).alias("value"))
+    return alerts.unionByName(latest)

@@ -1,159 +1,19 @@
-"""Stream sinks: an upserted average table, a revision log, message outputs.
-
-File sinks only append, so revisions are merged with ``foreachBatch``. Both
-writers are idempotent per batch id: replaying a batch after a failure leaves
-the outputs as they were.
-"""
+"""Sinks for the messages of a micro-batch."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-import zipfile
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-TABLE_KEY = ["key", "window_start"]
-AVERAGE_COLUMNS = ["key", "window_start", "window_end", "n", "average"]
-# The merged table is partitioned by the hour of the window start, so a
-# batch rewrites only the hours it touches (recent ones, plus late data).
-HOUR = "window_hour"
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of a local-mode session.
-
-    The stateful steps run in Python workers. On a cluster, ship the package
-    at submit time (``--py-files``) or install it on the executors; in local
-    mode it is zipped once per application and added to the workers' path.
-    """
-    sc = spark.sparkContext
-    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    archive = os.path.join(tempfile.mkdtemp(prefix="sensorflow-pkg-"), "sensorflow.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for base, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
-
-
-class AverageTableMerge:
-    """``foreachBatch`` writer that upserts revised averages into a table.
-
-    A new key and window inserts; an existing one is replaced only by a
-    revision with a larger n. Only the hour partitions a batch touches are
-    read and rewritten (dynamic partition overwrite). Because the merge keeps
-    the larger n, replaying a batch changes nothing.
-    """
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+from pyspark.sql import DataFrame
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        revisions = batch.select(*AVERAGE_COLUMNS).withColumn(HOUR, F.date_trunc("hour", "window_start"))
-        hours = [r[0] for r in revisions.select(HOUR).distinct().collect()]
-        if not hours:
-            return
-        merged = revisions
-        if self._exists(spark):
-            current = spark.read.parquet(self.path).where(F.col(HOUR).isin(hours))
-            merged = current.select(*AVERAGE_COLUMNS, HOUR).unionByName(revisions)
-        best = F.max_by(F.struct(*AVERAGE_COLUMNS, HOUR), "n")
-        merged = merged.groupBy(*TABLE_KEY).agg(best.alias("_r")).select("_r.*")
-        # Materialize before overwriting the partitions it was read from.
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(HOUR)
-            .parquet(self.path)
-        )
 
-    def _exists(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+class KafkaSink:
+    """Publishes each batch's ``topic, key, value`` messages to Kafka.
 
-
-class RevisionLog:
-    """``foreachBatch`` writer appending each batch's revisions under its batch id.
-
-    A replayed batch overwrites its own folder, so the log never holds a
-    revision twice.
-    """
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-
-
-def to_kafka(
-    messages: DataFrame,
-    bootstrap_servers: str,
-    checkpoint: str,
-    output_mode: str = "append",
-    trigger: dict | None = None,
-):
-    """Publish a stream of ``topic, key, value`` messages to Kafka.
-
-    Alert messages go out in ``append`` mode with a null key; revised averages
-    in ``update`` mode under their binary window key. Each row names its topic.
-    Needs the spark-sql-kafka connector on the classpath.
+    Kafka keeps what a failed batch had sent, so a repeated batch may send a
+    message again. Needs the spark-sql-kafka connector on the classpath.
     """
-    writer = (
-        messages.select("topic", "key", "value")
-        .writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("checkpointLocation", checkpoint)
-        .outputMode(output_mode)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
-def write_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
-    """Publish a batch of ``topic, key, value`` messages to Kafka."""
-    (
-        messages.select("topic", "key", "value")
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .save()
-    )
-
-
-def fan_out(*writers):
-    """One ``foreachBatch`` function feeding several writers the same (cached) batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for w in writers:
-                w(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return write
 
+    def __init__(self, bootstrap_servers: str):
+        self.bootstrap_servers = bootstrap_servers
 
-__all__ = [
-    "AverageTableMerge",
-    "RevisionLog",
-    "fan_out",
-    "ship_package",
-    "to_kafka",
-    "write_kafka",
-]
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        messages.write.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers).save()

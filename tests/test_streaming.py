@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+import time
 
 import pytest
 from cases import at, make_records, ramp
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sensorflow.plans import jobs
-from sensorflow.sources.records import stream_records
-from sensorflow.streaming import jobs as sjobs
+from sensorflow.sources.records import RECORD_SCHEMA, stream_records
 from sensorflow.streaming import queries as sq
-from sensorflow.streaming.sinks import ship_package
+from sensorflow.streaming.jobs import AlertStep, AverageStep, LatenessStep
+from sensorflow.streaming.state import BatchTables
 
 
 def _land(df, folder, cuts):
@@ -26,15 +29,19 @@ def _land(df, folder, cuts):
     return folder
 
 
-def _run_alerts(spark, src, out, ckpt):
-    records = stream_records(spark, src, max_files_per_trigger=1)
-    q = sq.start_co2_alerts(records, "co2-alerts", out, ckpt)
+def _run(spark, src, step, run):
+    q = sq.start(stream_records(spark, src, max_files_per_trigger=1), step, run)
     q.awaitTermination()
     assert q.exception() is None
+    return BatchTables(run)
+
+
+def _run_alerts(spark, src, run):
+    """Alert messages with the offsets that raised them."""
+    return _run(spark, src, AlertStep(run, "co2-alerts"), run).read(spark, "alerts", sq.ALERT_SCHEMA)
 
 
 def test_alerts_survive_batches_and_restart(spark):
-    ship_package(spark)
     run = tempfile.mkdtemp(prefix="sf-test-")
     values = ["650", "700", "900", "800", "699", "500", "701"]
     df = make_records(spark, [(i, None, v) for i, v in enumerate(values)], "co2")
@@ -42,19 +49,16 @@ def test_alerts_survive_batches_and_restart(spark):
     rows = df.collect()
     for chunk in (rows[:3], rows[3:5]):
         spark.createDataFrame(chunk, df.schema).coalesce(1).write.mode("append").parquet(src)
-    _run_alerts(spark, src, f"{run}/out", f"{run}/ckpt")
+    _run_alerts(spark, src, f"{run}/job")
     spark.createDataFrame(rows[5:], df.schema).coalesce(1).write.mode("append").parquet(src)
-    _run_alerts(spark, src, f"{run}/out", f"{run}/ckpt")  # restart from the checkpoint
-    got = sorted((r.offset, r.value) for r in spark.read.parquet(f"{run}/out").collect())
+    alerts = _run_alerts(spark, src, f"{run}/job")  # restart from the checkpoint
+    got = sorted((r.offset, r.state) for r in alerts.collect())
     assert got == [(0, "no"), (1, "yes"), (4, "no"), (6, "yes")]
 
 
-def _rolling(spark, src, run, exact=True):
-    records = stream_records(spark, src, max_files_per_trigger=1)
-    q = sq.start_rolling_temperature(records, run, "temperature-avg", exact)
-    q.awaitTermination()
-    assert q.exception() is None
-    return spark.read.parquet(f"{run}/averages")
+def _rolling(spark, src, run):
+    _run(spark, src, AverageStep(run, "temperature-avg"), run)
+    return sq.latest_averages(spark, run)
 
 
 def _as_set(df):
@@ -63,43 +67,69 @@ def _as_set(df):
 
 @pytest.mark.parametrize("cuts", [[5], [1, 2, 3, 4], [10, 30]])
 def test_exact_lateness_for_any_cuts(spark, cuts):
-    ship_package(spark)
     rows = [(10, "a", "20"), (100, "b", "20"), (20, "a", "20"), (300, "b", "20"), (25, "a", "20")]
     rows += [(t + 400, k, v) for t, k, v in ramp(40)]
     df = make_records(spark, rows)
     run = tempfile.mkdtemp(prefix="sf-test-")
     _land(df, f"{run}/in", cuts)
-    counted = sjobs.counted_stream(stream_records(spark, f"{run}/in", max_files_per_trigger=1))
-    q = (
-        counted.select("partition", "offset", "window_start")
-        .writeStream.format("parquet")
-        .option("path", f"{run}/pairs")
-        .option("checkpointLocation", f"{run}/ckpt")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    got = sorted(spark.read.parquet(f"{run}/pairs").collect())
+    pairs = _run(spark, f"{run}/in", LatenessStep(f"{run}/late"), f"{run}/late").read(spark, "pairs", sq.PAIR_SCHEMA)
+    got = sorted(pairs.select("partition", "offset", "window_start").collect())
     want = sorted(jobs.counted_pairs(df).select("partition", "offset", "window_start").collect())
     assert got == want
     final = _rolling(spark, f"{run}/in", f"{run}/job")
     assert _as_set(final) == _as_set(jobs.rolling_temperature(df))
 
 
-def test_table_merge_is_idempotent_per_batch(spark):
-    from sensorflow.streaming.sinks import AverageTableMerge
+def test_a_repeated_batch_changes_nothing(spark):
+    df = make_records(spark, ramp(45))
+    run = tempfile.mkdtemp(prefix="sf-test-")
+    step = AverageStep(run, "temperature-avg")
+    step(df.where("offset < 25"), 0)
+    step(df.where("offset >= 25"), 1)
+    want = _as_set(jobs.rolling_temperature(df))
+    assert _as_set(sq.latest_averages(spark, run)) == want
+    shutil.rmtree(f"{run}/state/batch_id=1")  # as after a failure before the batch was done
+    AverageStep(run, "temperature-avg")(df.where("offset >= 25"), 1)
+    assert _as_set(sq.latest_averages(spark, run)) == want
+
+
+def test_a_partition_hours_behind_loses_nothing(spark):
+    fast = [("t", 0, i, at(3 * 3600 + 10 * i), "a", "21.5") for i in range(40)]
+    slow = [("t", 1, i, at(10 * i), "a", str(20 + i)) for i in range(40)]
+    run = tempfile.mkdtemp(prefix="sf-test-")
+    for rows in (fast[:20], fast[20:], slow[:15], slow[15:]):
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run}/in")
+    want = _as_set(jobs.rolling_temperature(spark.createDataFrame(fast + slow, RECORD_SCHEMA)))
+    assert len(want) == 20 and _as_set(_rolling(spark, f"{run}/in", f"{run}/job")) == want
 
+
+def test_overtaken_records_are_kept_for_inspection(spark):
     run = tempfile.mkdtemp(prefix="sf-test-")
-    schema = "key string, window_start timestamp, window_end timestamp, n bigint, average double"
-    b0 = spark.createDataFrame([("s1", at(0), at(300), 20, 29.5)], schema)
-    b1 = spark.createDataFrame([("s1", at(0), at(300), 21, 30.0), ("s2", at(30), at(330), 20, 1.0)], schema)
-    merge = AverageTableMerge(f"{run}/t")
-    merge(b0, 0)
-    merge(b1, 1)
-    merge(b1, 1)  # replay after a failure
-    merge(b0, 0)  # an older revision never replaces a newer one
-    got = sorted((r.key, r.n, r.average) for r in spark.read.parquet(f"{run}/t").collect())
-    assert got == [("s1", 21, 30.0), ("s2", 20, 1.0)]
+    rows = [("co2", 0, i, at(i), None, "800" if i % 2 else "500") for i in range(20)]
+    step = AlertStep(run)
+    step(spark.createDataFrame(rows[10:], RECORD_SCHEMA), 0)
+    step(spark.createDataFrame(rows[:10], RECORD_SCHEMA), 1)
+    behind = BatchTables(run).read(spark, "behind", "partition int, offset bigint, reading int")
+    assert sorted(r.offset for r in behind.collect()) == list(range(10))
+
+
+def test_windows_do_not_depend_on_the_session_zone(spark):
+    """Over the night on which New York's clocks go back."""
+    start = 1_793_505_600  # 2026-11-01 04:00 UTC
+    rows = spark.range(400).selectExpr(
+        "'t' as topic", "0 as partition", "id as offset", f"timestamp_seconds({start} + 20 * id) as timestamp", "'a' as key", "'20' as value"
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    run = tempfile.mkdtemp(prefix="sf-test-")
+    micros = lambda df: sorted(r[0] for r in df.selectExpr("unix_micros(window_start)").collect())
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows.coalesce(1).write.parquet(f"{run}/in")
+        _run(spark, f"{run}/in", LatenessStep(f"{run}/job"), f"{run}/job")
+        got = micros(BatchTables(f"{run}/job").read(spark, "pairs", sq.PAIR_SCHEMA))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert len(got) == 4000 and got == micros(jobs.counted_pairs(rows))
 
 
 def test_registered_stream_queries_equal_batch(spark, data_dir):
@@ -121,9 +151,6 @@ def test_registered_stream_queries_equal_batch(spark, data_dir):
 def test_alert_stream_equals_batch_for_random_cuts_and_late_copies(spark, seed):
     import random
 
-    from sensorflow.sources.records import RECORD_SCHEMA
-
-    ship_package(spark)
     rng = random.Random(seed)
     rows = []
     for offset in range(80):
@@ -138,8 +165,8 @@ def test_alert_stream_equals_batch_for_random_cuts_and_late_copies(spark, seed):
         chunk += [rows[rng.randrange(0, hi)] for _ in range(3)]
         rng.shuffle(chunk)
         spark.createDataFrame(chunk, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run}/in")
-    _run_alerts(spark, f"{run}/in", f"{run}/out", f"{run}/ckpt")
-    got = sorted((r.partition, r.offset, r.value) for r in spark.read.parquet(f"{run}/out").collect())
+    alerts = _run_alerts(spark, f"{run}/in", f"{run}/job")
+    got = sorted((r.partition, r.offset, r.state) for r in alerts.collect())
     want = sorted((r.partition, r.offset, r.state) for r in jobs.co2_alerts(spark.createDataFrame(rows, RECORD_SCHEMA)).collect())
     assert got == want
 
@@ -156,6 +183,7 @@ def test_both_jobs_and_the_revision_log(spark, data_dir):
     got = sorted((bytes(r.key), float(r.value)) for r in messages.where("topic = 'temperature-avg-5m'").collect())
     want = sorted((bytes(r.key), float(r.value)) for r in averages.collect())
     assert [k for k, _ in got] == [k for k, _ in want]
+    assert [v for _, v in got] == pytest.approx([v for _, v in want], rel=1e-9, nan_ok=True)
 
     log = sq.average_updates_stream(spark, folder)
     assert log.where(F.col("n") < 20).count() == 0
@@ -165,7 +193,6 @@ def test_both_jobs_and_the_revision_log(spark, data_dir):
 
 
 def test_streams_over_input_without_valid_readings_return_empty_results(spark, data_dir):
-    ship_package(spark)
     run = tempfile.mkdtemp(prefix="sf-test-")
     # Made-up landing whose payloads are all invalid.
     bad_co2 = make_records(spark, [(i, None, "n/a") for i in range(5)], "co2-ppm")
@@ -181,7 +208,6 @@ def test_streams_over_input_without_valid_readings_return_empty_results(spark, d
 
 
 def test_rolling_job_survives_a_restart(spark):
-    ship_package(spark)
     rows = [(t, k, v) for t, k, v in ramp(30)] + [(10, "s1", "99"), (600, "s2", "20")]
     rows += [(t + 300, "s2", v) for t, _, v in ramp(25)] + [(200, "s2", "50")]
     df = make_records(spark, rows)
@@ -194,7 +220,7 @@ def test_rolling_job_survives_a_restart(spark):
         spark.createDataFrame(chunk, df.schema).coalesce(1).write.mode("append").parquet(f"{run}/in")
     final = _rolling(spark, f"{run}/in", f"{run}/job")  # restart from the same checkpoint
     assert _as_set(final) == _as_set(jobs.rolling_temperature(df))
-    revisions = spark.read.parquet(f"{run}/job/revisions")
+    revisions = BatchTables(f"{run}/job").read(spark, "revisions", sq.REVISION_SCHEMA)
     assert revisions.select("batch_id").distinct().count() >= 2
 
 
@@ -206,3 +232,39 @@ def test_event_stream_counts_a_late_copy_once(spark):
         spark.createDataFrame(chunk, df.schema).coalesce(1).write.mode("append").parquet(f"{run}/temperature_records.parquet")
     out = sq.event_stream(spark, run, max_files_per_trigger=1)
     assert sorted(r.offset for r in out.collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_both_jobs_stop_and_go_on(spark, data_dir):
+    """A run that goes on after new records have landed publishes what one run over all would, once each."""
+    from sensorflow.plans import queries as bq
+
+    folder = os.path.join(data_dir, "sf0.001")
+    run = tempfile.mkdtemp(prefix="sf-test-")
+    spark.read.parquet(f"{folder}/topic_routes.parquet").write.parquet(f"{run}/in/topic_routes.parquet")
+    sent = []
+    for low, high in ((0.0, 0.4), (0.4, 1.1)):
+        for table in ("co2_records", "temperature_records"):
+            share = F.percent_rank().over(Window.partitionBy("partition").orderBy("offset"))
+            part = spark.read.parquet(f"{folder}/{table}.parquet").withColumn("share", share)
+            part = part.where((F.col("share") >= low) & (F.col("share") < high)).drop("share")
+            part.coalesce(1).write.mode("append").parquet(f"{run}/in/{table}.parquet")
+        sink = lambda messages, batch_id: sent.extend(messages.where("topic = 'co2-alerts'").collect())
+        sq.run_sensor_jobs(spark, f"{run}/in", run=f"{run}/job", sink=sink)
+    assert len(sent) == bq.co2_alerts(spark, folder).count()
+    assert _as_set(sq.latest_averages(spark, f"{run}/job/temperature")) == _as_set(bq.rolling_temperature(spark, folder))
+
+
+def test_jobs_keep_running_until_one_fails(spark, data_dir):
+    """An earlier stream of the session has ended by now, which must not stop these."""
+    begun = time.time()
+
+    def sink(messages, batch_id):
+        if batch_id:
+            raise ValueError("made to fail in the second batch")
+
+    records = lambda topic: spark.readStream.format("rate").load().selectExpr(
+        f"'{topic}' as topic", "0 as partition", "value as offset", "timestamp", "'k' as key", "'800' as value"
+    )
+    with pytest.raises(Exception, match="failed|made to fail"):
+        sq.run_sensor_jobs(spark, os.path.join(data_dir, "sf0.001"), {"processingTime": "1 second"}, source=records, sink=sink)
+    assert time.time() - begun > 1

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from cases import at, make_records, ramp
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.lateness import with_stream_time
 from sensorflow.operators.updates import average_updates, hot_window_keys
-from sensorflow.operators.windows import average_payload, hopping_windows
+from sensorflow.operators.windows import average_payload, duration_micros, hopping_windows
 from sensorflow.plans import jobs
 from sensorflow.sources.records import RECORD_SCHEMA
 
@@ -135,3 +136,12 @@ def test_hot_windows_take_the_sliced_path_with_equal_results(spark):
     records = make_records(spark, rows)
     assert hot_window_keys(jobs.keyed_readings(records), hot_rows=40).count() >= 1
     assert _update_log(spark, records, 40) == _update_log(spark, records, 1 << 20)
+
+
+@pytest.mark.parametrize(("size", "hop", "count"), [("1 hour", "5 minutes", 12), ("1 day", "1 hour", 24)])
+def test_long_windows(spark, size, hop, count):
+    df = spark.sql("select timestamp_seconds(1772454123) as timestamp")
+    step, length = (duration_micros(d) // 1_000_000 for d in (hop, size))
+    starts = [1772454123 // step * step - i * step for i in reversed(range(count))]
+    got = hopping_windows(df, size=size, hop=hop).selectExpr("unix_seconds(window_start) s", "unix_seconds(window_end) e")
+    assert sorted(map(tuple, got.collect())) == [(s, s + length) for s in starts]
