@@ -269,6 +269,11 @@ def lab_average_messages(spark: SparkSession, folder: str, route_name: str = "la
     return _average_messages(jobs.rolling_temperature(record_sources.topic_scan(_wire(spark, folder), [consumer])), producer)
 
 
+def humidity_windows(spark: SparkSession, folder: str, topic: str = "lab.humidity") -> DataFrame:
+    """Rolling 5-minute average humidity per lab device, by the rules of the temperature job."""
+    return jobs.rolling_temperature(record_sources.topic_scan(_wire(spark, folder), [topic]))
+
+
 def _average_messages(averages: DataFrame, producer: str) -> DataFrame:
     return with_java_double_text(averages, "average", "value").select(
         F.lit(producer).alias("topic"),
