@@ -59,3 +59,28 @@ def decode_utf8(raw: Column | str) -> Column:
     give the empty string.
     """
     return F.make_valid_utf8(_col(raw).cast("string"))
+
+
+# Standard JSON only: Spark's readers also take single quotes and NaN by default.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_text_member(value: Column | str, name: str) -> Column:
+    """Member ``name`` of a payload that is one JSON object, as text; else null.
+
+    Spark's JSON parser ignores what follows the first complete value. The payload
+    is therefore parsed inside an array and inside an object: text after it would
+    have to go on correctly in both, which none does.
+    """
+    v = _col(value)
+    listed = F.from_json(F.concat(F.lit("["), v, F.lit("]")), f"array<struct<{name}: string>>", STRICT_JSON)
+    nested = F.from_json(F.concat(F.lit('{"document":'), v, F.lit("}")), f"document struct<{name}: string>", STRICT_JSON)
+    return F.when(listed.isNotNull(), nested["document"][name])
+
+
+def door_payload(value: Column | str) -> Column:
+    """``open`` or ``closed`` from plain text or a JSON object's member ``state``; else null."""
+    v = _col(value)
+    states = ["open", "closed"]
+    member = json_text_member(v, "state")
+    return F.when(v.isin(states), v).when(v.contains("{") & member.isin(states), member)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.formatting import window_key_bytes, with_java_double_text
+from sensorflow.functions.parsing import door_payload, double_payload, int_payload
 from sensorflow.operators import alerts as alert_ops
-from sensorflow.operators import lateness, readings, updates, windows
+from sensorflow.operators import episodes, health, lateness, readings, updates, windows
 from sensorflow.plans import jobs
 from sensorflow.sources import offsets
 from sensorflow.sources import records as record_sources
@@ -40,6 +41,11 @@ def _wire(spark: SparkSession, folder: str) -> DataFrame:
     return record_sources.read_wire(spark, table_path(folder, WIRE))
 
 
+def _decoded(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """String records of one topic of the binary landing; copies are left to the jobs, which drop them."""
+    return record_sources.decode_records(record_sources.subscribe(_wire(spark, folder), topic))
+
+
 def _commits(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, COMMITS))
 
@@ -153,8 +159,7 @@ def co2_alerts_resumed(
 
 def co2_alerts_raw(spark: SparkSession, folder: str, topic: str = "lab.co2") -> DataFrame:
     """The CO2 job straight from the binary landing."""
-    records = record_sources.topic_scan(_wire(spark, folder), [topic])
-    return jobs.co2_alerts(records).select(*jobs.ALERT_COLUMNS)
+    return jobs.co2_alerts(_decoded(spark, folder, topic)).select(*jobs.ALERT_COLUMNS)
 
 
 def co2_alerts_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,6 +174,11 @@ def co2_alerts_time_ordered(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.select(*jobs.ALERT_COLUMNS)
 
 
+def co2_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """How long and how badly each sensor's air stayed at or above the CO2 threshold."""
+    return episodes.high_episodes(jobs.co2_states(record_sources.distinct_records(_records(spark, folder, CO2))))
+
+
 def message_sink(spark: SparkSession, folder: str, route_name: str = "co2") -> DataFrame:
     """CO2 alerts as the keyless text messages published to the route's producer topic."""
     consumer, producer = route(spark, folder, route_name)
@@ -240,7 +250,7 @@ def rolling_temperature(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_temperature_raw(spark: SparkSession, folder: str, topic: str = "lab.temperature") -> DataFrame:
     """The temperature job straight from the binary landing."""
-    return jobs.rolling_temperature(record_sources.topic_scan(_wire(spark, folder), [topic]))
+    return jobs.rolling_temperature(_decoded(spark, folder, topic))
 
 
 def average_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,19 +269,67 @@ def windowed_sink(spark: SparkSession, folder: str, route_name: str = "temperatu
 def lab_alert_messages(spark: SparkSession, folder: str, route_name: str = "lab_co2") -> DataFrame:
     """The CO2 job on a lab route: alerts from the binary landing as keyless messages."""
     consumer, producer = route(spark, folder, route_name)
-    alerts = jobs.co2_alerts(record_sources.topic_scan(_wire(spark, folder), [consumer]))
+    alerts = jobs.co2_alerts(_decoded(spark, folder, consumer))
     return jobs.alert_messages(alerts, producer)
 
 
 def lab_average_messages(spark: SparkSession, folder: str, route_name: str = "lab_temperature") -> DataFrame:
     """The temperature job on a lab route: final averages from the binary landing as keyed messages."""
     consumer, producer = route(spark, folder, route_name)
-    return _average_messages(jobs.rolling_temperature(record_sources.topic_scan(_wire(spark, folder), [consumer])), producer)
+    return _average_messages(jobs.rolling_temperature(_decoded(spark, folder, consumer)), producer)
 
 
 def humidity_windows(spark: SparkSession, folder: str, topic: str = "lab.humidity") -> DataFrame:
     """Rolling 5-minute average humidity per lab device, by the rules of the temperature job."""
-    return jobs.rolling_temperature(record_sources.topic_scan(_wire(spark, folder), [topic]))
+    return jobs.rolling_temperature(_decoded(spark, folder, topic))
+
+
+def door_events(spark: SparkSession, folder: str, topic: str = "lab.door") -> DataFrame:
+    """The lab's door topic as open and closed events with the time the broker gave them."""
+    wire = record_sources.subscribe(_wire(spark, folder), topic)
+    events = record_sources.decode_records(wire, "timestampType").withColumn("state", door_payload("value"))
+    events = record_sources.distinct_records(events.where(F.col("state").isNotNull()))
+    return events.select("partition", "offset", "timestamp", "timestampType", "key", "state")
+
+
+def alert_context(spark: SparkSession, folder: str, topic: str = "lab.co2") -> DataFrame:
+    """For every lab CO2 alert, the temperature, humidity and door state its device last reported."""
+    wire = _wire(spark, folder)
+    alerts = jobs.co2_alerts(record_sources.decode_records(record_sources.subscribe(wire, topic)))
+    kinds = {"lab.temperature": "temperature", "lab.humidity": "humidity", "lab.door": "door"}
+    reports = record_sources.decode_records(record_sources.subscribe(wire, kinds)).select(
+        F.element_at(F.create_map(*(F.lit(x) for pair in kinds.items() for x in pair)), F.col("topic")).alias("kind"),
+        "key",
+        "timestamp",
+        "partition",
+        "offset",
+        F.when(F.col("topic") != "lab.door", double_payload("value")).alias("reading"),
+        F.when(F.col("topic") == "lab.door", door_payload("value")).alias("state"),
+    )
+    return episodes.latest_reports(
+        alerts.select("partition", "offset", "timestamp", "key", "state"),
+        reports.where(F.coalesce(F.col("reading").isNotNull() | F.col("state").isNotNull(), F.lit(False))),
+        {"temperature": "reading", "humidity": "reading", "door": "state"},
+    )
+
+
+# --- operations ----------------------------------------------------------------
+
+
+def sensor_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing or silent sensors of both feeds: rejects, last valid reading and longest silence."""
+    co2 = _records(spark, folder, CO2).withColumn("reading", int_payload("value").cast("double"))
+    temperature = _records(spark, folder, TEMPERATURE).withColumn("reading", double_payload("value"))
+    both = record_sources.distinct_records(co2.unionByName(temperature).drop("value"))
+    return health.sensor_health(readings.default_key(both))
+
+
+def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each consumer group is behind its topics: records not yet read, and since when."""
+    tables = [_records(spark, folder, TEMPERATURE), _records(spark, folder, CO2), _wire(spark, folder)]
+    tables = [t.select("topic", "partition", "offset", "timestamp") for t in tables]
+    landed = record_sources.distinct_records(tables[0].unionByName(tables[1]).unionByName(tables[2]))
+    return health.consumer_lag(offsets.resume_positions(_commits(spark, folder), tables), landed)
 
 
 def _average_messages(averages: DataFrame, producer: str) -> DataFrame:

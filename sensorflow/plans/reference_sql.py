@@ -384,8 +384,58 @@ FROM payloads
 """
 )
 
+# --- operations ---------------------------------------------------------------------
+
+CO2_EPISODES_SQL = _with(_CO2_READINGS) + """
+, numbered AS (
+  SELECT *, row_number() OVER ordered - row_number() OVER (PARTITION BY "key", state ORDER BY "timestamp", "partition", "offset") AS run,
+         lead("timestamp") OVER ordered AS next_time
+  FROM co2_states WINDOW ordered AS (PARTITION BY "key" ORDER BY "timestamp", "partition", "offset")
+)
+SELECT "key", arg_min("partition", ("timestamp", "partition", "offset")) AS "partition",
+       arg_min("offset", ("timestamp", "partition", "offset")) AS "offset", min("timestamp") AS started,
+       list(next_time ORDER BY "timestamp", "partition", "offset")[-1] AS ended, count(*) AS readings, max(reading) AS peak
+FROM numbered WHERE state = 'yes' GROUP BY "key", run
+"""
+
+SENSOR_HEALTH_SQL = _with(_CO2_READINGS, _TEMP_READINGS) + """
+, landed AS (
+  SELECT coalesce(r."key", r.topic) AS "key", r.* EXCLUDE ("key"), v.reading
+  FROM (SELECT * FROM co2 UNION ALL SELECT * FROM temp) r
+  LEFT JOIN (SELECT topic, "partition", "offset", CAST(reading AS DOUBLE) AS reading FROM co2_valid
+             UNION ALL SELECT topic, "partition", "offset", reading FROM temp_valid) v USING (topic, "partition", "offset")
+), valid AS (
+  SELECT *, epoch_us("timestamp") - epoch_us(lag("timestamp") OVER ordered) AS gap,
+         row_number() OVER (PARTITION BY topic, "key" ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS back
+  FROM landed WHERE reading IS NOT NULL
+  WINDOW ordered AS (PARTITION BY topic, "key" ORDER BY "timestamp", "partition", "offset")
+), latest AS (
+  SELECT topic, "key", max("timestamp") AS last_seen, max(reading) FILTER (back = 1) AS last_reading,
+         max(gap) // 1000 AS longest_gap_ms
+  FROM valid GROUP BY ALL
+)
+SELECT topic, "key", count(*) AS records, count(*) - count(reading) AS rejected,
+       any_value(last_seen) AS last_seen, any_value(last_reading) AS last_reading, any_value(longest_gap_ms) AS longest_gap_ms
+FROM landed LEFT JOIN latest USING (topic, "key") GROUP BY topic, "key"
+"""
+
+CONSUMER_LAG_SQL = _with(_POSITIONS) + """
+, records AS (
+  SELECT topic, "partition", "offset", "timestamp" FROM temperature_records
+  UNION SELECT topic, "partition", "offset", "timestamp" FROM co2_records
+  UNION SELECT topic, "partition", "offset", "timestamp" FROM wire_records
+)
+SELECT group_id, topic, "partition", start_offset, max("offset") + 1 AS end_offset,
+       count(*) FILTER ("offset" >= start_offset) AS unread,
+       min("timestamp") FILTER ("offset" >= start_offset) AS oldest_unread
+FROM positions LEFT JOIN records USING (topic, "partition") GROUP BY ALL
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
+    "co2_episodes": CO2_EPISODES_SQL,
+    "sensor_health": SENSOR_HEALTH_SQL,
+    "consumer_lag": CONSUMER_LAG_SQL,
     "default_key": DEFAULT_KEY_SQL,
     "int_readings": INT_READINGS_SQL,
     "double_readings": DOUBLE_READINGS_SQL,

@@ -116,8 +116,8 @@ def subscribe(df: DataFrame, topics: Iterable[str] | str) -> DataFrame:
     return df.where(F.col("topic").isin(topics))
 
 
-def decode_records(df: DataFrame) -> DataFrame:
-    """Binary Kafka-layout records to string records; ``timestampType`` is dropped."""
+def decode_records(df: DataFrame, *more: str) -> DataFrame:
+    """Binary Kafka-layout records to string records, with the further columns ``more``."""
     return df.select(
         "topic",
         "partition",
@@ -125,6 +125,7 @@ def decode_records(df: DataFrame) -> DataFrame:
         "timestamp",
         decode_utf8("key").alias("key"),
         decode_utf8("value").alias("value"),
+        *more,
     )
 
 

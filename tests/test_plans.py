@@ -17,7 +17,8 @@ BATCH_QUERIES = [
     "default_key", "int_readings", "double_readings", "threshold_state", "window_sum_count",
     "gated_average", "qualified_windows", "average_payload", "window_report", "stream_time_snapshot",
     "hopping_windows", "drop_late", "average_updates", "initial_state", "state_transitions",
-    "late_reading_report", "lab_alert_messages", "lab_average_messages",
+    "late_reading_report", "lab_alert_messages", "lab_average_messages", "humidity_windows",
+    "door_events", "alert_context", "co2_episodes", "sensor_health", "consumer_lag",
 ]
 
 # Operators that put all rows through one task (an unpartitioned window or a
