@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 # Offsets per bucket: 2**16 records of one partition sort in one task.
 OFFSET_BUCKET_BITS = 16
-# Time per bucket: 2**20 microseconds (about one second) of one scope.
-TIME_BUCKET_BITS = 20
+# Time per bucket: 2**25 microseconds (about half a minute) of one scope.
+TIME_BUCKET_BITS = 25
 
 BUCKET = "_bucket"
 

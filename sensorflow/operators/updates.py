@@ -5,39 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflow.operators.ordered import running_sum_count, time_bucket
-from sensorflow.operators.windows import MIN_COUNT, WINDOW_KEY, WINDOW_SIZE, duration_micros
+from sensorflow.operators.windows import MIN_COUNT, WINDOW_KEY
 
 UPDATE_ORDER = ["timestamp", "partition", "offset"]
-# A (key, window) group with more readings than this is hot: its running
-# sums are split over one-second slices instead of one sorted task.
-HOT_GROUP_ROWS = 1 << 20
 
 
-def hot_window_keys(readings: DataFrame, size: str = WINDOW_SIZE, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Keys that may have a window holding more than ``hot_rows`` readings.
-
-    A window of ``size`` overlaps at most two tumbling blocks of ``size``, so a
-    key whose every block holds at most ``hot_rows / 2`` readings has no hot
-    window. Counting blocks is a partial aggregate over the readings (copies
-    only make it more cautious). At most ``readings / (hot_rows / 2)`` keys
-    qualify, which bounds the table to broadcast.
-    """
-    block = F.floor(F.unix_micros("timestamp") / F.lit(duration_micros(size)))
-    return (
-        readings.groupBy("key", block.alias("_block"))
-        .agg(F.count("*").alias("_n"))
-        .where(F.col("_n") > hot_rows // 2)
-        .select("key")
-        .distinct()
-    )
-
-
-def average_updates(
-    counted: DataFrame,
-    hot_keys: DataFrame,
-    min_count: int = MIN_COUNT,
-) -> DataFrame:
+def average_updates(counted: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """Every revision of every qualified window's average.
 
     ``counted`` holds the (reading, window) pairs that count. Per key and
@@ -45,32 +18,15 @@ def average_updates(
     reading gives the average of the first n, for each n from ``min_count``
     to the window's final count.
 
-    Windows of ordinary keys get their running sums from one sorted window
-    function each. Windows of ``hot_keys`` (see ``hot_window_keys``) get them
-    per one-second slice, carried across slices, so no task sorts a whole hot
-    window. Both paths are exact.
+    A task sorts one key's readings of one window at a time, on disk if need be;
+    a key that holds much of the input is spread over all its windows.
     """
-    flagged = counted.join(F.broadcast(hot_keys.withColumn("_hot", F.lit(True))), "key", "left")
     upto = (
         Window.partitionBy(*WINDOW_KEY)
         .orderBy(*UPDATE_ORDER)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ordinary = (
-        flagged.where(F.col("_hot").isNull())
-        .withColumn("_total", F.sum("reading").over(upto))
-        .withColumn("n", F.count("reading").over(upto))
-    )
-    hot = running_sum_count(
-        flagged.where(F.col("_hot")),
-        scope=WINDOW_KEY,
-        order=UPDATE_ORDER,
-        bucket=time_bucket("timestamp"),
-        value="reading",
-        total="_total",
-        count="n",
-    )
-    running = ordinary.unionByName(hot)
+    running = counted.withColumn("_total", F.sum("reading").over(upto)).withColumn("n", F.count("reading").over(upto))
     return running.where(F.col("n") >= min_count).select(
         *WINDOW_KEY,
         "n",

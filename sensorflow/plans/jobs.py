@@ -12,9 +12,10 @@ the scope's order -> first reading and changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorflow.functions.formatting import window_key_bytes, with_java_double_text
 from sensorflow.operators.alerts import PARTITION_SCOPE, THRESHOLD, alerts, threshold_state
 from sensorflow.operators.lateness import drop_late, mark_late, with_stream_time
 from sensorflow.operators.readings import default_key, double_readings, int_readings
@@ -68,11 +69,6 @@ def rolling_temperature(
     return qualified_windows(gated_average(totals, min_count)).select(*AVERAGE_COLUMNS)
 
 
-def keyed_readings(records: DataFrame) -> DataFrame:
-    """Valid decimal readings with their grouping key (copies not yet removed)."""
-    return default_key(temperature_readings(records))
-
-
 def window_totals_ignoring_lateness(
     records: DataFrame, size: str = WINDOW_SIZE, hop: str = WINDOW_HOP
 ) -> DataFrame:
@@ -92,10 +88,21 @@ def co2_alerts(records: DataFrame, threshold: int = THRESHOLD, scope=PARTITION_S
     return alerts(co2_states(records, threshold), scope)
 
 
-def alert_messages(alert_rows: DataFrame, producer_topic: str) -> DataFrame:
-    """Alerts as keyless text messages for the producer topic."""
+def alert_messages(alert_rows: DataFrame, producer_topic: str, *more: str) -> DataFrame:
+    """Alerts as keyless text messages for the producer topic, with the further columns ``more``."""
     return alert_rows.select(
         F.lit(producer_topic).alias("topic"),
         F.lit(None).cast("binary").alias("key"),
         F.col("state").alias("value"),
+        *more,
+    )
+
+
+def average_messages(averages: DataFrame, producer_topic: str, *more: Column) -> DataFrame:
+    """Window averages as text messages keyed by sensor key and window bounds."""
+    return with_java_double_text(averages, "average", "value").select(
+        F.lit(producer_topic).alias("topic"),
+        window_key_bytes("key", "window_start", "window_end").alias("key"),
+        "value",
+        *more,
     )

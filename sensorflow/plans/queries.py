@@ -2,6 +2,10 @@
 
 Each function takes a session and the folder holding the tables
 (``<folder>/<table>.parquet``) and returns a DataFrame; nothing is collected.
+
+Jobs that publish, quarantine or commit write to the folder ``run`` and return what
+was written. By default each call makes a new folder under the session's checkpoint
+folder; called again with the same ``run``, a job finds its output and adds nothing.
 The job stages they share live in ``sensorflow.plans.jobs``.
 """
 
@@ -12,13 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.functions.formatting import window_key_bytes, with_java_double_text
 from sensorflow.functions.parsing import door_payload, double_payload, int_payload
 from sensorflow.operators import alerts as alert_ops
 from sensorflow.operators import episodes, health, lateness, readings, updates, windows
 from sensorflow.plans import jobs
+from sensorflow.session import run_folder
 from sensorflow.sources import offsets
 from sensorflow.sources import records as record_sources
+from sensorflow.sources.sinks import commit_after_read, write_once
 
 TEMPERATURE = "temperature_records"
 CO2 = "co2_records"
@@ -63,6 +68,18 @@ def route(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     return row.consumer_topic, row.producer_topic
 
 
+def _publish_alerts(alerts: DataFrame, producer: str, run: str | None) -> DataFrame:
+    """Write alerts as messages in offset order per partition; each keeps where it came from."""
+    messages = jobs.alert_messages(alerts.orderBy("partition", "offset"), producer, *jobs.ALERT_COLUMNS)
+    return write_once(messages, f"{run or run_folder(alerts.sparkSession, 'alerts')}/messages")
+
+
+def _publish_averages(averages: DataFrame, producer: str, run: str | None) -> DataFrame:
+    """Write averages as messages; each keeps its window, count and average in ``result``."""
+    messages = jobs.average_messages(averages, producer, F.struct(*jobs.AVERAGE_COLUMNS).alias("result"))
+    return write_once(messages, f"{run or run_folder(averages.sparkSession, 'averages')}/messages")
+
+
 # --- sources -----------------------------------------------------------------
 
 
@@ -77,15 +94,24 @@ def resume_positions(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.resume_positions(_commits(spark, folder), records)
 
 
-def topic_scan_resume(spark: SparkSession, folder: str, group: str = "temp-rolling") -> DataFrame:
-    """Records a restarted consumer group reads: those at or after its positions."""
+def topic_scan_resume(
+    spark: SparkSession, folder: str, group: str = "temp-rolling", run: str | None = None
+) -> DataFrame:
+    """Records a restarted consumer group reads: those at or after its positions.
+
+    They are written to ``records`` in the run folder, then the group's new positions
+    to ``commits``, in the layout of the commit log.
+    """
     records = _records(spark, folder, TEMPERATURE).unionByName(_records(spark, folder, CO2))
     positions = offsets.group_positions(
         _commits(spark, folder),
         [_records(spark, folder, TEMPERATURE), _records(spark, folder, CO2)],
         group,
     )
-    return record_sources.distinct_records(offsets.read_from_positions(records, positions))
+    run = run or run_folder(spark, "topic_scan_resume")
+    read = write_once(record_sources.distinct_records(offsets.read_from_positions(records, positions)), f"{run}/records")
+    commit_after_read(read, group, f"{run}/commits")
+    return read
 
 
 # --- record cleaning ---------------------------------------------------------
@@ -109,11 +135,12 @@ def double_readings(spark: SparkSession, folder: str) -> DataFrame:
     return readings.double_readings(records).select("partition", "offset", "timestamp", "key", "reading")
 
 
-def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Records whose payload the jobs drop: CO2 by the integer rule, temperature by the decimal rule."""
+def rejected_readings(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Quarantine the records whose payload the jobs drop: CO2 by the integer rule, temperature by the decimal rule."""
     co2 = readings.rejected_readings(_records(spark, folder, CO2), "int")
     temp = readings.rejected_readings(_records(spark, folder, TEMPERATURE), "double")
-    return record_sources.distinct_records(co2.unionByName(temp)).select("topic", "partition", "offset", "key", "value")
+    rejected = record_sources.distinct_records(co2.unionByName(temp)).select("topic", "partition", "offset", "key", "value")
+    return write_once(rejected, f"{run or run_folder(spark, 'rejected_readings')}/quarantine")
 
 
 # --- CO2 alerts --------------------------------------------------------------
@@ -137,9 +164,10 @@ def state_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return alert_ops.state_transitions(states).select(*jobs.ALERT_COLUMNS, "previous_state")
 
 
-def co2_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The CO2 job: per partition, the first valid reading's state and every change."""
-    return jobs.co2_alerts(_records(spark, folder, CO2)).select(*jobs.ALERT_COLUMNS)
+def co2_alerts(spark: SparkSession, folder: str, route_name: str = "co2", run: str | None = None) -> DataFrame:
+    """The CO2 job: publish, per partition, the first valid reading's state and every change."""
+    _, producer = route(spark, folder, route_name)
+    return _publish_alerts(jobs.co2_alerts(_records(spark, folder, CO2)), producer, run).select(*jobs.ALERT_COLUMNS)
 
 
 def alert_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,12 +177,14 @@ def alert_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def co2_alerts_resumed(
-    spark: SparkSession, folder: str, group: str = "co2-alerting", topic: str = "co2-ppm"
+    spark: SparkSession, folder: str, group: str = "co2-alerting", route_name: str = "co2", run: str | None = None
 ) -> DataFrame:
     """The CO2 job restarted at the group's committed positions with its state lost."""
+    topic, producer = route(spark, folder, route_name)
     records = record_sources.subscribe(_records(spark, folder, CO2), topic)
     positions = offsets.group_positions(_commits(spark, folder), [records], group, [topic])
-    return jobs.co2_alerts(offsets.read_from_positions(records, positions)).select(*jobs.ALERT_COLUMNS)
+    alerts = jobs.co2_alerts(offsets.read_from_positions(records, positions))
+    return _publish_alerts(alerts, producer, run).select(*jobs.ALERT_COLUMNS)
 
 
 def co2_alerts_raw(spark: SparkSession, folder: str, topic: str = "lab.co2") -> DataFrame:
@@ -179,11 +209,11 @@ def co2_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.high_episodes(jobs.co2_states(record_sources.distinct_records(_records(spark, folder, CO2))))
 
 
-def message_sink(spark: SparkSession, folder: str, route_name: str = "co2") -> DataFrame:
+def message_sink(spark: SparkSession, folder: str, route_name: str = "co2", run: str | None = None) -> DataFrame:
     """CO2 alerts as the keyless text messages published to the route's producer topic."""
     consumer, producer = route(spark, folder, route_name)
     alerts = jobs.co2_alerts(record_sources.subscribe(_records(spark, folder, CO2), consumer))
-    return jobs.alert_messages(alerts, producer)
+    return _publish_alerts(alerts, producer, run).select("topic", "key", "value")
 
 
 # --- rolling temperature -----------------------------------------------------
@@ -243,9 +273,12 @@ def late_reading_report(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_reading_report(jobs.marked_pairs(_records(spark, folder, TEMPERATURE)))
 
 
-def rolling_temperature(spark: SparkSession, folder: str) -> DataFrame:
-    """The temperature job: final average per key and qualified window, late readings excluded."""
-    return jobs.rolling_temperature(_records(spark, folder, TEMPERATURE))
+def rolling_temperature(
+    spark: SparkSession, folder: str, route_name: str = "temperature", run: str | None = None
+) -> DataFrame:
+    """The temperature job: publish the final average per key and qualified window, late readings excluded."""
+    _, producer = route(spark, folder, route_name)
+    return _publish_averages(jobs.rolling_temperature(_records(spark, folder, TEMPERATURE)), producer, run).select("result.*")
 
 
 def rolling_temperature_raw(spark: SparkSession, folder: str, topic: str = "lab.temperature") -> DataFrame:
@@ -255,28 +288,32 @@ def rolling_temperature_raw(spark: SparkSession, folder: str, topic: str = "lab.
 
 def average_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Every revision of every qualified window's average, in counting order."""
-    records = _records(spark, folder, TEMPERATURE)
-    return updates.average_updates(jobs.counted_pairs(records), updates.hot_window_keys(jobs.keyed_readings(records)))
+    return updates.average_updates(jobs.counted_pairs(_records(spark, folder, TEMPERATURE)))
 
 
-def windowed_sink(spark: SparkSession, folder: str, route_name: str = "temperature") -> DataFrame:
+def windowed_sink(
+    spark: SparkSession, folder: str, route_name: str = "temperature", run: str | None = None
+) -> DataFrame:
     """Final averages as the messages published to the route's producer topic."""
     consumer, producer = route(spark, folder, route_name)
     averages = jobs.rolling_temperature(record_sources.subscribe(_records(spark, folder, TEMPERATURE), consumer))
-    return _average_messages(averages, producer)
+    return _publish_averages(averages, producer, run).select("topic", "key", "value")
 
 
-def lab_alert_messages(spark: SparkSession, folder: str, route_name: str = "lab_co2") -> DataFrame:
+def lab_alert_messages(spark: SparkSession, folder: str, route_name: str = "lab_co2", run: str | None = None) -> DataFrame:
     """The CO2 job on a lab route: alerts from the binary landing as keyless messages."""
     consumer, producer = route(spark, folder, route_name)
     alerts = jobs.co2_alerts(_decoded(spark, folder, consumer))
-    return jobs.alert_messages(alerts, producer)
+    return _publish_alerts(alerts, producer, run).select("topic", "key", "value")
 
 
-def lab_average_messages(spark: SparkSession, folder: str, route_name: str = "lab_temperature") -> DataFrame:
+def lab_average_messages(
+    spark: SparkSession, folder: str, route_name: str = "lab_temperature", run: str | None = None
+) -> DataFrame:
     """The temperature job on a lab route: final averages from the binary landing as keyed messages."""
     consumer, producer = route(spark, folder, route_name)
-    return _average_messages(jobs.rolling_temperature(_decoded(spark, folder, consumer)), producer)
+    averages = jobs.rolling_temperature(_decoded(spark, folder, consumer))
+    return _publish_averages(averages, producer, run).select("topic", "key", "value")
 
 
 def humidity_windows(spark: SparkSession, folder: str, topic: str = "lab.humidity") -> DataFrame:
@@ -330,11 +367,3 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     tables = [t.select("topic", "partition", "offset", "timestamp") for t in tables]
     landed = record_sources.distinct_records(tables[0].unionByName(tables[1]).unionByName(tables[2]))
     return health.consumer_lag(offsets.resume_positions(_commits(spark, folder), tables), landed)
-
-
-def _average_messages(averages: DataFrame, producer: str) -> DataFrame:
-    return with_java_double_text(averages, "average", "value").select(
-        F.lit(producer).alias("topic"),
-        window_key_bytes("key", "window_start", "window_end").alias("key"),
-        "value",
-    )

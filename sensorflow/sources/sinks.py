@@ -1,15 +1,27 @@
-"""Batch outputs: quarantined records, consumer commits and published messages."""
+"""Batch outputs: tables that a run writes once, and consumer commits."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from sensorflow.sources.offsets import next_commits
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Append rejected records to a quarantine table partitioned by topic."""
-    rejected.write.mode("append").partitionBy("topic").parquet(path)
+def write_once(rows: DataFrame, table: str) -> DataFrame:
+    """Write the rows to the folder ``table`` unless an earlier attempt has; return what it holds.
+
+    Every attempt has its own subfolder, and only a finished one counts. So a job
+    that stopped while writing, or that is run again, leaves no row out and none twice.
+    """
+    spark = rows.sparkSession
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/*/_SUCCESS")
+    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.globStatus(done):
+        rows.write.parquet(f"{table}/attempt-{uuid.uuid4().hex[:12]}")
+    finished = min(f.getPath().getParent().toString() for f in fs.globStatus(done))
+    return spark.read.schema(rows.schema).parquet(finished)
 
 
 def commit_after_read(read: DataFrame, group: str, path: str) -> None:
@@ -19,8 +31,3 @@ def commit_after_read(read: DataFrame, group: str, path: str) -> None:
     log, so ``resume_positions`` over the appended log starts after this read.
     """
     next_commits(read, group).write.mode("append").parquet(path)
-
-
-def publish_messages(messages: DataFrame, path: str) -> None:
-    """Append ``topic, key, value`` messages to a file landing partitioned by topic."""
-    messages.select("topic", "key", "value").write.mode("append").partitionBy("topic").parquet(path)

@@ -91,20 +91,18 @@ def test_tiny_buckets_equal_plain_window(spark, values):
         assert all(a != b for a, b in zip(states, states[1:]))
 
 
-def test_hot_sensor_keys_take_the_sliced_path_with_equal_results(spark, monkeypatch):
+def test_sensor_states_carry_over_time_slices(spark):
     rng = random.Random(9)
-    rows = [(rng.uniform(0, 120), rng.choice(["hot", "hot", None, "cold"]), str(rng.randint(650, 750))) for _ in range(300)]
+    rows = [(rng.uniform(0, 600), rng.choice(["busy", "busy", None, "", "calm"]), str(rng.randint(650, 750))) for _ in range(300)]
     rows.sort(key=lambda r: r[0])
-    records = make_records(spark, rows, topic="co2")
-
-    def per_sensor():
-        df = jobs.co2_alerts(records, scope=A.KEY_TIME_SCOPE)
-        return sorted((r.key or "", r.key is None, r.offset, r.state) for r in df.collect())
-
-    ordinary = per_sensor()
-    monkeypatch.setattr(A, "HOT_SCOPE_ROWS", 50)
-    monkeypatch.setattr(A._per_key_previous, "__defaults__", (50,))
-    assert per_sensor() == ordinary
+    want, last = set(), {}
+    for offset, (_, key, value) in enumerate(rows):
+        state = "yes" if int(value) >= 700 else "no"
+        if last.get(key) != state:
+            want.add((key, offset, state))
+        last[key] = state
+    alerts = jobs.co2_alerts(make_records(spark, rows, topic="co2"), scope=A.KEY_TIME_SCOPE).collect()
+    assert len(alerts) == len(want) and {(r.key, r.offset, r.state) for r in alerts} == want
 
 
 def test_time_ordered_buckets_equal_plain_window_with_timestamp_ties(spark):

@@ -27,6 +27,13 @@ BATCH_QUERIES = [
 FORBIDDEN = ["SinglePartition", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
+@pytest.fixture(autouse=True)
+def unwritten(monkeypatch):
+    """Jobs return the plan that they would write, rather than a scan of what they wrote."""
+    monkeypatch.setattr(queries, "write_once", lambda rows, table: rows)
+    monkeypatch.setattr(queries, "commit_after_read", lambda *args: None)
+
+
 def _plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from cases import at, make_records
 
+from sensorflow.plans import queries
 from sensorflow.sources import offsets
 from sensorflow.sources.records import WIRE_SCHEMA, topic_scan
 
@@ -44,7 +48,7 @@ def test_resume_positions(spark):
 def test_commit_after_read_moves_the_resume_position(spark):
     import tempfile
 
-    from sensorflow.sources.sinks import commit_after_read, write_quarantine
+    from sensorflow.sources.sinks import commit_after_read
 
     run = tempfile.mkdtemp(prefix="sf-test-")
     records = make_records(spark, [(i, None, str(600 + i)) for i in range(5)], topic="t", partition=0)
@@ -59,5 +63,33 @@ def test_commit_after_read_moves_the_resume_position(spark):
     commit_after_read(read, "g", f"{run}/commits")
     after = offsets.group_positions(spark.read.parquet(f"{run}/commits"), [records], "g").collect()
     assert [(r.partition, r.start_offset, r.committed) for r in after] == [(0, 5, True)]
-    write_quarantine(records.where("offset = 0"), f"{run}/quarantine")
-    assert spark.read.parquet(f"{run}/quarantine").count() == 1
+
+
+def test_written_once_however_often_it_runs(spark, tmp_path):
+    from sensorflow.sources.sinks import write_once
+
+    rows = make_records(spark, [(i, None, str(i)) for i in range(5)])
+    rows.limit(2).write.parquet(f"{tmp_path}/t/attempt-0")  # an attempt that stopped half-way leaves no success mark
+    os.remove(f"{tmp_path}/t/attempt-0/_SUCCESS")
+    for _ in range(2):
+        assert sorted(write_once(rows, f"{tmp_path}/t").collect()) == sorted(rows.collect())
+    assert len(os.listdir(f"{tmp_path}/t")) == 2
+
+
+def test_jobs_write_what_they_return(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    outputs = {"co2_alerts": "messages", "co2_alerts_resumed": "messages", "rolling_temperature": "messages", "message_sink": "messages",
+               "windowed_sink": "messages", "rejected_readings": "quarantine", "topic_scan_resume": "records"}
+    for name, table in outputs.items():
+        run = f"{tmp_path}/{name}"
+        got = [getattr(queries, name)(spark, folder, run=run).count() for _ in range(2)]
+        written = spark.read.parquet(f"{run}/{table}/*")
+        assert got == [written.count()] * 2 and got[0] > 0, name
+        if name == "co2_alerts":
+            assert {(r.topic, r.key) for r in written.collect()} == {("co2-alerts", None)}
+            for file in glob.glob(f"{run}/{table}/*/part-*"):
+                places = [(r.partition, r.offset) for r in spark.read.parquet(file).collect()]
+                assert places == sorted(places)
+    commits = spark.read.parquet(f"{tmp_path}/topic_scan_resume/commits")
+    last = spark.read.parquet(f"{tmp_path}/topic_scan_resume/records/*").groupBy("topic", "partition").max("offset").collect()
+    assert {(r.topic, r.partition, r.committed_offset) for r in commits.collect()} == {(t, p, o + 1) for t, p, o in last}

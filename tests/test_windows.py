@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.lateness import with_stream_time
-from sensorflow.operators.updates import average_updates, hot_window_keys
+from sensorflow.operators.updates import average_updates
 from sensorflow.operators.windows import average_payload, duration_micros, hopping_windows
 from sensorflow.plans import jobs
 from sensorflow.sources.records import RECORD_SCHEMA
@@ -52,7 +52,7 @@ def test_nineteen_do_not(spark):
 def test_revised_average(spark):
     rows = ramp(20) + [(290, "s1", "40")]
     records = make_records(spark, rows)
-    updates = average_updates(jobs.counted_pairs(records), hot_window_keys(jobs.keyed_readings(records)))
+    updates = average_updates(jobs.counted_pairs(records))
     got = sorted((r.n, r.average) for r in updates.where(F.col("window_start") == at(0)).collect())
     assert got == [(20, 29.5), (21, 30.0)]
 
@@ -112,16 +112,15 @@ def test_bucketed_clock_equals_plain_running_max(spark):
     assert sorted(got.collect()) == sorted(want.select("partition", "offset", "stream_time").collect())
 
 
-def _update_log(spark, records, hot_rows):
-    keys = hot_window_keys(jobs.keyed_readings(records), hot_rows=hot_rows)
+def _update_log(records):
     return sorted(
         (r.key, r.window_start, r.n, r.partition, r.offset, round(r.average, 9))
-        for r in average_updates(jobs.counted_pairs(records), keys).collect()
+        for r in average_updates(jobs.counted_pairs(records)).collect()
     )
 
 
 def test_update_log_laws(spark):
-    updates = _update_log(spark, make_records(spark, ramp(60)), 1 << 20)
+    updates = _update_log(make_records(spark, ramp(60)))
     by_window = {}
     for key, start, n, *_ in updates:
         by_window.setdefault((key, start), []).append(n)
@@ -129,13 +128,22 @@ def test_update_log_laws(spark):
         assert sorted(ns) == list(range(20, 20 + len(ns)))
 
 
-def test_hot_windows_take_the_sliced_path_with_equal_results(spark):
+def test_update_log_equals_running_means(spark):
     rng = random.Random(5)
-    rows = [(rng.uniform(0, 900), rng.choice(["hot", "hot", "hot", "cold"]), str(rng.randint(15, 25))) for _ in range(600)]
+    rows = [(rng.uniform(0, 900), rng.choice(["busy", "busy", "busy", "calm"]), str(rng.randint(15, 25))) for _ in range(600)]
     rows.sort(key=lambda r: r[0])
     records = make_records(spark, rows)
-    assert hot_window_keys(jobs.keyed_readings(records), hot_rows=40).count() >= 1
-    assert _update_log(spark, records, 40) == _update_log(spark, records, 1 << 20)
+    windows = {}
+    for r in jobs.counted_pairs(records).collect():
+        windows.setdefault((r.key, r.window_start), []).append((r.timestamp, r.partition, r.offset, r.reading))
+    want = []
+    for (key, start), readings in windows.items():
+        total = 0.0
+        for n, (_, partition, offset, reading) in enumerate(sorted(readings), 1):
+            total += reading
+            if n >= 20:
+                want.append((key, start, n, partition, offset, round(total / n, 9)))
+    assert _update_log(records) == sorted(want) != []
 
 
 @pytest.mark.parametrize(("size", "hop", "count"), [("1 hour", "5 minutes", 12), ("1 day", "1 hour", 24)])
