@@ -61,13 +61,14 @@ def stream_records(
     path: str,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    schema: T.StructType = RECORD_SCHEMA,
 ) -> DataFrame:
-    """A landing folder read as a record stream, with the fixed schema.
+    """A landing folder read as a record stream, with a fixed schema.
 
     New files become new micro-batches; ``max_files_per_trigger`` bounds the
     size of each one.
     """
-    reader = spark.readStream.format(fmt).schema(RECORD_SCHEMA)
+    reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(stream_path(spark, path))

@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorflow.plans.queries import CO2, ROUTES, TEMPERATURE, route, table_path
+from sensorflow.functions.formatting import window_key_bytes
+from sensorflow.plans.queries import CO2, ROUTES, TEMPERATURE, WIRE, route, table_path
 from sensorflow.session import run_folder
-from sensorflow.sources.records import RECORD_ID, RECORD_SCHEMA, stream_records, subscribe
+from sensorflow.sources.records import RECORD_ID, RECORD_SCHEMA, WIRE_SCHEMA, decode_records, stream_records, subscribe
 from sensorflow.streaming import jobs
 from sensorflow.streaming.jobs import AlertStep, AverageStep, LatenessStep, Sink
 from sensorflow.streaming.state import BatchTables
@@ -30,6 +32,8 @@ REVISION_SCHEMA = "key string, window_start timestamp, window_end timestamp, n b
 ALERT_MESSAGE_SCHEMA = "topic string, key binary, value string"
 AVERAGE_MESSAGE_SCHEMA = f"{ALERT_MESSAGE_SCHEMA}, n bigint"
 
+SERVICE_COLUMNS = ["route", "topic", "partition", "offset", "key", "state", "average"]
+
 # Opens the record stream of a topic.
 Source = Callable[[str], DataFrame]
 
@@ -168,6 +172,68 @@ def rolling_temperature_watermark(
 # --- both jobs -----------------------------------------------------------------
 
 
+def _wait(started: list[StreamingQuery], trigger: dict | None) -> None:
+    """Wait until all jobs have read their input, or with a lasting trigger until one stops; raise if one failed."""
+    if trigger:
+        while all(q.isActive for q in started):
+            time.sleep(0.5)
+        for q in started:
+            q.stop()
+    for q in started:
+        _finish(q)
+
+
+def landed_topic(spark: SparkSession, folder: str, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The record stream of a topic, whichever landed tables hold it; binary records are decoded."""
+    wire = stream_records(spark, table_path(folder, WIRE), max_files_per_trigger=max_files_per_trigger, schema=WIRE_SCHEMA)
+    records = decode_records(subscribe(wire, topic))
+    for table in (CO2, TEMPERATURE):
+        records = records.unionByName(_stream(spark, folder, table, topic, max_files_per_trigger))
+    return records
+
+
+def sensor_service(
+    spark: SparkSession,
+    folder: str,
+    trigger: dict | None = None,
+    run: str | None = None,
+    source: Source | None = None,
+    sink: Sink | None = None,
+) -> DataFrame:
+    """Run every route of the routes table, each as its own query from its input to its output topic.
+
+    ``trigger``, ``run``, ``source`` and ``sink`` are those of ``run_sensor_jobs``: a
+    run that was stopped goes on in the same folder and ends with the rows of an
+    unbroken one. Returns one row per alert, and one per sensor key and qualified
+    window with its last average and binary message key.
+    """
+    run = run or run_folder(spark, "sensor_service")
+    source = source or (lambda topic: landed_topic(spark, folder, topic))
+    steps = {"co2_alerts": AlertStep, "rolling_temperature": AverageStep}
+    routes = spark.read.parquet(table_path(folder, ROUTES)).orderBy("route").collect()  # a few rows of settings
+    started = [
+        start(source(r.consumer_topic), steps[r.job](f"{run}/{r.route}", r.producer_topic, sink), f"{run}/{r.route}", trigger)
+        for r in routes
+    ]
+    _wait(started, trigger)
+    results = []
+    for r in routes:
+        if r.job == "co2_alerts":
+            rows = BatchTables(f"{run}/{r.route}").read(spark, "alerts", ALERT_SCHEMA)
+            rows = rows.withColumns({"key": F.lit(None).cast("binary"), "average": F.lit(None).cast("double")})
+        else:
+            rows = latest_averages(spark, f"{run}/{r.route}").withColumns(
+                {
+                    "key": window_key_bytes("key", "window_start", "window_end"),
+                    "partition": F.lit(None).cast("int"),
+                    "offset": F.lit(None).cast("bigint"),
+                    "state": F.lit(None).cast("string"),
+                }
+            )
+        results.append(rows.withColumns({"route": F.lit(r.route), "topic": F.lit(r.producer_topic)}).select(*SERVICE_COLUMNS))
+    return reduce(DataFrame.unionByName, results)
+
+
 def run_sensor_jobs(
     spark: SparkSession,
     folder: str,
@@ -188,20 +254,13 @@ def run_sensor_jobs(
     batch's messages, for instance a ``KafkaSink``. Returns every alert and the
     last average of each window that the run has published.
     """
-    routes = {r.route: r for r in spark.read.parquet(table_path(folder, ROUTES)).collect()}  # a few rows
     run = run or run_folder(spark, "run_sensor_jobs")
     started = []
-    for name, table, step in (("co2", CO2, AlertStep), ("temperature", TEMPERATURE, AverageStep)):
-        to = routes[name]
-        records = source(to.consumer_topic) if source else _stream(spark, folder, table, to.consumer_topic, None)
-        started.append(start(records, step(f"{run}/{name}", to.producer_topic, sink), f"{run}/{name}", trigger))
-    if trigger:
-        while all(q.isActive for q in started):
-            time.sleep(0.5)
-        for q in started:
-            q.stop()
-    for q in started:
-        _finish(q)
+    for name, table in (("co2", CO2), ("temperature", TEMPERATURE)):
+        consumer, producer = route(spark, folder, name)
+        records = source(consumer) if source else _stream(spark, folder, table, consumer, None)
+        started.append(start(records, (AlertStep if name == "co2" else AverageStep)(f"{run}/{name}", producer, sink), f"{run}/{name}", trigger))
+    _wait(started, trigger)
     alerts = BatchTables(f"{run}/co2").read(spark, "messages", ALERT_MESSAGE_SCHEMA).drop("batch_id")
     averages = BatchTables(f"{run}/temperature").read(spark, "messages", AVERAGE_MESSAGE_SCHEMA)
     latest = averages.groupBy("topic", "key").agg(F.max_by("value", F.struct("n", "batch_id")).alias("value"))

@@ -268,3 +268,27 @@ def test_jobs_keep_running_until_one_fails(spark, data_dir):
     with pytest.raises(Exception, match="failed|made to fail"):
         sq.run_sensor_jobs(spark, os.path.join(data_dir, "sf0.001"), {"processingTime": "1 second"}, source=records, sink=sink)
     assert time.time() - begun > 1
+
+
+def test_service_stops_and_goes_on_for_every_route(spark, data_dir):
+    """Landing the tables in two parts, with a stop between them, gives the batch results of all four routes."""
+    from sensorflow.plans import queries as bq
+
+    folder = os.path.join(data_dir, "sf0.001")
+    run = tempfile.mkdtemp(prefix="sf-test-")
+    spark.read.parquet(f"{folder}/topic_routes.parquet").write.parquet(f"{run}/in/topic_routes.parquet")
+    for low, high in ((0.0, 0.5), (0.5, 1.1)):
+        for table in ("co2_records", "temperature_records", "wire_records"):
+            share = F.percent_rank().over(Window.partitionBy("topic", "partition").orderBy("offset"))
+            part = spark.read.parquet(f"{folder}/{table}.parquet").withColumn("share", share)
+            part = part.where((F.col("share") >= low) & (F.col("share") < high)).drop("share")
+            part.coalesce(1).write.mode("append").parquet(f"{run}/in/{table}.parquet")
+        rows = sq.sensor_service(spark, f"{run}/in", run=f"{run}/job").collect()
+    alerts = {"co2": bq.co2_alerts, "lab_co2": bq.co2_alerts_raw}
+    for name, query in alerts.items():
+        want = sorted((r.partition, r.offset, r.state) for r in query(spark, folder).collect())
+        assert sorted((r.partition, r.offset, r.state) for r in rows if r.route == name) == want != []
+    for name, query in {"temperature": bq.windowed_sink, "lab_temperature": bq.lab_average_messages}.items():
+        want = {(r.topic, bytes(r.key)): float(r.value) for r in query(spark, folder).collect()}
+        got = {(r.topic, bytes(r.key)): r.average for r in rows if r.route == name}
+        assert len(got) == sum(r.route == name for r in rows) and got == pytest.approx(want, rel=1e-9, nan_ok=True)
