@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm.rolling import BYTE_VALUES, Texts, mix, prefix_hashes, span_hashes
 
-FEATURE_BITS = 18
+FEATURE_BITS = 20
 # Grades run from 0 to this one.
 TOP_GRADE = 2
 # Rated documents that a model is fitted on, at most; those with the smallest hash of their id.
 SAMPLE_DOCUMENTS = 12_000
 # A word's first bytes stand for its stem, so that its endings share a weight.
 STEM_BYTES = (4, 6)
-# Features whose spread over the grades has a smaller chi-square have no weight.
-LEAST_EXCESS = 50.0
+# Features whose spread over the grades has a smaller chi-square, in all or per document, have no weight.
+LEAST_EXCESS, LEAST_MEAN_EXCESS = 50.0, 0.008
 # Text taken at once into numpy.
 SLICE_BYTES = 1 << 20
 
@@ -109,11 +109,11 @@ def _telling(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray) -> np.nd
         of_grade = grades == k
         expected = np.maximum(seen * of_grade.mean() if len(grades) else seen, 1e-9)
         excess += (np.bincount(columns, of_grade[rows], len(seen)) - expected) ** 2 / expected
-    return excess >= LEAST_EXCESS
+    return excess >= max(LEAST_EXCESS, LEAST_MEAN_EXCESS * len(grades))
 
 
 def fit(
-    rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, steps: int = 200, rate: float = 0.1, penalty: float = 2e-4
+    rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float = 0.1, penalty: float = 1e-5
 ) -> OrdinalModel:
     """Maximum likelihood with a quadratic penalty, by Adam over the whole sample."""
     levels = TOP_GRADE
@@ -156,7 +156,7 @@ def graded(labels: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> OrdinalModel:
-    """Fit a model on at most ``sample`` documents that have a grade.
+    """Fit a model on at most ``sample`` documents that have a grade; copies count once.
 
     The features of the sample are gathered on the driver: about a kilobyte for
     each document. Without any graded document every text is taken for a good one.
@@ -174,7 +174,7 @@ def train(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
             yield pa.record_batch([batch["doc_id"], batch["grade"], pa.array(cells, pa.binary())], ["doc_id", "grade", "cells"])
 
     got = rated.select("doc_id", "text", "grade").mapInArrow(run, "doc_id bigint, grade int, cells binary").toPandas()
-    got = got.sort_values(["doc_id", "cells"], kind="stable")
+    got = got.sort_values(["doc_id", "cells"], kind="stable").drop_duplicates(["grade", "cells"])
     cells = [np.frombuffer(c, np.int32) for c in got["cells"]]
     rows = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
     return fit(rows, np.concatenate([np.zeros(0, np.int32), *cells]).astype(np.int64), got["grade"].to_numpy(np.int64))

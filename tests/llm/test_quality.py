@@ -54,6 +54,16 @@ def test_odd_rows_are_graded(spark, model):
     assert documents(spark, []).select(grade_column(model)).collect() == []
 
 
+def test_copies_count_once(spark):
+    rows = [r[:2] for r in texts(2, 300)]
+    copies = [(1000 + i, rows[7][1]) for i in range(200)]
+    grade = lambda i: {0: 0, 1: 1}.get(i % 5, 2)
+    kinds = [(i, grade(i)) for i, _ in rows] + [(i, grade(7)) for i, _ in copies]
+    grades = spark.createDataFrame(kinds, "doc_id bigint, grade int")
+    once, often = (train(documents(spark, r), grades) for r in (rows, rows + copies))
+    assert (once.weights == often.weights).all() and (once.thresholds == often.thresholds).all()
+
+
 def test_no_labels(spark):
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     model = train(documents(spark, odd_rows()), graded(none))
