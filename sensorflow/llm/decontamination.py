@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorflow.session import checkpoint_root
+
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -94,11 +96,13 @@ def find_benchmark_passages(
         text.alias("text"),
     )
     printed = _fingerprints(keyed.select(*key, words_of(F.col("text")).alias("words")), window, gram, short)
-    marked = (
+    checkpoint_root(docs.sparkSession)
+    marked = (  # one short row per document, kept so that the texts are fingerprinted once
         printed.select(*key, F.size("words").alias("n_words"), F.explode_outer("prints").alias("print"))
         .join(listed.withColumn("found", F.lit(1)), "print", "left")
         .groupBy(*key, "n_words")
         .agg(F.max("found").alias("found"))
+        .checkpoint()
     )
 
     possible = marked.where("found = 1").select("key", "key2")
