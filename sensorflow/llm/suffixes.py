@@ -10,7 +10,9 @@ Not every suffix of a corpus can be moved to one place. Each window of
 ``width`` bytes is therefore filed under its anchor, the substring of
 ``ANCHOR_BYTES`` bytes with the least hash within the window. Equal windows
 have equal anchors, so only passages around anchors that occur in more than
-one document are gathered and sorted.
+one document are gathered and sorted. Where an anchor stands in very many
+different passages, each window is filed under all of its bytes instead, so
+that no place gathers every context of a common line.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from sensorflow.llm.rolling import BYTE_VALUES, Texts, mix, prefix_hashes, span_
 
 WIDTH = 50
 ANCHOR_BYTES = 24
+# Passages around one anchor that may be sorted together: about 150 MB of numpy arrays.
+CROWD = 30_000
 U64 = np.uint64
 
 
@@ -133,10 +137,27 @@ class _Passages:
         self.hashes = mix(span_hashes(self.prefix, self.anchor, self.anchor + gram))
         self.doc = np.searchsorted(texts.ends, self.first)
 
+        self.width = width
+
     def keep(self, chosen: np.ndarray) -> None:
         for name in ("first", "last", "anchor", "hashes", "doc"):
             setattr(self, name, getattr(self, name)[chosen])
 
+    def split(self, chosen: np.ndarray) -> np.ndarray:
+        """Make each window of the chosen passages a passage of its own; returns which ones those are."""
+        n = np.where(chosen, self.last - self.first + 1, 1)
+        step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        self.keep(np.repeat(np.arange(len(n)), n))
+        single = np.repeat(chosen, n)
+        self.first = self.first + step
+        self.last = np.where(single, self.first, self.last)
+        return single
+
+    def forms(self) -> np.ndarray:
+        """A hash of each passage's bytes and of its anchor's place in them."""
+        whole = mix(span_hashes(self.prefix, self.first, self.last + self.width))
+        return whole ^ mix(self.hashes + (self.anchor - self.first).astype(U64))
+
 
 def _anchors(table: pa.Table, width: int, gram: int, buckets: int):
     """A block with its passages and the distinct anchor hashes it sends."""
@@ -149,27 +170,34 @@ def _anchors(table: pa.Table, width: int, gram: int, buckets: int):
 def _send_anchors(width: int, gram: int, buckets: int):
     def send(table: pa.Table) -> pa.Table:
         block = table["block"][0].as_py()
-        *_, p, first, _, bucket = _anchors(table, width, gram, buckets)
+        *_, p, first, rank, bucket = _anchors(table, width, gram, buckets)
         hashes, cut = p.hashes[first], list(B.slices(bucket))
+        different, _ = B.distinct(p.forms())
+        forms = np.bincount(rank[different], minlength=len(first)).astype(np.uint32)
         return pa.table(
             {
                 "bucket": pa.array([b for b, _ in cut], pa.int32()),
                 "block": pa.array([block] * len(cut), pa.int32()),
                 "hashes": pa.array([hashes[s].tobytes() for _, s in cut], pa.binary()),
+                "forms": pa.array([forms[s].tobytes() for _, s in cut], pa.binary()),
             }
         )
 
     return send
 
 
-def _answer_anchors(table: pa.Table) -> pa.Table:
-    """For each anchor hash of a bucket: whether another block sent it too."""
-    hashes, counts = B.joined(table["hashes"], U64)
-    _, rank = B.distinct(hashes)
-    shared = np.bincount(rank)[rank] > 1
-    return pa.table(
-        {"block": table["block"], "bucket": table["bucket"], "flags": pa.array(B.packed_bits(shared, counts), pa.binary())}
-    )
+def _answer_anchors(crowd: int):
+    """For each anchor hash of a bucket: whether another block sent it too, and whether it has over ``crowd`` passages."""
+
+    def answer(table: pa.Table) -> pa.Table:
+        hashes, counts = B.joined(table["hashes"], U64)
+        forms, _ = B.joined(table["forms"], np.uint32)
+        _, rank = B.distinct(hashes)
+        flags = np.column_stack([np.bincount(rank)[rank] > 1, np.bincount(rank, forms)[rank] > crowd])
+        packed = pa.array(B.packed_bits(flags.ravel(), 2 * counts), pa.binary())
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "flags": packed})
+
+    return answer
 
 
 class _Shared:
@@ -177,15 +205,17 @@ class _Shared:
 
     def __init__(self, table: pa.Table, answers: pa.Table, width: int, gram: int, buckets: int, passage_buckets: int):
         self.table, self.ids, self.texts, p, first, rank, bucket = _anchors(table, width, gram, buckets)
-        elsewhere = B.unpacked(answers, {b: s.stop - s.start for b, s in B.slices(bucket)})
+        flags = B.unpacked(answers, {b: 2 * (s.stop - s.start) for b, s in B.slices(bucket)})
+        elsewhere, crowded = flags.reshape(-1, 2).T
         least, most = self.ids[p.doc[first]], np.full(len(first), B.NO_ID)
         np.maximum.at(most, rank, self.ids[p.doc])
-        p.keep((elsewhere | (least != most))[rank])
+        shared = (elsewhere | (least != most))[rank]
+        p.keep(shared)
+        single = p.split(crowded[rank][shared])
         self.p = p
-        ends = p.last + width
-        form = mix(span_hashes(p.prefix, p.first, ends)) ^ mix(p.hashes + (p.anchor - p.first).astype(U64))
+        form = p.forms()
         first, self.rank = B.distinct(form)
-        bucket = B.buckets_of(p.hashes[first], passage_buckets)
+        bucket = B.buckets_of(np.where(single, form, p.hashes)[first], passage_buckets)
         self.sent = np.lexsort((p.doc[first], bucket))
         self.at = first[self.sent]
         self.first_id = self.ids[p.doc[first]]
@@ -241,9 +271,10 @@ def _sort_passages(width: int, gram: int):
         form = np.empty(len(starts), np.int64)
         form[whole.order] = np.cumsum(whole.opens) - 1
         chosen, least = whole.order[heads], np.minimum.reduceat(ids[whole.order], heads)
-        # Then, where an anchor has several forms, every window of each form.
+        # Then, where an anchor has several forms, every window of each form, unless all are single windows.
         _, rank = B.distinct(anchor[chosen])
-        several = np.flatnonzero(np.bincount(rank)[rank] > 1)
+        longer = np.bincount(rank, lengths[chosen] > width) > 0
+        several = np.flatnonzero((np.bincount(rank) > 1)[rank] & longer[rank])
         windows = np.zeros(len(chosen), np.int64)
         windows[several] = lengths[chosen[several]] - width + 1
         base = np.cumsum(windows) - windows
@@ -320,6 +351,7 @@ def remove_repeated_bytes(
     keep_text: bool = False,
     block_bytes: int = B.BLOCK_BYTES,
     bucket_bytes: int = B.BUCKET_BYTES,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Remove each byte covered by a ``width``-byte string that also starts in a document with a smaller id.
 
@@ -332,7 +364,8 @@ def remove_repeated_bytes(
     A null text counts as empty; texts shorter than ``width`` stay whole. A null
     id ranks before every other; rows that share an id do not remove from each
     other. An empty table gives an empty result. ``gram`` is the length of the
-    anchors under which windows are filed; it does not change the result.
+    anchors under which windows are filed, ``crowd`` the number of passages around
+    one anchor from which they are filed singly; neither changes the result.
     """
     if not 0 < gram <= width <= gram + 63:
         raise ValueError("an anchor is at most as long as a window and at most 63 bytes shorter")
@@ -340,8 +373,8 @@ def remove_repeated_bytes(
     few, many = B.bucket_count(size, bucket_bytes), B.bucket_count(size, bucket_bytes // 3)
     answer = "block int, bucket int, flags binary"
     by_block = keyed.groupBy("block")
-    anchors = by_block.applyInArrow(_send_anchors(width, gram, few), "bucket int, block int, hashes binary")
-    shared = anchors.groupBy("bucket").applyInArrow(_answer_anchors, answer)
+    anchors = by_block.applyInArrow(_send_anchors(width, gram, few), "bucket int, block int, hashes binary, forms binary")
+    shared = anchors.groupBy("bucket").applyInArrow(_answer_anchors(crowd), answer)
     passages = by_block.cogroup(shared.groupBy("block")).applyInArrow(
         _send_passages(width, gram, few, many),
         "bucket int, block int, bytes binary, lengths binary, anchors binary, ids binary",

@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpora import documents, odd_rows
 
 from sensorflow.llm.rolling import BYTE_VALUES, prefix_hashes
-from sensorflow.llm.suffixes import SuffixOrder, remove_repeated_bytes
+from sensorflow.llm.suffixes import SuffixOrder, _answer_anchors, _send_anchors, _send_passages, remove_repeated_bytes
 
 
 def expected(rows, width):
@@ -40,6 +41,24 @@ def test_matches_direct_search(spark, width, gram, block, bucket):
     assert sorted(map(tuple, got.collect()), key=str) == expected(rows, width)
 
 
+@pytest.mark.parametrize(("width", "gram", "crowd"), [(50, 24, 0), (50, 24, 4), (9, 4, 4), (5, 5, 1)])
+def test_crowded_anchors_match_direct_search(spark, width, gram, crowd):
+    rows = odd_rows()
+    got = remove_repeated_bytes(documents(spark, rows), width, gram, True, 3000, 3000, crowd)
+    assert sorted(map(tuple, got.collect()), key=str) == expected(rows, width)
+
+
+def test_contexts_of_a_common_line_are_spread_over_buckets():
+    line = "this invented line stands in every text of the table "
+    texts = [hashlib.sha256(b"%d" % i).hexdigest() + line + hashlib.sha256(b"-%d" % i).hexdigest() for i in range(400)]
+    table = pa.table({"doc_id": range(400), "text": texts, "block": [0] * 400})
+    answers = _answer_anchors(100)(_send_anchors(50, 24, 1)(table))
+    sent = _send_passages(50, 24, 1, 20)(table, answers)
+    sizes = [len(x) for x in sent["bytes"].to_pylist()]
+    assert len(sizes) == 20
+    assert max(sizes) < sum(sizes) / 10
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
 
