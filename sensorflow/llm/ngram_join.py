@@ -29,8 +29,9 @@ GRAM_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 BAND_ROWS = 5
-# Texts compared at once, and columns of their common n-grams held at once.
+# Texts of a block and their bytes, of which two blocks are compared at once, and columns of common n-grams held at once.
 BLOCK_TEXTS = 1500
+BLOCK_BYTES = 12 << 20
 BLOCK_GRAMS = 4096
 SLICE_BYTES = 1 << 20
 U64 = np.uint64
@@ -63,6 +64,18 @@ def gram_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[new], hashes[new]
 
 
+def _sliced_sets(values: list[bytes | None], width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The n-gram sets of about a megabyte of texts at a time: from, to, and ``gram_sets`` of that range."""
+    at = 0
+    while at < len(values):
+        to, size = at, 0
+        while to < len(values) and size < SLICE_BYTES:
+            size += len(values[to] or b"")
+            to += 1
+        yield at, to, *gram_sets(Texts(values[at:to]), width)
+        at = to
+
+
 def _nodes(rows: np.ndarray, hashes: np.ndarray, n: int) -> list[bytes | None]:
     """A 16-byte name for each text's set of n-grams; null for an empty set."""
     first = np.searchsorted(rows, np.arange(n + 1))
@@ -84,13 +97,7 @@ def _signatures(width: int, bands: int, band_rows: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, values = batch["doc_id"], batch["text"].cast(pa.binary()).to_pylist()
-            at = 0
-            while at < len(values):
-                to, size = at, 0
-                while to < len(values) and size < SLICE_BYTES:
-                    size += len(values[to] or b"")
-                    to += 1
-                rows, hashes = gram_sets(Texts(values[at:to]), width)
+            for at, to, rows, hashes in _sliced_sets(values, width):
                 nodes = _nodes(rows, hashes, to - at)
                 first = np.searchsorted(rows, np.arange(to - at + 1))
                 full = np.flatnonzero(np.diff(first))
@@ -103,8 +110,9 @@ def _signatures(width: int, bands: int, band_rows: int):
                             key = mix(key ^ np.minimum.reduceat((small ^ salts[i]) * factors[i], first[full]).astype(U64))
                         keys[full, b] = key
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), bands).cast(pa.list_(pa.int64()))
-                yield pa.record_batch([ids.slice(at, to - at), pa.array(nodes, pa.binary()), lists], ["doc_id", "node", "bands"])
-                at = to
+                sizes = pa.array([len(v or b"") for v in values[at:to]], pa.int64())
+                columns = {"doc_id": ids.slice(at, to - at), "node": pa.array(nodes, pa.binary()), "bands": lists, "size": sizes}
+                yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
@@ -113,13 +121,16 @@ def _compare(width: int, similarity: float):
     """Count the links of each text of a block, and name the smallest text it is connected to there."""
 
     def compare(table: pa.Table) -> pa.Table:
-        texts = Texts(table["text"].cast(pa.binary()).to_pylist())
-        rows, hashes = gram_sets(texts, width)
+        values, wanted = table["text"].cast(pa.binary()).to_pylist(), table["node"].to_pylist()
+        names, parts = [], [(np.zeros(0, np.int64), np.zeros(0, U64))]
+        for at, to, rows, hashes in _sliced_sets(values, width):
+            names += _nodes(rows, hashes, to - at)
+            parts.append((rows + at, hashes))
+        rows, hashes = (np.concatenate(x) for x in zip(*parts, strict=True))
         # An id may stand on several rows: only the text that has the wanted set counts.
-        names, wanted = _nodes(rows, hashes, len(texts)), table["node"].to_pylist()
         chosen = {w: i for i, (n, w) in enumerate(zip(names, wanted, strict=True)) if n == w}
         keep = np.array(sorted(chosen.values()), np.int64)
-        place = np.full(len(texts), -1)
+        place = np.full(len(values), -1)
         place[keep] = np.arange(len(keep))
         rows, hashes = place[rows][place[rows] >= 0], hashes[place[rows] >= 0]
         n = len(keep)
@@ -168,6 +179,7 @@ def similar_documents(
     similarity: float = SIMILARITY,
     recall: float = RECALL,
     block_texts: int = BLOCK_TEXTS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word grams have at least this Jaccard similarity.
 
@@ -185,19 +197,20 @@ def similar_documents(
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = texts.mapInArrow(
-        _signatures(width, band_count(similarity, recall), BAND_ROWS), "doc_id bigint, node binary, bands array<bigint>"
+        _signatures(width, band_count(similarity, recall), BAND_ROWS), "doc_id bigint, node binary, bands array<bigint>, size bigint"
     ).checkpoint()
     sets = signed.where("doc_id is not null and node is not null").groupBy("node")
-    sets = sets.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+    sets = sets.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.max("size").alias("size"))
 
     banded = sets.select("node", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader <> last")
     candidates = banded.join(leaders, "band").where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
     clusters = connected_components(candidates.distinct())
 
-    sizes = clusters.groupBy("root").agg(F.ceil(F.count("*") / block_texts).cast("int").alias("blocks"))
+    clustered = clusters.join(sets.select("node", "doc_id", "size"), "node")
+    blocks = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / block_bytes, F.lit(1))).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    members = clusters.join(sizes, "root").join(sets.select("node", "doc_id"), "node").withColumn("side", own)
+    members = clustered.join(clustered.groupBy("root").agg(blocks.alias("blocks")), "root").withColumn("side", own)
     gathered = (
         texts.join(members, "doc_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

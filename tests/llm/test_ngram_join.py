@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from corpora import documents, odd_rows
 
 from sensorflow.llm.components import connected_components
-from sensorflow.llm.ngram_join import similar_documents
+from sensorflow.llm.ngram_join import _compare, _nodes, gram_sets, similar_documents
+from sensorflow.llm.rolling import Texts
 
 
 def near_copies(seed=2):
@@ -60,6 +63,28 @@ def test_matches_all_pairs(spark, block):
     assert sorted(map(tuple, got.collect()), key=str) == expected(rows)
 
 
+@pytest.mark.parametrize("size", [20_000, 2_000])
+def test_blocks_of_few_bytes_match_all_pairs(spark, size):
+    rows = near_copies()
+    got = similar_documents(documents(spark, rows), recall=0.999999, block_bytes=size)
+    assert sorted(map(tuple, got.collect()), key=str) == expected(rows)
+
+
+def test_long_texts_are_compared_in_little_memory():
+    """Near copies of one long invented text: the peak is a small multiple of their size."""
+    words = [f"w{i}" for i in range(20_000)]
+    texts = [" ".join([*words, f"x{i}"]) for i in range(80)]
+    values = [t.encode() for t in texts]
+    nodes = [_nodes(*gram_sets(Texts([v]), 5), 1)[0] for v in values]
+    table = pa.table({"text": texts, "node": nodes, "side": [0] * 80, "low": [0] * 80, "high": [0] * 80})
+    tracemalloc.start()
+    links = _compare(5, 0.8)(table)["links"].to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == [79] * 80
+    assert peak < 30 * sum(map(len, values))
+
+
 def test_empty_table(spark):
     assert similar_documents(documents(spark, [])).collect() == []
 
