@@ -1,7 +1,8 @@
 """Documents in blocks of bounded size, and hashes exchanged between blocks.
 
 A block is a few megabytes of whole documents, chosen by a hash of the document
-id, so one numpy pass covers thousands of texts. Blocks find out which of their
+id and the text, so one numpy pass covers thousands of texts and rows without an
+id, or with the same one, are spread as well. Blocks find out which of their
 hashes occur elsewhere by sending each distinct hash once to a bucket (a range
 of hash values). A string that a third of all documents share therefore costs
 one entry per block, not one per document, and no bucket grows with it.
@@ -33,7 +34,7 @@ def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFr
     keyed = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.col("text").cast("string").alias("text"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"),
+        F.pmod(F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), F.lit(blocks)).cast("int").alias("block"),
     )
     return keyed, size
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from corpora import documents, odd_rows
 
+from sensorflow.llm.blocks import text_blocks
 from sensorflow.llm.rolling import BYTE_VALUES, prefix_hashes
 from sensorflow.llm.suffixes import SuffixOrder, _answer_anchors, _send_anchors, _send_passages, remove_repeated_bytes
 
@@ -59,6 +60,16 @@ def test_contexts_of_a_common_line_are_spread_over_buckets():
     assert max(sizes) < sum(sizes) / 10
 
 
+@pytest.mark.parametrize("shared", [None, 7])
+def test_rows_that_share_an_id_are_spread_over_blocks(spark, shared):
+    rows = [(shared if i % 4 else i, t) for i, (_, t) in enumerate(odd_rows())]
+    docs = documents(spark, rows)
+    keyed, _ = text_blocks(docs.where("doc_id is null or doc_id = 7"), 3000)
+    assert keyed.select("block").distinct().count() > 3
+    got = remove_repeated_bytes(docs, 50, 24, True, 3000, 3000)
+    assert sorted(map(tuple, got.collect()), key=str) == expected(rows, 50)
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
 
