@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.llm.best_fit import pack_best_fit
 from sensorflow.llm.decontamination import find_benchmark_passages
 from sensorflow.llm.fingerprints import compare_edited
 from sensorflow.llm.ngram_join import similar_documents
@@ -43,6 +44,12 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     return pack(table(spark, folder, "documents"), encoding)
 
 
+def best_fit_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as pieces of as few sequences of 4096 tokens as possible."""
+    with open(vocabulary("word_bpe_49k.json", tokenizers), encoding="utf-8") as f:
+        return pack_best_fit(table(spark, folder, "documents"), f.read())
+
+
 def selected_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents worth training on, with their expected grade and the chance of each grade or a better one."""
     docs = table(spark, folder, "documents")
