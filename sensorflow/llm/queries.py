@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.llm.best_fit import pack_best_fit
+from sensorflow.llm.collocations import collocations
 from sensorflow.llm.decontamination import find_benchmark_passages
 from sensorflow.llm.fingerprints import compare_edited
 from sensorflow.llm.ngram_join import similar_documents
@@ -81,3 +82,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Words and unigram tokens of each document."""
     return count_tokens(table(spark, folder, "documents"), load_pieces(vocabulary("piece_bpe_32k.model", tokenizers)))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, folder, "documents"))
