@@ -9,11 +9,12 @@ documents then take the planned places by their rank among those of their length
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -24,8 +25,30 @@ from sensorflow.session import run_folder
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-# Words whose ids a task remembers, and the longest of them in characters.
+# Words, and as many parts of words, whose ids a task remembers; the longest of them in characters.
 KNOWN_WORDS, KNOWN_CHARACTERS = 400_000, 64
+# How the vocabulary's tokenizer splits lower-case words of printable ASCII characters.
+ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+
+
+def _packed(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _Known(dict):
+    """Results of a function on words, as long as there are few and the words are short."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.find(word)
+        if len(word) <= KNOWN_CHARACTERS:
+            if len(self) >= KNOWN_WORDS:
+                self.clear()
+            self[word] = found
+        return found
 
 
 class WordEncoder:
@@ -33,23 +56,27 @@ class WordEncoder:
 
     Right for tokenizers that drop white space and never join characters across it.
     Words are cut at spaces and line feeds only; the tokenizer sees any other space.
+    Plain ASCII words, the most common ones, go straight to the tokenizer's merge model.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.words, self.parts = _Known(self._word), _Known(self._part)
+
+    def _part(self, part: str) -> bytes:
+        return _packed([t.id for t in self.model.tokenize(part)])
+
+    def _word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self._part(word.lower())
+        if word.isascii() and word.isprintable() and "<|" not in word:  # control strings start so
+            return b"".join([self.parts[p] for p in ASCII_PARTS.findall(word.lower())])
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found, strict=True)}
-        long = {w: ids.pop(w) for w in new if len(w) > KNOWN_CHARACTERS}
-        self.known.update(ids)
-        return [b"".join([self.known[w] if len(w) <= KNOWN_CHARACTERS else long[w] for w in ws]) for ws in words]
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian 32-bit integers."""
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 class Places(NamedTuple):
@@ -99,11 +126,11 @@ def tokenized(docs: DataFrame, definition: str, capacity: int, end_id: int, keep
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, task = WordEncoder(definition), TaskContext.get().partitionId()
-        seen, end = [0] * (capacity + 1), np.array([end_id], "<u4").tobytes()
+        seen, end = [0] * (capacity + 1), _packed([end_id])
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
-                ids += end
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                ids = encoder.encode(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     data = ids[at : at + 4 * capacity]
                     length = len(data) // 4
