@@ -172,13 +172,24 @@ def rolling_temperature_watermark(
 # --- both jobs -----------------------------------------------------------------
 
 
+def _stop(query: StreamingQuery, patience: float = 60.0) -> None:
+    """Stop a stream between two batches if it comes to that in time, so that no batch is broken off."""
+    until = time.monotonic() + patience
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < until:
+        time.sleep(0.02)
+    query.stop()
+
+
 def _wait(started: list[StreamingQuery], trigger: dict | None) -> None:
     """Wait until all jobs have read their input, or with a lasting trigger until one stops; raise if one failed."""
-    if trigger:
-        while all(q.isActive for q in started):
-            time.sleep(0.5)
-        for q in started:
-            q.stop()
+    ending = not trigger or bool({"availableNow", "once"} & trigger.keys())
+    while any(q.isActive for q in started):
+        ended = [q for q in started if not q.isActive]
+        if any(q.exception() for q in ended) or ended and not ending:
+            break
+        time.sleep(0.2)
+    for q in started:
+        _stop(q)
     for q in started:
         _finish(q)
 
@@ -244,8 +255,8 @@ def run_sensor_jobs(
 ) -> DataFrame:
     """Start both jobs from the routes table as independent queries; fail if either fails.
 
-    With the default ``availableNow`` trigger both run to the end of the input;
-    with a processing-time trigger they run until one stops, and the other is
+    With the default ``availableNow`` trigger, or ``once``, both run to the end of the
+    input; with a processing-time trigger they run until one stops, and the other is
     stopped too. Started again with the same ``run`` folder, they continue where
     they were and lose or repeat no result.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sensorflow.plans import jobs
 from sensorflow.sources.records import RECORD_SCHEMA, stream_records
 from sensorflow.streaming import queries as sq
-from sensorflow.streaming.jobs import AlertStep, AverageStep, LatenessStep
+from sensorflow.streaming.jobs import TOTAL_SCHEMA, AlertStep, AverageStep, LatenessStep
 from sensorflow.streaming.state import BatchTables
 
 
@@ -93,16 +93,57 @@ def test_a_repeated_batch_changes_nothing(spark):
     assert _as_set(sq.latest_averages(spark, run)) == want
 
 
-def test_a_partition_hours_behind_loses_nothing(spark):
+@pytest.mark.parametrize("merge_every", [32, 1, 2])
+def test_a_partition_hours_behind_loses_nothing(spark, monkeypatch, merge_every):
+    """Not even where its windows had closed before it turned up."""
+    monkeypatch.setattr(AverageStep, "merge_every", merge_every)
     fast = [("t", 0, i, at(3 * 3600 + 10 * i), "a", "21.5") for i in range(40)]
     slow = [("t", 1, i, at(10 * i), "a", str(20 + i)) for i in range(40)]
     run = tempfile.mkdtemp(prefix="sf-test-")
-    for rows in (fast[:20], fast[20:], slow[:15], slow[15:]):
+    for rows in (fast[:20], fast[20:], slow[:15], slow[15:25], slow[25:]):
         spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run}/in")
     want = _as_set(jobs.rolling_temperature(spark.createDataFrame(fast + slow, RECORD_SCHEMA)))
     assert len(want) == 20 and _as_set(_rolling(spark, f"{run}/in", f"{run}/job")) == want
 
 
+def test_closed_windows_leave_the_state(spark, monkeypatch):
+    monkeypatch.setattr(AverageStep, "merge_every", 3)
+    df = make_records(spark, ramp(400))
+    run = tempfile.mkdtemp(prefix="sf-test-")
+    step = AverageStep(run)
+    for i in range(10):
+        step(df.where(f"offset div 40 = {i}"), i)
+    assert _as_set(sq.latest_averages(spark, run)) == _as_set(jobs.rolling_temperature(df))
+    read = lambda name: BatchTables(run).read(spark, name, TOTAL_SCHEMA)
+    assert {r.batch_id: r["count"] for r in read("open").groupBy("batch_id").count().collect()} == {3: 10, 6: 10, 9: 10}
+    assert read("closed").groupBy("key", "window_start").count().where("count > 1").count() == 0
+    shutil.rmtree(f"{run}/state/batch_id=9")  # as after a failure in a batch that merges
+    step(df.where("offset div 40 = 9"), 9)
+    assert _as_set(sq.latest_averages(spark, run)) == _as_set(jobs.rolling_temperature(df))
+
+
+def test_live_alerts_come_in_order(spark):
+    """All alerts of a partition reach the sink in one task, by offset."""
+    rows = [("co2", i % 5, i // 5, at(i), None, "800" if i // 5 % 2 else "500") for i in range(2000)]
+    sent = []
+    sink = lambda messages, batch_id: sent.extend(
+        messages.select("partition", "value", F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("at")).collect()
+    )
+    AlertStep(tempfile.mkdtemp(prefix="sf-test-"), "alerts", sink)(spark.createDataFrame(rows, RECORD_SCHEMA).repartition(8), 0)
+    assert len(sent) == 2000
+    for p in range(5):
+        own = sorted((r.at, r.value, r.task) for r in sent if r.partition == p)
+        assert len({r[2] for r in own}) == 1 and [r[1] for r in own] == ["no", "yes"] * 200
+
+
+@pytest.mark.parametrize("trigger", [{"availableNow": True}, {"once": True}])
+def test_an_ending_trigger_reads_all_input(spark, data_dir, trigger):
+    folder = os.path.join(data_dir, "sf0.001")
+    for query, columns in ((sq.run_sensor_jobs, ["topic", "key"]), (sq.sensor_service, ["topic", "key", "partition", "offset"])):
+        want, got = (query(spark, folder, trigger=t).select(*columns).collect() for t in (None, trigger))
+        assert sorted(map(str, got)) == sorted(map(str, want)) and len({r.topic for r in got}) > 1
+
+
 def test_overtaken_records_are_kept_for_inspection(spark):
     run = tempfile.mkdtemp(prefix="sf-test-")
     rows = [("co2", 0, i, at(i), None, "800" if i % 2 else "500") for i in range(20)]
