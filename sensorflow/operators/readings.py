@@ -30,6 +30,11 @@ def double_readings(df: DataFrame, value: str = "value", reading: str = "reading
     return df.withColumn(reading, double_payload(value)).where(F.col(reading).isNotNull())
 
 
+def finite_readings(df: DataFrame, reading: str = "reading") -> DataFrame:
+    """Readings without ``NaN`` and infinities."""
+    return df.where(F.abs(F.col(reading)) < float("inf"))
+
+
 def rejected_readings(df: DataFrame, rule: str, value: str = "value") -> DataFrame:
     """Records the ``rule`` (``"int"`` or ``"double"``) would silently drop.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.parsing import door_payload, double_payload, int_payload
 from sensorflow.operators import alerts as alert_ops
-from sensorflow.operators import episodes, health, lateness, readings, updates, windows
+from sensorflow.operators import doors, episodes, health, lateness, percentiles, readings, series, updates, windows
 from sensorflow.plans import jobs
 from sensorflow.session import run_folder
 from sensorflow.sources import offsets
@@ -291,6 +291,27 @@ def average_updates(spark: SparkSession, folder: str) -> DataFrame:
     return updates.average_updates(jobs.counted_pairs(_records(spark, folder, TEMPERATURE)))
 
 
+def sensor_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling median and 95th percentile per sensor, which single wrong readings can't distort."""
+    clocked = lateness.with_stream_time(jobs.temperature_readings(_records(spark, folder, TEMPERATURE)))
+    return percentiles.rolling_percentiles(readings.default_key(clocked))
+
+
+def _finite_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid temperature readings with their grouping key, without NaN and infinities; copies are left in."""
+    return readings.default_key(readings.finite_readings(jobs.temperature_readings(_records(spark, folder, TEMPERATURE))))
+
+
+def sensor_changepoints(spark: SparkSession, folder: str) -> DataFrame:
+    """When each temperature sensor's level shifted for good, as after a move or a repair."""
+    return series.level_shifts(record_sources.distinct_records(_finite_temperatures(spark, folder)))
+
+
+def even_series(spark: SparkSession, folder: str, step: str = "30 seconds", gap: str = "5 minutes") -> DataFrame:
+    """Each sensor's temperature on a regular grid, with time-weighted means."""
+    return series.even_series(_finite_temperatures(spark, folder), step, gap)
+
+
 def windowed_sink(
     spark: SparkSession, folder: str, route_name: str = "temperature", run: str | None = None
 ) -> DataFrame:
@@ -329,6 +350,30 @@ def door_events(spark: SparkSession, folder: str, topic: str = "lab.door") -> Da
     return events.select("partition", "offset", "timestamp", "timestampType", "key", "state")
 
 
+def _lab_readings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Valid temperature and CO2 readings of the lab's devices, each once."""
+    temperature = readings.double_readings(_decoded(spark, folder, "lab.temperature"))
+    co2 = readings.int_readings(_decoded(spark, folder, "lab.co2"))
+    return tuple(record_sources.distinct_records(df.drop("value")) for df in (temperature, co2))
+
+
+def door_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature and CO2 of a lab room just before each opening of its door and while it stood open."""
+    kinds = zip(("temperature", "co2"), _lab_readings(spark, folder), strict=True)
+    columns = ["key", "timestamp", F.col("reading").cast("double").alias("reading")]
+    temperature, co2 = (df.select(F.lit(kind).alias("kind"), *columns) for kind, df in kinds)
+    effects = doors.door_effects(door_events(spark, folder), temperature.unionByName(co2))
+    means = ["temperature_before", "temperature_open", "co2_before", "co2_open"]
+    return effects.select("partition", "offset", "key", "opened", "closed", *means)
+
+
+def event_patterns(spark: SparkSession, folder: str, limit: str = doors.LIMIT) -> DataFrame:
+    """Which door openings aired a lab room: the temperature fell, then CO2 dropped below the threshold."""
+    temperature, co2 = _lab_readings(spark, folder)
+    temperature = temperature.where(~F.isnan("reading"))
+    return doors.airing_patterns(door_events(spark, folder), temperature, co2, limit)
+
+
 def alert_context(spark: SparkSession, folder: str, topic: str = "lab.co2") -> DataFrame:
     """For every lab CO2 alert, the temperature, humidity and door state its device last reported."""
     wire = _wire(spark, folder)

@@ -431,8 +431,62 @@ SELECT group_id, topic, "partition", start_offset, max("offset") + 1 AS end_offs
 FROM positions LEFT JOIN records USING (topic, "partition") GROUP BY ALL
 """
 
+# --- series of single sensors ----------------------------------------------------------
+
+SENSOR_PERCENTILES_SQL = _with(_TEMP_READINGS, _CLOCKED) + """
+, placed AS (
+  SELECT gkey AS "key", window_start, window_end, reading,
+         row_number() OVER (PARTITION BY gkey, window_start ORDER BY reading) AS place,
+         count(*) OVER (PARTITION BY gkey, window_start) AS n
+  FROM marked_kept WHERE kept
+)
+SELECT "key", window_start, window_end, n, max(reading) FILTER (place = (n + 1) // 2) AS median,
+       max(reading) FILTER (place = (19 * n + 19) // 20) AS p95
+FROM placed WHERE n >= 20 GROUP BY ALL
+"""
+
+_FINITE = """
+finite AS (SELECT * EXCLUDE ("key"), coalesce("key", topic) AS "key" FROM temp_valid WHERE isfinite(reading))"""
+
+SENSOR_CHANGEPOINTS_SQL = _with(_TEMP_READINGS, _FINITE) + """
+, off AS (
+  SELECT *, reading - avg(reading) OVER (PARTITION BY "key") AS d, avg(reading) OVER (PARTITION BY "key") AS mean,
+         count(*) OVER (PARTITION BY "key") AS n, var_pop(reading) OVER (PARTITION BY "key") AS var
+  FROM finite
+), sums AS (
+  SELECT *, row_number() OVER ordered - 1 AS before, sum(d) OVER ordered - d AS total
+  FROM off WHERE n >= 40 AND var > 0 WINDOW ordered AS (PARTITION BY "key" ORDER BY "timestamp", "partition", "offset")
+), shares AS (
+  SELECT *, total * total / before / (n - before) / var AS share FROM sums WHERE before >= 20 AND n - before >= 20
+), tied AS (
+  SELECT *, row_number() OVER (PARTITION BY "key" ORDER BY "timestamp", "partition", "offset") AS nth
+  FROM (SELECT *, max(share) OVER (PARTITION BY "key") AS best FROM shares) WHERE share > best - 1e-9
+)
+SELECT "key", "partition", "offset", "timestamp" AS changed, before AS readings_before, mean + total / before AS mean_before,
+       n - before AS readings_after, mean - total / (n - before) AS mean_after, share AS explained
+FROM tied WHERE nth = 1
+"""
+
+EVEN_SERIES_SQL = _with(_TEMP_READINGS, _FINITE) + """
+, points AS (SELECT "key", epoch_us("timestamp") AS t1, max(reading) AS v1 FROM finite GROUP BY ALL),
+lines AS (
+  SELECT *, lag(t1) OVER ordered AS t0, lag(v1) OVER ordered AS v0
+  FROM points WINDOW ordered AS (PARTITION BY "key" ORDER BY t1)
+), parts AS (
+  SELECT *, greatest(t0, s) AS a, least(t1, s + 30000000) AS b
+  FROM (SELECT *, unnest(range(t0 - t0 % 30000000, t1, 30000000)) AS s FROM lines WHERE t1 - t0 <= 300000000)
+), valued AS (
+  SELECT *, v0 + (v1 - v0) * (a - t0) / (t1 - t0) AS va, v0 + (v1 - v0) * (b - t0) / (t1 - t0) AS vb FROM parts
+)
+SELECT "key", make_timestamp(s) AS start, max(va) FILTER (a = s) AS "value", sum((va + vb) / 2 * (b - a)) / 30000000 AS mean
+FROM valued GROUP BY "key", s HAVING sum(b - a) = 30000000
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
+    "sensor_percentiles": SENSOR_PERCENTILES_SQL,
+    "sensor_changepoints": SENSOR_CHANGEPOINTS_SQL,
+    "even_series": EVEN_SERIES_SQL,
     "co2_episodes": CO2_EPISODES_SQL,
     "sensor_health": SENSOR_HEALTH_SQL,
     "consumer_lag": CONSUMER_LAG_SQL,

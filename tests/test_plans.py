@@ -19,6 +19,7 @@ BATCH_QUERIES = [
     "hopping_windows", "drop_late", "average_updates", "initial_state", "state_transitions",
     "late_reading_report", "lab_alert_messages", "lab_average_messages", "humidity_windows",
     "door_events", "alert_context", "co2_episodes", "sensor_health", "consumer_lag",
+    "sensor_percentiles", "sensor_changepoints", "even_series", "door_effects", "event_patterns",
 ]
 
 # Operators that put all rows through one task (an unpartitioned window or a
