@@ -66,7 +66,9 @@ def with_java_double_text(df: DataFrame, value: str, out: str) -> DataFrame:
     x = F.col(value)
     mag = F.abs(x)
     renders = [F.format_string(f"%.{p}e", mag) for p in range(MAX_DIGITS)]
-    df = df.withColumn("_sci", F.coalesce(*[F.when(r.try_cast("double") == mag, r) for r in renders]))
+    exact = [F.when(r.try_cast("double") == mag, r) for r in renders]
+    # Most averages need all digits, so one look at a long rendering spares them the short ones.
+    df = df.withColumn("_sci", F.when(exact[14].isNull(), F.coalesce(*exact[15:])).otherwise(F.coalesce(*exact[:15])))
     sci = F.col("_sci")
     mantissa = F.substring_index(sci, "e", 1)
     exp = F.substring_index(sci, "e", -1).try_cast("int")

@@ -10,8 +10,8 @@ from sensorflow.operators.windows import MIN_COUNT, WINDOW_KEY
 UPDATE_ORDER = ["timestamp", "partition", "offset"]
 
 
-def average_updates(counted: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """Every revision of every qualified window's average.
+def average_revisions(counted: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """Every revision of every qualified window's average; ``is_last`` marks the final one.
 
     ``counted`` holds the (reading, window) pairs that count. Per key and
     window, readings are taken by (timestamp, partition, offset); the n-th
@@ -21,16 +21,19 @@ def average_updates(counted: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
     A task sorts one key's readings of one window at a time, on disk if need be;
     a key that holds much of the input is spread over all its windows.
     """
-    upto = (
-        Window.partitionBy(*WINDOW_KEY)
-        .orderBy(*UPDATE_ORDER)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = counted.withColumn("_total", F.sum("reading").over(upto)).withColumn("n", F.count("reading").over(upto))
-    return running.where(F.col("n") >= min_count).select(
+    order = Window.partitionBy(*WINDOW_KEY).orderBy(*UPDATE_ORDER)
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counted.select(
         *WINDOW_KEY,
-        "n",
         "partition",
         "offset",
-        (F.col("_total") / F.col("n")).alias("average"),
+        F.sum("reading").over(upto).alias("_total"),
+        F.count("reading").over(upto).alias("n"),
+        F.lead("offset").over(order).isNull().alias("is_last"),
     )
+    return running.where(F.col("n") >= min_count).withColumn("average", F.col("_total") / F.col("n")).drop("_total")
+
+
+def average_updates(counted: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """The log of revisions: key, window bounds, n, the reading that led to it, and the average."""
+    return average_revisions(counted, min_count).select(*WINDOW_KEY, "n", "partition", "offset", "average")

@@ -98,9 +98,17 @@ def alert_messages(alert_rows: DataFrame, producer_topic: str, *more: str) -> Da
     )
 
 
-def average_messages(averages: DataFrame, producer_topic: str, *more: Column) -> DataFrame:
-    """Window averages as text messages keyed by sensor key and window bounds."""
-    return with_java_double_text(averages, "average", "value").select(
+def average_messages(averages: DataFrame, producer_topic: str, *more: Column, shortest: bool = True) -> DataFrame:
+    """Window averages as text messages keyed by sensor key and window bounds.
+
+    Without ``shortest`` the text is the JVM's own, which now and then has one digit
+    more than needed to read back the same number, and takes a tenth of the time.
+    """
+    if shortest:
+        averages = with_java_double_text(averages, "average", "value")
+    else:
+        averages = averages.withColumn("value", F.col("average").cast("string"))
+    return averages.select(
         F.lit(producer_topic).alias("topic"),
         window_key_bytes("key", "window_start", "window_end").alias("key"),
         "value",

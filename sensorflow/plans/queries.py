@@ -23,7 +23,7 @@ from sensorflow.plans import jobs
 from sensorflow.session import run_folder
 from sensorflow.sources import offsets
 from sensorflow.sources import records as record_sources
-from sensorflow.sources.sinks import commit_after_read, write_once
+from sensorflow.sources.sinks import commit_after_read, committed, write_once
 
 TEMPERATURE = "temperature_records"
 CO2 = "co2_records"
@@ -80,6 +80,13 @@ def _publish_averages(averages: DataFrame, producer: str, run: str | None) -> Da
     return write_once(messages, f"{run or run_folder(averages.sparkSession, 'averages')}/messages")
 
 
+def _publish_revisions(revisions: DataFrame, producer: str, run: str | None) -> DataFrame:
+    """Write every revision of an average as a message, many for each window; ``result.is_last`` marks the final ones."""
+    result = F.struct(*jobs.AVERAGE_COLUMNS, "is_last").alias("result")
+    messages = jobs.average_messages(revisions, producer, result, shortest=False)
+    return write_once(messages, f"{run or run_folder(revisions.sparkSession, 'averages')}/messages")
+
+
 # --- sources -----------------------------------------------------------------
 
 
@@ -95,22 +102,23 @@ def resume_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_scan_resume(
-    spark: SparkSession, folder: str, group: str = "temp-rolling", run: str | None = None
+    spark: SparkSession, folder: str, group: str = "temp-rolling", run: str | None = None, commits: str | None = None
 ) -> DataFrame:
     """Records a restarted consumer group reads: those at or after its positions.
 
     They are written to ``records`` in the run folder, then the group's new positions
-    to ``commits``, in the layout of the commit log.
+    to ``commits`` there, in the layout of the commit log. With another folder for
+    ``commits`` that several runs share, each run starts where the one before ended.
     """
-    records = _records(spark, folder, TEMPERATURE).unionByName(_records(spark, folder, CO2))
-    positions = offsets.group_positions(
-        _commits(spark, folder),
-        [_records(spark, folder, TEMPERATURE), _records(spark, folder, CO2)],
-        group,
-    )
     run = run or run_folder(spark, "topic_scan_resume")
-    read = write_once(record_sources.distinct_records(offsets.read_from_positions(records, positions)), f"{run}/records")
-    commit_after_read(read, group, f"{run}/commits")
+    own = commits or f"{run}/commits"
+    log = _commits(spark, folder)
+    log = log.unionByName(committed(spark, own).select(log.columns))
+    tables = [_records(spark, folder, TEMPERATURE), _records(spark, folder, CO2)]
+    positions = offsets.group_positions(log, tables, group)
+    records = offsets.read_from_positions(tables[0].unionByName(tables[1]), positions)
+    read = write_once(record_sources.distinct_records(records), f"{run}/records")
+    commit_after_read(read, group, own)
     return read
 
 
@@ -276,9 +284,14 @@ def late_reading_report(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_temperature(
     spark: SparkSession, folder: str, route_name: str = "temperature", run: str | None = None
 ) -> DataFrame:
-    """The temperature job: publish the final average per key and qualified window, late readings excluded."""
+    """The temperature job: publish every revision of every qualified average, late readings excluded.
+
+    Returns the last revision per key and window.
+    """
     _, producer = route(spark, folder, route_name)
-    return _publish_averages(jobs.rolling_temperature(_records(spark, folder, TEMPERATURE)), producer, run).select("result.*")
+    revisions = updates.average_revisions(jobs.counted_pairs(_records(spark, folder, TEMPERATURE)))
+    published = _publish_revisions(revisions, producer, run)
+    return published.select("result.*").where("is_last").select(*jobs.AVERAGE_COLUMNS)
 
 
 def rolling_temperature_raw(spark: SparkSession, folder: str, topic: str = "lab.temperature") -> DataFrame:

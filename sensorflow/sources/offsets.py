@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PARTITION_ID = ["topic", "partition"]
+COMMIT_SCHEMA = (
+    "group_id string, topic string, partition int, committed_offset bigint, leader_epoch int, commit_time timestamp"
+)
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from sensorflow.sources.offsets import next_commits
+from sensorflow.sources.offsets import COMMIT_SCHEMA, latest_commits, next_commits
 
 
 def write_once(rows: DataFrame, table: str) -> DataFrame:
@@ -24,10 +24,21 @@ def write_once(rows: DataFrame, table: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(finished)
 
 
+def committed(spark: SparkSession, path: str) -> DataFrame:
+    """The commits in a folder; none if there is no such folder yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+    return spark.read.schema(COMMIT_SCHEMA).parquet(path)
+
+
 def commit_after_read(read: DataFrame, group: str, path: str) -> None:
     """Record where ``group`` resumes after ``read``: append one commit per partition read.
 
     The commit is the last offset read plus one, in the layout of the offsets
     log, so ``resume_positions`` over the appended log starts after this read.
+    A position that is the group's latest in the folder already is not added again.
     """
-    next_commits(read, group).write.mode("append").parquet(path)
+    latest = latest_commits(committed(read.sparkSession, path))
+    known = ["group_id", "topic", "partition", "committed_offset"]
+    next_commits(read, group).join(latest, known, "left_anti").write.mode("append").parquet(path)

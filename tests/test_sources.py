@@ -84,6 +84,9 @@ def test_jobs_write_what_they_return(spark, data_dir, tmp_path):
         run = f"{tmp_path}/{name}"
         got = [getattr(queries, name)(spark, folder, run=run).count() for _ in range(2)]
         written = spark.read.parquet(f"{run}/{table}/*")
+        if name == "rolling_temperature":  # every revision is published, the last ones are returned
+            assert written.count() == queries.average_updates(spark, folder).count() > got[0]
+            written = written.where("result.is_last")
         assert got == [written.count()] * 2 and got[0] > 0, name
         if name == "co2_alerts":
             assert {(r.topic, r.key) for r in written.collect()} == {("co2-alerts", None)}
@@ -92,4 +95,10 @@ def test_jobs_write_what_they_return(spark, data_dir, tmp_path):
                 assert places == sorted(places)
     commits = spark.read.parquet(f"{tmp_path}/topic_scan_resume/commits")
     last = spark.read.parquet(f"{tmp_path}/topic_scan_resume/records/*").groupBy("topic", "partition").max("offset").collect()
-    assert {(r.topic, r.partition, r.committed_offset) for r in commits.collect()} == {(t, p, o + 1) for t, p, o in last}
+    assert sorted((r.topic, r.partition, r.committed_offset) for r in commits.collect()) == sorted((t, p, o + 1) for t, p, o in last)
+
+
+def test_a_group_goes_on_from_its_own_commits(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    read = [queries.topic_scan_resume(spark, folder, run=f"{tmp_path}/{i}", commits=f"{tmp_path}/log").count() for i in range(2)]
+    assert read[0] > 0 and read[1] == 0
