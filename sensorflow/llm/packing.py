@@ -9,6 +9,7 @@ gaps, so only the last sequence of a group is padded.
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -28,11 +29,20 @@ LINEAR, QUADRATIC = 1.0, 1.0 / SEQUENCE_TOKENS
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE from a file of base64 tokens and ranks; control strings count as ordinary text."""
+def load_encoding(path: str, definition: str | None = None) -> tiktoken.Encoding:
+    """A byte-level BPE from a file of base64 tokens and ranks.
+
+    ``definition`` is the JSON file of the same tokenizer. Texts then get the ids that
+    it gives them, those of control tokens where a text spells one out. Without it
+    control strings count as ordinary text.
+    """
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    control = {}
+    if definition:
+        with open(definition, encoding="utf-8") as f:
+            control = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=control)
 
 
 def assign(lengths: np.ndarray, capacity: int, linear: float = LINEAR, quadratic: float = QUADRATIC) -> list[tuple[int, int, int, int]]:
@@ -148,7 +158,7 @@ def pack(
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                packer.add(doc_id, np.array([*encoding.encode_ordinary(text or ""), end_id], np.uint32))
+                packer.add(doc_id, np.array([*encoding.encode(text or "", allowed_special="all"), end_id], np.uint32))
             yield from out()
         packer.flush()
         yield from out()

@@ -41,7 +41,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents as pieces of training sequences of 2048 tokens."""
-    encoding = load_encoding(vocabulary("byte_bpe_50k.tiktoken", tokenizers))
+    encoding = load_encoding(vocabulary("byte_bpe_50k.tiktoken", tokenizers), vocabulary("byte_bpe_50k.json", tokenizers))
     return pack(table(spark, folder, "documents"), encoding)
 
 

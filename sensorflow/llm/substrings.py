@@ -131,6 +131,11 @@ def remove_repeated_windows(
     kept words joined by one space, and with ``keep_text`` those words as
     ``kept_text``.
 
+    Windows are told apart by 64-bit hashes of their words. Among n different windows
+    about n**2 / 2**65 pairs share a hash, and one window of such a pair may be removed
+    wrongly: none is expected below 6 billion different windows (30 GB of text), and about 7
+    million of the 16 trillion in 100 TB, one in two million.
+
     A null text has no words. Documents with fewer words than a window keep all
     of them. A null id ranks before every other; rows that share an id do not
     remove from each other. An empty table gives an empty result.

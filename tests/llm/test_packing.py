@@ -18,12 +18,14 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 
 @pytest.fixture(scope="module")
 def encoding():
-    return load_encoding(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    return load_encoding(*(os.path.join(FOLDER, f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json")))
 
 
 @pytest.mark.parametrize("capacity", [2048, 64])
 def test_round_trip(spark, encoding, capacity):
-    rows = [r for r in odd_rows() if r[0] != 3000]
+    # Made up for the test: texts that spell out a control token, alone and inside words.
+    marks = ["<|endoftext|>", "end <|endoftext|> next", "a<|endoftext|>b<|endoftext|>", "<|endoftext", " <|endoftext|>  x"]
+    rows = [r for r in odd_rows() if r[0] != 3000] + [(5000 + i, t) for i, t in enumerate(marks)]
     plain = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     want = {i: plain.encode(t or "", add_special_tokens=False).ids + [1] for i, t in rows}
     pieces = pack(documents(spark, rows).coalesce(1), encoding, capacity, keep_ids=True).collect()
@@ -54,5 +56,11 @@ def test_cost_is_balanced_and_each_gap_takes_one_piece():
     assert np.std(cost) < 0.25 * np.mean(cost)
 
 
+def test_control_strings_are_text_without_a_definition():
+    plain = load_encoding(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    ids = plain.encode("<|endoftext|>", allowed_special="all")
+    assert len(ids) > 1 and plain.decode(ids) == "<|endoftext|>"
+
+
 def test_empty_table(spark, encoding):
     assert pack(documents(spark, []), encoding).collect() == []
