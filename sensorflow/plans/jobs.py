@@ -77,6 +77,27 @@ def window_totals_ignoring_lateness(
     return window_sum_count(hopping_windows(readings, size=size, hop=hop))
 
 
+def average_corrections(records: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """Windows whose average late readings would have changed or completed, as published and in full.
+
+    Both totals come from one pass over the (reading, window) pairs.
+    """
+    on_time = F.when(F.col("kept"), F.col("reading"))
+    totals = marked_pairs(records).groupBy("key", "window_start", "window_end").agg(
+        F.sum(on_time).alias("_total"), F.count(on_time).alias("_n"), F.sum("reading").alias("total"), F.count("reading").alias("n")
+    )
+    published = F.col("_n") >= min_count
+    return totals.where((F.col("n") >= min_count) & (F.col("_n") < F.col("n"))).select(
+        "key",
+        "window_start",
+        "window_end",
+        F.when(published, F.col("_n")).alias("published_n"),
+        F.when(published, F.col("_total") / F.col("_n")).alias("published_average"),
+        "n",
+        (F.col("total") / F.col("n")).alias("average"),
+    )
+
+
 def co2_states(records: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Valid integer readings with their yes/no state (copies not yet removed)."""
     readings = int_readings(records.select(*READING_COLUMNS)).drop("value")

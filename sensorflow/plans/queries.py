@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.parsing import door_payload, double_payload, int_payload
 from sensorflow.operators import alerts as alert_ops
-from sensorflow.operators import doors, episodes, health, lateness, percentiles, readings, series, updates, windows
+from sensorflow.operators import climate, doors, episodes, health, lateness, percentiles, readings, series, updates, windows
 from sensorflow.plans import jobs
 from sensorflow.session import run_folder
 from sensorflow.sources import offsets
@@ -294,6 +294,16 @@ def rolling_temperature(
     return published.select("result.*").where("is_last").select(*jobs.AVERAGE_COLUMNS)
 
 
+def average_corrections(
+    spark: SparkSession, folder: str, route_name: str = "temperature", run: str | None = None
+) -> DataFrame:
+    """Publish the full average of every window that late readings would have changed or completed."""
+    _, producer = route(spark, folder, route_name)
+    corrections = jobs.average_corrections(_records(spark, folder, TEMPERATURE))
+    messages = jobs.average_messages(corrections, producer, F.struct(*corrections.columns).alias("result"))
+    return write_once(messages, f"{run or run_folder(spark, 'average_corrections')}/messages").select("result.*")
+
+
 def rolling_temperature_raw(spark: SparkSession, folder: str, topic: str = "lab.temperature") -> DataFrame:
     """The temperature job straight from the binary landing."""
     return jobs.rolling_temperature(_decoded(spark, folder, topic))
@@ -408,6 +418,29 @@ def alert_context(spark: SparkSession, folder: str, topic: str = "lab.co2") -> D
     )
 
 
+# --- buildings -----------------------------------------------------------------
+
+
+def _finite_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Finite readings of both feeds, each once, with ``kind`` temperature or co2."""
+    co2 = readings.int_readings(_records(spark, folder, CO2)).withColumn("reading", F.col("reading").cast("double"))
+    temperature = readings.finite_readings(readings.double_readings(_records(spark, folder, TEMPERATURE)))
+    both = co2.withColumn("kind", F.lit("co2")).unionByName(temperature.withColumn("kind", F.lit("temperature")))
+    return record_sources.distinct_records(both.drop("value"))
+
+
+def building_climate(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly temperature and CO2 of every room, floor and building and of the whole site."""
+    found = climate.building_climate(_finite_readings(spark, folder))
+    return found.select("hour", "building", "floor", "room", "temperature", "co2", "high")
+
+
+def seasonal_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of both feeds that are unusual for their sensor at that hour of the day."""
+    found = climate.seasonal_outliers(readings.default_key(_finite_readings(spark, folder)))
+    return found.select("topic", "partition", "offset", "timestamp", "key", "reading", "median", "score")
+
+
 # --- operations ----------------------------------------------------------------
 
 

@@ -482,8 +482,50 @@ SELECT "key", make_timestamp(s) AS start, max(va) FILTER (a = s) AS "value", sum
 FROM valued GROUP BY "key", s HAVING sum(b - a) = 30000000
 """
 
+AVERAGE_CORRECTIONS_SQL = _with(_TEMP_READINGS, _WINDOWS, _TOTALS, _CLOCKED, _ROLLING) + """
+SELECT t."key", t.window_start, t.window_end, r.n AS published_n, r.average AS published_average, t.n, t.total / t.n AS average
+FROM totals t LEFT JOIN rolling r ON r."key" = t."key" AND r.window_start = t.window_start
+WHERE t.n >= 20 AND (r.n IS NULL OR r.n < t.n)
+"""
+
+_BOTH = """
+both_feeds AS (
+  SELECT topic, "partition", "offset", "timestamp", "key", reading, 'temperature' AS kind FROM temp_valid WHERE isfinite(reading)
+  UNION ALL SELECT topic, "partition", "offset", "timestamp", "key", CAST(reading AS DOUBLE), 'co2' FROM co2_valid
+)"""
+
+BUILDING_CLIMATE_SQL = _with(_CO2_READINGS, _TEMP_READINGS, _BOTH) + r"""
+, named AS (
+  SELECT *, epoch_us("timestamp") // 3600000000 AS h,
+         regexp_extract("key", '(?i)^ *bld([0-9]{2})-fl([0-9]{2})-rm([0-9]{3})-(temp|co2) *$', ['b', 'f', 'r']) AS place
+  FROM both_feeds
+), placed AS (
+  SELECT *, TRY_CAST(place.b AS INTEGER) AS b, TRY_CAST(place.f AS INTEGER) AS f, TRY_CAST(place.r AS INTEGER) AS r FROM named
+), levels AS (
+  SELECT h, NULL AS b, NULL AS f, NULL AS r, kind, reading FROM placed
+  UNION ALL SELECT h, b, NULL, NULL, kind, reading FROM placed WHERE b IS NOT NULL
+  UNION ALL SELECT h, b, f, NULL, kind, reading FROM placed WHERE b IS NOT NULL
+  UNION ALL SELECT h, b, f, r, kind, reading FROM placed WHERE b IS NOT NULL
+)
+SELECT make_timestamp(h * 3600000000) AS "hour", b AS building, f AS floor, r AS room,
+       avg(reading) FILTER (kind = 'temperature') AS temperature, avg(reading) FILTER (kind = 'co2') AS co2,
+       avg(CAST(reading >= 700 AS INTEGER)) FILTER (kind = 'co2') AS high
+FROM levels GROUP BY h, b, f, r
+"""
+
+SEASONAL_OUTLIERS_SQL = _with(_CO2_READINGS, _TEMP_READINGS, _BOTH) + """
+, timed AS (SELECT * EXCLUDE ("key"), coalesce("key", topic) AS "key", epoch_us("timestamp") // 3600000000 % 24 AS h FROM both_feeds),
+middles AS (SELECT *, median(reading) OVER g AS middle, count(*) OVER g AS n FROM timed WINDOW g AS (PARTITION BY topic, "key", h)),
+spreads AS (SELECT *, median(abs(reading - middle)) OVER (PARTITION BY topic, "key", h) AS deviation FROM middles),
+scored AS (SELECT *, 0.6745::DOUBLE * (reading - middle) / deviation AS score FROM spreads WHERE n >= 20 AND deviation > 0)
+SELECT topic, "partition", "offset", "timestamp", "key", reading, middle AS median, score FROM scored WHERE abs(score) > 3.5
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
+    "average_corrections": AVERAGE_CORRECTIONS_SQL,
+    "building_climate": BUILDING_CLIMATE_SQL,
+    "seasonal_outliers": SEASONAL_OUTLIERS_SQL,
     "sensor_percentiles": SENSOR_PERCENTILES_SQL,
     "sensor_changepoints": SENSOR_CHANGEPOINTS_SQL,
     "even_series": EVEN_SERIES_SQL,

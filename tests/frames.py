@@ -18,6 +18,12 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def spark_result(df) -> pd.DataFrame:
+    """A Spark result whose whole numbers stay whole beside nulls."""
+    out = df.toPandas()
+    return out.astype({c: "Int64" for c, kind in df.dtypes if kind in ("int", "bigint")})
+
+
 def _norm_value(v):
     if v is None:
         return None
