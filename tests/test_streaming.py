@@ -188,6 +188,17 @@ def test_registered_stream_queries_equal_batch(spark, data_dir):
     assert watermark.where(F.col("n") < 20).count() == 0
 
 
+def test_other_stream_queries_equal_batch(spark, data_dir):
+    from sensorflow.plans import queries as bq
+
+    folder = os.path.join(data_dir, "sf0.001")
+    assert sorted(sq.state_transitions_stream(spark, folder).collect()) == sorted(bq.co2_alerts(spark, folder).collect())
+    assert _as_set(sq.average_table_merge(spark, folder)) == _as_set(bq.rolling_temperature(spark, folder))
+    kept = bq.drop_late(spark, folder).where("kept").select("partition", "offset", "window_start", "window_end")
+    pairs = sq.drop_late_stream(spark, folder)
+    assert pairs.count() == kept.count() > 0 and pairs.exceptAll(kept).isEmpty()
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_alert_stream_equals_batch_for_random_cuts_and_late_copies(spark, seed):
     import random
