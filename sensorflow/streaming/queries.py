@@ -22,13 +22,11 @@ from sensorflow.plans.queries import CO2, ROUTES, TEMPERATURE, WIRE, route, tabl
 from sensorflow.session import run_folder
 from sensorflow.sources.records import RECORD_ID, RECORD_SCHEMA, WIRE_SCHEMA, decode_records, stream_records, subscribe
 from sensorflow.streaming import jobs
-from sensorflow.streaming.jobs import AlertStep, AverageStep, LatenessStep, Sink
+from sensorflow.streaming.jobs import ALERT_SCHEMA, REVISION_SCHEMA, AlertStep, AverageStep, LatenessStep, Sink
 from sensorflow.streaming.state import BatchTables
 
 # Schemas of the outputs, so an output a stream never wrote to reads as empty.
-ALERT_SCHEMA = "partition int, offset bigint, reading int, state string"
 PAIR_SCHEMA = "partition int, offset bigint, window_start timestamp, window_end timestamp"
-REVISION_SCHEMA = "key string, window_start timestamp, window_end timestamp, n bigint, average double"
 ALERT_MESSAGE_SCHEMA = "topic string, key binary, value string"
 AVERAGE_MESSAGE_SCHEMA = f"{ALERT_MESSAGE_SCHEMA}, n bigint"
 
