@@ -1,7 +1,7 @@
 """Removing word windows that an earlier document already holds.
 
 Rolling hashes (Rabin-Karp) are computed for every window of a fixed number of
-words. Spark gathers the hashes by value and tells each block which of them
+words. Spark gathers equal hashes and tells each block which of them
 also start in a document with a smaller id; the windows found merge into
 maximal intervals, which are removed.
 """
@@ -18,6 +18,8 @@ from sensorflow.llm import blocks as B
 from sensorflow.llm.rolling import Texts, mix, prefix_hashes, window_hashes, word_hashes, word_spans
 
 WINDOW_WORDS = 13
+# Turns the hash of a word into a second one.
+SECOND = np.uint64(0xA0761D6478BD642F)
 
 
 class _Windows:
@@ -28,12 +30,14 @@ class _Windows:
         self.doc = np.searchsorted(texts.ends, self.starts)
         hashes = word_hashes(texts.data, self.starts, self.ends)
         windows = mix(window_hashes(prefix_hashes(hashes), width))
+        places = mix(window_hashes(prefix_hashes(mix(hashes ^ SECOND)), width))
         self.at = np.flatnonzero(self.doc[: len(windows)] == self.doc[width - 1 :][: len(windows)])
-        windows = windows[self.at]
+        windows, places = windows[self.at], places[self.at]
         first, self.rank = B.distinct(windows)
         hashes, self.first_id = windows[first], ids[self.doc[self.at[first]]]
+        # A second hash chooses the bucket, so different windows are mixed up only if both agree.
+        bucket = B.buckets_of(places[first], buckets)
         # Within a bucket by document, so that repeated ids compress away in the shuffle.
-        bucket = B.buckets_of(hashes, buckets)
         self.sent = np.lexsort((self.doc[self.at[first]], bucket))
         self.bucket, self.hashes = bucket[self.sent], hashes[self.sent]
 
@@ -131,10 +135,11 @@ def remove_repeated_windows(
     kept words joined by one space, and with ``keep_text`` those words as
     ``kept_text``.
 
-    Windows are told apart by 64-bit hashes of their words. Among n different windows
-    about n**2 / 2**65 pairs share a hash, and one window of such a pair may be removed
-    wrongly: none is expected below 6 billion different windows (30 GB of text), and about 7
-    million of the 16 trillion in 100 TB, one in two million.
+    Windows are told apart by a 64-bit hash of their words and by their bucket, which
+    a second hash chooses. Buckets keep their size as a corpus grows, so the number of
+    pairs of different windows that are taken for equal grows with the corpus, not with
+    its square: about one is expected in 100 TB of text, and one window of it may be
+    removed wrongly.
 
     A null text has no words. Documents with fewer words than a window keep all
     of them. A null id ranks before every other; rows that share an id do not
