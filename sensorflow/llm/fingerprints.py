@@ -11,6 +11,9 @@ All of it is built-in column functions.
 
 from __future__ import annotations
 
+import json
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +23,12 @@ BINS = 1 << BIN_BITS
 CODE_BITS = 8
 CODES = 1 << CODE_BITS
 BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
-# Text that is ordered by one task at a time, and support points of the id distribution.
+# Text that is ordered by one task at a time.
 SLICE_BYTES = 4 << 20
-QUANTILES = 64
+# The ids are cut into at most this many parts of equal count, and each part again.
+MOST_PARTS = 256
+# Slices whose first ids are put in order by one task.
+SPAN_BITS = 12
 
 
 def _bin(h: Column) -> Column:
@@ -72,21 +78,41 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(estimate)
 
 
-def _sliced(docs: DataFrame, slice_bytes: int) -> DataFrame:
-    """Add ``slice``, which rises with ``rank`` and holds about ``slice_bytes`` of text.
+def _part(cuts: Column) -> Column:
+    """The number of the part, from 0, that ``rank`` falls in; ``cuts`` holds both ends of every part."""
+    return F.greatest(F.lit(0), F.least(F.size(cuts) - 2, F.size(F.filter(cuts, lambda c: c <= F.col("rank"))) - 1))
+
 
-    The ids' distribution is taken as linear between its quantiles.
+def _sliced(docs: DataFrame, size: int, slice_bytes: int) -> DataFrame:
+    """Add ``slice``, which rises with ``rank`` and holds about ``slice_bytes`` of text, ``size`` in all.
+
+    The ids are cut at their quantiles, and every part at its own quantiles, so ids
+    may come in ranges far apart. The cuts are fixed here, at most 257 lists of 257
+    ids, because computing them again could give others. Only beyond 65,536 slices
+    are the smallest parts divided evenly by id.
     """
-    shares = [i / QUANTILES for i in range(QUANTILES + 1)]
-    size, points = docs.agg(F.sum(F.octet_length("text").cast("bigint") + 1), F.percentile_approx("rank", shares, 10_000)).first()
-    points = sorted(set(points or [0]))
-    parts = (size or 0) // slice_bytes // max(1, len(points) - 1) + 1
-    known = F.array(*(F.lit(p).cast("bigint") for p in points))
-    at = F.greatest(F.lit(1), F.size(F.filter(known, lambda p: p <= F.col("rank"))))
-    low, high = F.get(known, at - 1).cast("double"), F.get(known, at).cast("double")
-    within = F.floor((F.col("rank").cast("double") - low) / (high - low) * parts)
-    inside = F.greatest(F.lit(0), F.least(F.lit(parts - 1), F.coalesce(within, F.lit(0))))
-    return docs.withColumn("slice", at.cast("bigint") * parts + inside)
+    slices = size // slice_bytes + 1
+    parts = min(MOST_PARTS, math.ceil(math.sqrt(slices)))
+    cut = F.percentile_approx("rank", [i / parts for i in range(parts + 1)], 100 * parts)
+    outer = docs.agg(cut).first()[0] or [0, 0]
+    placed = docs.withColumn("_outer", _part(F.from_json(F.lit(json.dumps(outer)), "array<bigint>")))
+    found = dict(placed.groupBy("_outer").agg(cut).collect())
+    inner = F.from_json(F.lit(json.dumps([found.get(i, []) for i in range(parts)])), "array<array<bigint>>")
+    placed = placed.withColumn("_cuts", F.get(inner, F.col("_outer"))).withColumn("_inner", _part(F.col("_cuts")))
+    fine = -(-slices // parts**2)
+    low, high = (F.get("_cuts", F.col("_inner") + i).cast("double") for i in (0, 1))
+    within = F.when(high > low, F.floor((F.col("rank").cast("double") - low) / (high - low) * fine)).otherwise(0)
+    number = (F.col("_outer").cast("bigint") * parts + F.col("_inner")) * fine + F.least(F.lit(fine - 1), within)
+    return placed.withColumn("slice", number).drop("_outer", "_cuts", "_inner")
+
+
+def _following(placed: DataFrame, lowest: int) -> DataFrame:
+    """For each slice, as ``before``, the first ``rank`` of the next one; ``lowest`` for the last."""
+    firsts = placed.groupBy("slice").agg(F.min("rank").alias("first")).withColumn("span", F.shiftright("slice", SPAN_BITS))
+    spans = firsts.groupBy("span").agg(F.min("first").alias("first"))
+    spans = spans.select("span", F.lead("first").over(Window.orderBy("span")).alias("later"))
+    near = firsts.withColumn("near", F.lead("first").over(Window.partitionBy("span").orderBy("slice")))
+    return near.join(spans, "span").select(F.coalesce("near", "later", F.lit(lowest)).alias("rank"), F.col("slice").alias("before"))
 
 
 def compare_edited(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -108,14 +134,10 @@ def compare_edited(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))).alias("rank"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    placed = _sliced(ranked, slice_bytes)
+    size, lowest = ranked.agg(F.sum(F.octet_length("text").cast("bigint") + 1), F.min("rank")).first()
+    placed = _sliced(ranked, size or 0, slice_bytes)
     # Each slice also gets the first document of the next one, so no text is needed from elsewhere.
-    firsts = placed.groupBy("slice").agg(F.min("rank").alias("rank"))
-    everything = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    following = firsts.select(
-        F.coalesce(F.lead("rank").over(Window.orderBy("slice")), F.first("rank").over(everything)).alias("rank"),
-        F.col("slice").alias("before"),
-    )
+    following = _following(placed, lowest or 0)
     guests = ranked.join(following, "rank").select("doc_id", "rank", "text", F.col("before").alias("slice"), F.lit(1).alias("guest"))
     rows = placed.withColumn("guest", F.lit(0)).unionByName(guests)
     order = Window.partitionBy("slice").orderBy("guest", "rank", "text")

@@ -9,7 +9,7 @@ import re
 import pytest
 from corpora import documents, odd_rows
 
-from sensorflow.llm.fingerprints import compare_edited
+from sensorflow.llm.fingerprints import _following, _sliced, compare_edited
 
 
 def grams(text):
@@ -58,3 +58,15 @@ def test_small_tables(spark):
     assert compare_edited(documents(spark, [])).collect() == []
     (r,) = compare_edited(documents(spark, [(5, "abcdefgh")])).collect()
     assert (r.edited_sha256, r.near_next) == (hashlib.sha256(b"abcdefab").hexdigest(), 1.0)
+
+
+def test_slices_of_ids_in_far_ranges(spark):
+    """400 ranges of 100 ids each, as separate writers number their rows: no slice is much over its share."""
+    ids = spark.range(40_000).selectExpr("shiftleft(id div 100, 33) + id % 100 AS rank")
+    placed = _sliced(ids, 40_000 * 100, 10_000)
+    slices = placed.groupBy("slice").agg({"rank": "min", "*": "count"}).toDF("slice", "first", "n").orderBy("slice").collect()
+    assert max(r.n for r in slices) <= 200 and len(slices) >= 300
+    firsts = [r["first"] for r in slices]
+    assert firsts == sorted(firsts)
+    after = {r.before: r["rank"] for r in _following(placed, 0).collect()}
+    assert [after[r.slice] for r in slices] == [*firsts[1:], 0]
