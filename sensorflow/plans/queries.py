@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.parsing import door_payload, double_payload, int_payload
 from sensorflow.operators import alerts as alert_ops
-from sensorflow.operators import climate, doors, episodes, health, lateness, percentiles, readings, series, updates, windows
+from sensorflow.operators import climate, clocks, doors, episodes, health, history, lateness, percentiles, readings, series, updates, windows
 from sensorflow.plans import jobs
 from sensorflow.session import run_folder
 from sensorflow.sources import offsets
@@ -452,6 +452,24 @@ def sensor_health(spark: SparkSession, folder: str) -> DataFrame:
     return health.sensor_health(readings.default_key(both))
 
 
+def delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the clock of each sensor of both feeds is off, and how late its readings arrive."""
+    both = _records(spark, folder, TEMPERATURE).unionByName(_records(spark, folder, CO2))
+    return clocks.delivery_delay(readings.default_key(record_sources.distinct_records(both.drop("value"))))
+
+
+def reading_history(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """One typed history of all numeric feeds, kept in ``history`` in the run folder.
+
+    Called again with the same ``run`` and later landings, it adds only readings that are new.
+    """
+    feeds = [_records(spark, folder, name).withColumns({c: F.col(c).cast("binary") for c in ("key", "value")}) for name in (TEMPERATURE, CO2)]
+    lab = record_sources.subscribe(_wire(spark, folder), ["lab.co2", "lab.temperature", "lab.humidity"]).drop("timestampType")
+    landed = feeds[0].unionByName(feeds[1]).unionByName(lab)
+    found = history.typed_readings(landed, whole=["co2-ppm", "lab.co2"])
+    return history.add_to_history(found, f"{run or run_folder(spark, 'reading_history')}/history")
+
+
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far each consumer group is behind its topics: records not yet read, and since when."""
     tables = [_records(spark, folder, TEMPERATURE), _records(spark, folder, CO2), _wire(spark, folder)]

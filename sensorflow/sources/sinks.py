@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from sensorflow.sources.offsets import COMMIT_SCHEMA, latest_commits, next_commits
 
@@ -24,12 +25,17 @@ def write_once(rows: DataFrame, table: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(finished)
 
 
-def committed(spark: SparkSession, path: str) -> DataFrame:
-    """The commits in a folder; none if there is no such folder yet."""
+def stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows of a table's folder; none if there is no such folder yet."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        return spark.createDataFrame([], COMMIT_SCHEMA)
-    return spark.read.schema(COMMIT_SCHEMA).parquet(path)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def committed(spark: SparkSession, path: str) -> DataFrame:
+    """The commits in a folder; none if there is no such folder yet."""
+    return stored(spark, path, COMMIT_SCHEMA)
 
 
 def commit_after_read(read: DataFrame, group: str, path: str) -> None:
