@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.parsing import door_payload, double_payload, int_payload
 from sensorflow.operators import alerts as alert_ops
-from sensorflow.operators import climate, clocks, doors, episodes, health, history, lateness, percentiles, readings, series, updates, windows
+from sensorflow.operators import climate, clocks, doors, episodes, health, history, lateness, percentiles, readings, relations, series, updates, windows
 from sensorflow.plans import jobs
 from sensorflow.session import run_folder
 from sensorflow.sources import offsets
@@ -335,6 +335,11 @@ def even_series(spark: SparkSession, folder: str, step: str = "30 seconds", gap:
     return series.even_series(_finite_temperatures(spark, folder), step, gap)
 
 
+def related_sensors(spark: SparkSession, folder: str, step: str = "1 minute") -> DataFrame:
+    """Temperature sensors of one building that follow each other with a delay, such as rooms on one air duct."""
+    return relations.related_sensors(even_series(spark, folder, step), step)
+
+
 def windowed_sink(
     spark: SparkSession, folder: str, route_name: str = "temperature", run: str | None = None
 ) -> DataFrame:

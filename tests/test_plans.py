@@ -20,7 +20,7 @@ BATCH_QUERIES = [
     "late_reading_report", "lab_alert_messages", "lab_average_messages", "humidity_windows",
     "door_events", "alert_context", "co2_episodes", "sensor_health", "consumer_lag",
     "sensor_percentiles", "sensor_changepoints", "even_series", "door_effects", "event_patterns",
-    "average_corrections", "building_climate", "seasonal_outliers", "delivery_delay",
+    "average_corrections", "building_climate", "seasonal_outliers", "delivery_delay", "related_sensors",
 ]
 
 # Operators that put all rows through one task (an unpartitioned window or a
