@@ -2,13 +2,13 @@
 
 Every text gets a signature of minimum hashes, cut into bands. Two texts with
 Jaccard similarity s agree in a band of r rows with probability s**r, so the
-number of bands follows from the similarity and the recall wanted. Texts that
-share a band form a cluster of candidates, in which the full n-gram sets are
-compared.
+numbers of rows and bands follow from the similarity and the recall wanted.
 
-Copies with equal n-gram sets are compared once, whatever their number. Within a
-cluster, link counts come from matrix products over blocks of texts: no pair is
-ever written as a row.
+Texts are gathered in blocks around the smallest text they share a band with. The
+full n-gram sets are compared within a block, and between two blocks only if they
+share a band, so weak candidates don't chain blocks together. Copies with equal
+n-gram sets are compared once, whatever their number. Link counts come from matrix
+products over blocks: no pair of texts is ever written as a row.
 """
 
 from __future__ import annotations
@@ -21,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.llm.components import connected_components
+from sensorflow.llm.components import connected_components, each_salt, look_up, salt, salts_used
 from sensorflow.llm.rolling import Texts, mix, prefix_hashes, span_hashes, window_hashes, word_hashes, word_spans
 from sensorflow.session import checkpoint_root
 
 GRAM_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
-BAND_ROWS = 5
+# Minimum hashes of a signature: more make longer bands, which fewer unlike texts share.
+MOST_HASHES = 256
 # Texts of a block and their bytes, of which two blocks are compared at once, and columns of common n-grams held at once.
 BLOCK_TEXTS = 1500
 BLOCK_BYTES = 12 << 20
@@ -37,10 +38,17 @@ SLICE_BYTES = 1 << 20
 U64 = np.uint64
 
 
-def band_count(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = BAND_ROWS) -> int:
-    """Bands needed to find a pair of exactly this similarity with this probability."""
-    chance = min(similarity**rows, 1 - 1e-9)
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - chance)))
+def band_shape(similarity: float = SIMILARITY, recall: float = RECALL, most_hashes: int = MOST_HASHES) -> tuple[int, int]:
+    """(bands, rows of each): the longest bands that find a pair of exactly this similarity with this probability."""
+
+    def bands(rows: int) -> int:
+        chance = min(similarity**rows, 1 - 1e-9)
+        return max(1, math.ceil(math.log(1 - recall) / math.log(1 - chance)))
+
+    rows = 1
+    while bands(rows + 1) * (rows + 1) <= most_hashes:
+        rows += 1
+    return bands(rows), rows
 
 
 def gram_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -197,38 +205,37 @@ def similar_documents(
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = texts.mapInArrow(
-        _signatures(width, band_count(similarity, recall), BAND_ROWS), "doc_id bigint, node binary, bands array<bigint>, size bigint"
+        _signatures(width, *band_shape(similarity, recall)), "doc_id bigint, node binary, bands array<bigint>, size bigint"
     ).checkpoint()
     sets = signed.where("doc_id is not null and node is not null").groupBy("node")
     sets = sets.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.max("size").alias("size"))
 
-    banded = sets.select("node", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader <> last")
-    candidates = banded.join(leaders, "band").where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    clusters = connected_components(candidates.distinct())
-
-    clustered = clusters.join(sets.select("node", "doc_id", "size"), "node")
-    blocks = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / block_bytes, F.lit(1))).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    members = clustered.join(clustered.groupBy("root").agg(blocks.alias("blocks")), "root").withColumn("side", own)
-    gathered = (
-        texts.join(members, "doc_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("root", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side", "node", "text")
-    )
-    links = gathered.groupBy("root", "low", "high").applyInArrow(_compare(width, similarity), "a binary, b binary, links bigint").checkpoint()
+    banded = sets.select("node", F.explode("bands").alias("band")).withColumn("_salt", salt("node"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"), salts_used().alias("_used"))
+    shared = shared.where("leader <> last").select("band", "leader", each_salt().alias("_salt"))
+    candidates = banded.join(shared, ["band", "_salt"]).select("node", "band", "leader").checkpoint()
+
+    near = candidates.groupBy("node").agg(F.min("leader").alias("near")).join(sets.select("node", "doc_id", "size"), "node")
+    parts = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / block_bytes, F.lit(1))).cast("int")
+    members = look_up(near, near.groupBy("near").agg(parts.alias("parts")), "near", by="node")
+    block = F.xxhash64("near", F.pmod(F.xxhash64("node"), F.col("parts")))
+    members = members.select("node", "doc_id", block.alias("side")).checkpoint()
+
+    held = candidates.join(members, "node").groupBy("band", "side").agg(F.count("*").alias("n"))
+    meeting = held.join(held.select("band", F.col("side").alias("high")), "band").where("side < high or (side = high and n > 1)")
+    meeting = meeting.select(F.col("side").alias("low"), "high").distinct()
+    sides = meeting.withColumn("side", F.explode(F.array_distinct(F.array("low", "high"))))
+    gathered = texts.join(members.join(sides, "side"), "doc_id").select("low", "high", "side", "node", "text")
+    links = gathered.groupBy("low", "high").applyInArrow(_compare(width, similarity), "a binary, b binary, links bigint").checkpoint()
 
     classes = connected_components(links.where("a <> b").select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n_links"))
-    first = classes.join(sets.select("node", "doc_id"), "node").groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    found = classes.join(first, "root").join(counts, "node").select("node", "class_id", "n_links")
-    copies = sets.select("node", F.col("doc_id").alias("first_id"))
-    return (
-        signed.select("doc_id", "node")
-        .join(copies.join(found, "node", "left"), "node", "left")
-        .select(
-            "doc_id",
-            F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "first_id", "doc_id")).alias("class_id"),
-            F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0))).otherwise(0).cast("bigint").alias("n_links"),
-        )
+    rooted = classes.join(sets.select("node", "doc_id"), "node")
+    found = look_up(rooted, rooted.groupBy("root").agg(F.min("doc_id").alias("class_id")), "root", by="node")
+    found = found.join(counts, "node").select("node", "class_id", "n_links")
+    copies = sets.select("node", F.col("doc_id").alias("first_id")).join(found, "node", "left")
+    return look_up(signed.select("doc_id", "node"), copies, "node", by="doc_id", how="left").select(
+        "doc_id",
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "first_id", "doc_id")).alias("class_id"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0))).otherwise(0).cast("bigint").alias("n_links"),
     )

@@ -10,8 +10,8 @@ import pyarrow as pa
 import pytest
 from corpora import documents, odd_rows
 
-from sensorflow.llm.components import connected_components
-from sensorflow.llm.ngram_join import _compare, _nodes, gram_sets, similar_documents
+from sensorflow.llm.components import connected_components, look_up
+from sensorflow.llm.ngram_join import _compare, _nodes, band_shape, gram_sets, similar_documents
 from sensorflow.llm.rolling import Texts
 
 
@@ -93,3 +93,21 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 9)] + [(100, 101)]
     got = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
     assert {r.node: r.root for r in got} == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 109), 100)}
+
+
+def test_look_up_of_frequent_rare_and_missing_keys(spark):
+    rows = [(i, 7) for i in range(500)] + [(1000, 8), (1001, None), (1002, 9)]
+    table = spark.createDataFrame([(7, "x"), (8, "y"), (10, "z")], "key int, name string")
+    wanted = {(i, {7: "x", 8: "y"}.get(k)) for i, k in rows}
+    frame = spark.createDataFrame(rows, "id int, key int")
+    got = look_up(frame, table, "key", by="id", how="left").select("id", "name").collect()
+    assert len(got) == len(rows) and {tuple(r) for r in got} == wanted
+    assert {tuple(r) for r in look_up(frame, table, "key", by="id").select("id", "name").collect()} == {w for w in wanted if w[1]}
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.95])
+@pytest.mark.parametrize("recall", [0.9, 0.999])
+def test_bands_reach_the_recall_within_the_hashes_allowed(similarity, recall):
+    bands, rows = band_shape(similarity, recall, 256)
+    assert 1 - (1 - similarity**rows) ** bands >= recall
+    assert bands * rows <= 256
