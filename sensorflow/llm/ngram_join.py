@@ -4,9 +4,10 @@ Every text gets a signature of minimum hashes, cut into bands. Two texts with
 Jaccard similarity s agree in a band of r rows with probability s**r, so the
 numbers of rows and bands follow from the similarity and the recall wanted.
 
-Texts are gathered in blocks around the smallest text they share a band with. The
-full n-gram sets are compared within a block, and between two blocks only if they
-share a band, so weak candidates don't chain blocks together. Copies with equal
+Texts that share bands form clusters. A large one is cut into blocks that keep texts
+near the same text together. The full n-gram sets are compared within a block, and
+between two blocks only if they share a band, so a cluster that weak candidates chain
+together is not compared as a whole. Copies with equal
 n-gram sets are compared once, whatever their number. Link counts come from matrix
 products over blocks: no pair of texts is ever written as a row.
 """
@@ -215,11 +216,15 @@ def similar_documents(
     shared = shared.where("leader <> last").select("band", "leader", each_salt().alias("_salt"))
     candidates = banded.join(shared, ["band", "_salt"]).select("node", "band", "leader").checkpoint()
 
-    near = candidates.groupBy("node").agg(F.min("leader").alias("near")).join(sets.select("node", "doc_id", "size"), "node")
-    parts = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / block_bytes, F.lit(1))).cast("int")
-    members = look_up(near, near.groupBy("near").agg(parts.alias("parts")), "near", by="node")
-    block = F.xxhash64("near", F.pmod(F.xxhash64("node"), F.col("parts")))
-    members = members.select("node", "doc_id", block.alias("side")).checkpoint()
+    clusters = connected_components(candidates.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    near = candidates.groupBy("node").agg(F.min("leader").alias("near")).join(clusters, "node").join(sets.select("node", "doc_id", "size"), "node")
+    # In blocks: how much there is of a cluster, and of the texts near one text.
+    filled = F.greatest(F.count("*") / block_texts, F.sum("size") / block_bytes)
+    members = look_up(near, near.groupBy("root").agg(F.ceil(F.greatest(filled, F.lit(1))).cast("int").alias("blocks")), "root", by="node")
+    members = look_up(members, near.groupBy("near").agg(filled.alias("filled")), "near", by="node")
+    together = F.when(F.col("filled") < 0.25, F.xxhash64("near")).otherwise(F.xxhash64("node"))
+    side = F.xxhash64("root", F.pmod(together, F.col("blocks")))
+    members = members.select("node", "doc_id", side.alias("side")).checkpoint()
 
     held = candidates.join(members, "node").groupBy("band", "side").agg(F.count("*").alias("n"))
     meeting = held.join(held.select("band", F.col("side").alias("high")), "band").where("side < high or (side = high and n > 1)")
