@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.formatting import wall_clock_text, with_java_double_text
@@ -14,6 +16,8 @@ WINDOW_HOP = "30 seconds"
 MIN_COUNT = 20
 
 WINDOW_KEY = ["key", "window_start", "window_end"]
+# Window lengths in a stretch: the readings of one key and stretch go to one task.
+STRETCH_WINDOWS = 6
 
 
 # Microseconds per unit of a duration string such as "5 minutes".
@@ -71,6 +75,45 @@ def window_sum_count(windowed: DataFrame, reading: str = "reading", key: str = "
     )
 
 
+def _stretch(us: Column, size: str) -> Column:
+    return F.floor(us / F.lit(STRETCH_WINDOWS * duration_micros(size)))
+
+
+def gather_stretches(readings: DataFrame, size: str = WINDOW_SIZE) -> DataFrame:
+    """Readings shuffled by key and ``_stretch``, so that a task holds all readings of its windows.
+
+    A window belongs to the stretch it starts in. A reading near the start of a stretch
+    is also sent to the one before, whose last windows reach into this one; this copies
+    a sixth of the readings, where sending each to all its windows would copy them tenfold.
+    """
+    at = F.unix_micros("timestamp")
+    stretches = F.array_distinct(F.array(_stretch(at - duration_micros(size) + 1, size), _stretch(at, size)))
+    return readings.withColumn("_stretch", F.explode(stretches)).repartition("key", "_stretch")
+
+
+def in_stretch(start_us: Column, size: str = WINDOW_SIZE) -> Column:
+    """True for windows whose start, in microseconds, lies in the row's ``_stretch``."""
+    return _stretch(start_us, size) == F.col("_stretch")
+
+
+def window_totals(readings: DataFrame, size: str = WINDOW_SIZE, hop: str = WINDOW_HOP) -> DataFrame:
+    """Sum and count per key and hopping window of readings that count in all their windows.
+
+    No window begins or ends within a slice of time as long as the greatest common
+    divisor of ``size`` and ``hop``. So each slice is summed up once, and the windows add up slices.
+    """
+    slice_us = math.gcd(duration_micros(size), duration_micros(hop))
+    at = F.unix_micros("timestamp")
+    slices = (
+        gather_stretches(readings.select("key", "timestamp", "reading"), size)
+        .groupBy("key", "_stretch", F.timestamp_micros(at - F.pmod(at, F.lit(slice_us))).alias("_slice"))
+        .agg(F.sum("reading").alias("_total"), F.count("reading").alias("_n"))
+    )
+    windowed = hopping_windows(slices, "_slice", size, hop).where(in_stretch(F.unix_micros("window_start"), size))
+    totals = windowed.groupBy("_stretch", *WINDOW_KEY).agg(F.sum("_total").alias("total"), F.sum("_n").alias("n"))
+    return totals.drop("_stretch")
+
+
 def gated_average(totals: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """``total / n`` when the window holds at least ``min_count`` readings, else null."""
     return totals.select(

@@ -63,3 +63,15 @@ def test_rolling_temperature_shuffles_twice_on_its_keys(spark, data_dir):
     keys = " ".join(exchanges)
     assert "_bucket" in keys and "window_start" in keys
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,timestamp:timestamp,key:string,value:string>" in plan
+
+
+def _shuffles(spark, data_dir, name) -> list[str]:
+    physical = _plan(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001"))).split("== Physical Plan ==")[1]
+    return [line for line in physical.splitlines() if "Exchange" in line]
+
+
+@pytest.mark.parametrize("name", ["average_payload"])
+def test_readings_are_shuffled_once_for_all_their_windows(spark, data_dir, name):
+    shuffles = _shuffles(spark, data_dir, name)
+    assert len(shuffles) == 2
+    assert not any("window_start" in line or "_start" in line for line in shuffles)

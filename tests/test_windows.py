@@ -10,8 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.lateness import with_stream_time
+from sensorflow.operators.readings import default_key
 from sensorflow.operators.updates import average_updates
-from sensorflow.operators.windows import average_payload, duration_micros, hopping_windows
+from sensorflow.operators.windows import average_payload, duration_micros, hopping_windows, window_sum_count
 from sensorflow.plans import jobs
 from sensorflow.sources.records import RECORD_SCHEMA
 
@@ -146,6 +147,17 @@ def test_update_log_equals_running_means(spark):
     assert _update_log(records) == sorted(want) != []
 
 
+@pytest.mark.parametrize(("size", "hop"), [("5 minutes", "30 seconds"), ("70 seconds", "30 seconds"), ("1 minute", "1 minute")])
+def test_totals_from_slices_equal_totals_of_pairs(spark, size, hop):
+    rng = random.Random(9)
+    rows = [(rng.uniform(-4000, 4000), rng.choice(["a", "b", None]), str(rng.randint(15, 25))) for _ in range(500)]
+    records = make_records(spark, rows + [(30, "a", "NaN"), (1800, "b", "Infinity"), (0, "a", "20")])
+    got = jobs.window_totals_ignoring_lateness(records.union(records), size, hop)
+    want = window_sum_count(hopping_windows(default_key(jobs.temperature_readings(records)), size=size, hop=hop))
+    text = lambda df: sorted((r.key, r.window_start, r.window_end, str(r.total), r.n) for r in df.collect())
+    assert text(got) == text(want) != []
+
+
 @pytest.mark.parametrize(("size", "hop", "count"), [("1 hour", "5 minutes", 12), ("1 day", "1 hour", 24)])
 def test_long_windows(spark, size, hop, count):
     df = spark.sql("select timestamp_seconds(1772454123) as timestamp")
