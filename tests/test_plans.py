@@ -70,7 +70,7 @@ def _shuffles(spark, data_dir, name) -> list[str]:
     return [line for line in physical.splitlines() if "Exchange" in line]
 
 
-@pytest.mark.parametrize("name", ["average_payload", "qualified_windows", "window_sum_count", "gated_average"])
+@pytest.mark.parametrize("name", ["average_payload", "qualified_windows", "window_sum_count", "gated_average", "window_report"])
 def test_readings_are_shuffled_once_for_all_their_windows(spark, data_dir, name):
     shuffles = _shuffles(spark, data_dir, name)
     assert len(shuffles) == 2
