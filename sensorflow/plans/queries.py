@@ -127,8 +127,8 @@ def topic_scan_resume(
 
 def default_key(spark: SparkSession, folder: str) -> DataFrame:
     """Every temperature record with its grouping key (topic name for null keys)."""
-    records = record_sources.distinct_records(_records(spark, folder, TEMPERATURE))
-    return readings.default_key(records).select("topic", "partition", "offset", "key")
+    keyed = readings.default_key(_records(spark, folder, TEMPERATURE))
+    return record_sources.distinct_records(keyed.select("topic", "partition", "offset", "key"))
 
 
 def int_readings(spark: SparkSession, folder: str) -> DataFrame:

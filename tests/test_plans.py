@@ -75,3 +75,10 @@ def test_readings_are_shuffled_once_for_all_their_windows(spark, data_dir, name)
     shuffles = _shuffles(spark, data_dir, name)
     assert len(shuffles) == 2
     assert not any("window_start" in line or "_start" in line for line in shuffles)
+
+
+@pytest.mark.parametrize(("name", "unused"), [("default_key", "timestamp")])
+def test_copies_are_dropped_after_one_shuffle_of_the_columns_wanted(spark, data_dir, name, unused):
+    physical = _plan(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001"))).split("== Physical Plan ==")[1]
+    assert physical.count("Exchange") == 1 and "HashAggregate" not in physical
+    assert f"{unused}#" not in physical.split("Exchange")[0]
