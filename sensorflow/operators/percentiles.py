@@ -3,8 +3,8 @@
 A window is made of whole slices, one hop long. The readings of a slice are sorted
 once and reduced to at most ``POINTS`` readings, each with the number of readings it
 stands for; a slice with no more readings keeps them all. Every window then merges the
-summaries of its slices, so readings are not copied to each window, and no task holds
-more than one slice of a sensor.
+summaries of its slices, so readings are not copied to each window. The readings of a
+sensor are shuffled once, by stretches of time that hold whole windows.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflow.operators.windows import MIN_COUNT, WINDOW_HOP, WINDOW_SIZE, duration_micros
+from sensorflow.operators.windows import MIN_COUNT, WINDOW_HOP, WINDOW_SIZE, duration_micros, gather_stretches, in_stretch
 
 # Readings that a slice's summary holds. A percentile is off by less than n / 100 places.
 POINTS = 400
@@ -21,7 +21,7 @@ SHARES = {"median": (1, 2), "p95": (19, 20)}
 
 
 def slice_summaries(clocked: DataFrame, size: str = WINDOW_SIZE, hop: str = WINDOW_HOP, points: int = POINTS) -> DataFrame:
-    """Per key and slice: ``first_start`` of its latest window, ``reach``, ``n`` and the summary ``points``.
+    """Per key, ``_stretch`` and slice: ``first_start`` of its latest window, ``reach``, ``n`` and the summary ``points``.
 
     ``reach`` is the number of windows that the readings count in, from the latest
     back; late readings count in fewer and are summed up on their own.
@@ -32,9 +32,10 @@ def slice_summaries(clocked: DataFrame, size: str = WINDOW_SIZE, hop: str = WIND
     at = F.unix_micros("timestamp")
     latest = at - F.pmod(at, F.lit(hop_us))
     open_for = F.ceil((F.col("_latest") + size_us - F.unix_micros("stream_time")) / hop_us)
-    sliced = clocked.select("key", "reading", "stream_time", latest.alias("_latest"))
+    gathered = gather_stretches(clocked.select("key", "timestamp", "reading", "stream_time"), size)
+    sliced = gathered.select("key", "_stretch", "reading", "stream_time", latest.alias("_latest"))
     sliced = sliced.withColumn("reach", F.least(open_for, F.lit(size_us // hop_us)).cast("int")).where("reach > 0")
-    scope = Window.partitionBy("key", "_latest", "reach")
+    scope = Window.partitionBy("key", "_stretch", "_latest", "reach")
     # Neighbours in sorted order form groups of equal size; the middle one stands for its group.
     group = F.ceil(F.col("_all") / points)
     start = F.col("_place") - F.col("_place") % group
@@ -43,7 +44,7 @@ def slice_summaries(clocked: DataFrame, size: str = WINDOW_SIZE, hop: str = WIND
         sliced.withColumn("_place", F.row_number().over(scope.orderBy("reading")) - 1)
         .withColumn("_all", F.count("*").over(scope))
         .where(F.col("_place") - start == F.floor(weight / 2))
-        .groupBy("key", F.col("_latest").alias("first_start"), "reach")
+        .groupBy("key", "_stretch", F.col("_latest").alias("first_start"), "reach")
         .agg(F.max("_all").alias("n"), F.collect_list(F.struct("reading", weight.alias("weight"))).alias("points"))
     )
 
@@ -71,8 +72,10 @@ def rolling_percentiles(
     back = F.explode(F.sequence(F.lit(0), F.col("reach") - 1))
     merged = (
         slice_summaries(clocked, size, hop, points)
-        .select("key", "first_start", "n", "points", back.alias("_back"))
-        .groupBy("key", (F.col("first_start") - F.col("_back") * F.lit(hop_us).cast("bigint")).alias("_start"))
+        .select("key", "_stretch", "first_start", "n", "points", back.alias("_back"))
+        .withColumn("_start", F.col("first_start") - F.col("_back") * F.lit(hop_us).cast("bigint"))
+        .where(in_stretch(F.col("_start"), size))
+        .groupBy("key", "_stretch", "_start")
         .agg(F.sum("n").alias("n"), F.flatten(F.collect_list("points")).alias("points"))
         .where(F.col("n") >= min_count)
         .withColumn("points", F.sort_array("points"))

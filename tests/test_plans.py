@@ -82,3 +82,9 @@ def test_copies_are_dropped_after_one_shuffle_of_the_columns_wanted(spark, data_
     physical = _plan(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001"))).split("== Physical Plan ==")[1]
     assert physical.count("Exchange") == 1 and "HashAggregate" not in physical
     assert f"{unused}#" not in physical.split("Exchange")[0]
+
+
+def test_percentiles_shuffle_readings_by_stretch_not_by_window(spark, data_dir):
+    shuffles = _shuffles(spark, data_dir, "sensor_percentiles")
+    assert any("_stretch" in line for line in shuffles)
+    assert not any("_start" in line or "_latest" in line for line in shuffles)
