@@ -2,32 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflow.operators.ordered import previous_value, time_bucket
-
 
 def sensor_health(readings: DataFrame) -> DataFrame:
     """Per topic and key: records, rejected payloads, the last valid reading and the longest silence.
 
     ``readings`` holds each record once, with a null ``reading`` where its payload
-    is not valid. Silences are measured between valid readings in time order.
+    is not valid. Silences are measured between valid readings in time order: first
+    within each hour, in one task, then between the hours of a sensor.
     """
     valid = F.col("reading").isNotNull()
-    scope = ["topic", "key", "_valid"]
-    timed = previous_value(
-        readings.withColumn("_valid", valid), scope, ["timestamp"], time_bucket("timestamp"), "timestamp", "_before", small_carry=False
+    hourly = ["topic", "key", "_hour"]
+    before = F.lag("timestamp").over(Window.partitionBy(*hourly, "_valid").orderBy("timestamp"))
+    gap = lambda since, until: F.unix_micros(until) - F.unix_micros(since)
+    hours = (
+        readings.withColumns({"_hour": F.floor(F.unix_seconds("timestamp") / 3600), "_valid": valid})
+        .repartition(*hourly)
+        .withColumn("_before", before)
+        .groupBy(*hourly)
+        .agg(
+            F.count("*").alias("_records"),
+            F.count_if(~valid).alias("_rejected"),
+            F.max(F.when(valid, F.struct("timestamp", "partition", "offset", "reading"))).alias("_latest"),
+            F.min(F.when(valid, F.col("timestamp"))).alias("_first"),
+            F.max(F.when(valid, gap("_before", "timestamp"))).alias("_gap"),
+        )
     )
-    gap = F.unix_micros("timestamp") - F.unix_micros("_before")
-    last = F.max(F.when(valid, F.struct("timestamp", "partition", "offset", "reading")))
+    earlier = Window.partitionBy("topic", "key").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        timed.groupBy("topic", "key")
+        hours.withColumn("_before", F.max("_latest.timestamp").over(earlier))
+        .groupBy("topic", "key")
         .agg(
-            F.count("*").alias("records"),
-            F.count_if(~valid).alias("rejected"),
-            last.alias("_last"),
-            F.floor(F.max(F.when(valid, gap)) / 1000).alias("longest_gap_ms"),
+            F.sum("_records").alias("records"),
+            F.sum("_rejected").alias("rejected"),
+            F.max("_latest").alias("_last"),
+            F.floor(F.max(F.greatest("_gap", gap("_before", "_first"))) / 1000).alias("longest_gap_ms"),
         )
         .select(
             "topic",

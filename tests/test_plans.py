@@ -88,3 +88,9 @@ def test_percentiles_shuffle_readings_by_stretch_not_by_window(spark, data_dir):
     shuffles = _shuffles(spark, data_dir, "sensor_percentiles")
     assert any("_stretch" in line for line in shuffles)
     assert not any("_start" in line or "_latest" in line for line in shuffles)
+
+
+def test_sensor_health_reads_and_sorts_its_records_once(spark, data_dir):
+    physical = _plan(queries.sensor_health(spark, os.path.join(data_dir, "sf0.001"))).split("== Physical Plan ==")[1]
+    assert physical.count("FileScan") == 2  # one for each feed
+    assert "Join" not in physical
