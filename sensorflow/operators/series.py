@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflow.operators.ordered import previous_value, running_sum_count, time_bucket
+from sensorflow.operators.ordered import running_sum_count, time_bucket
 from sensorflow.operators.windows import duration_micros
 
 TIME_ORDER = ["timestamp", "partition", "offset"]
@@ -15,6 +15,8 @@ RUN_READINGS = 20
 SHARE_TOLERANCE = 1e-9
 # Running sums restart every 2**28 microseconds (4.5 minutes) of a sensor.
 SUM_BUCKET_BITS = 28
+# Length of a span of an even series, in longest gaps.
+SPAN_GAPS = 12
 
 
 def level_shifts(readings: DataFrame, least: int = RUN_READINGS) -> DataFrame:
@@ -73,13 +75,19 @@ def even_series(readings: DataFrame, step: str = "30 seconds", gap: str = "5 min
 
     Each stretch between two readings is cut at the grid, which gives at most
     ``gap / step + 2`` parts, and the parts of an interval are summed up.
+
+    Readings are shuffled once, by key and a long span of time, together with those so
+    close to the span that a line from them reaches into it; the rest is done within a span.
     """
     step_us, gap_us = duration_micros(step), duration_micros(gap)
-    points = readings.groupBy("key", "timestamp").agg(F.max("reading").alias("reading"))
-    points = points.withColumn("_point", F.struct("timestamp", "reading"))
-    joined = previous_value(points, ["key"], ["timestamp"], time_bucket("timestamp"), "_point", "_from", small_carry=False)
-    lines = joined.select(
+    span_us = SPAN_GAPS * max(step_us, gap_us)
+    at, span = F.unix_micros("timestamp"), lambda t: F.floor(t / F.lit(span_us))
+    near = readings.select("key", "timestamp", "reading", F.explode(F.sequence(span(at - gap_us - step_us), span(at + gap_us))).alias("_span"))
+    points = near.repartition("key", "_span").groupBy("key", "_span", "timestamp").agg(F.max("reading").alias("reading"))
+    before = F.lag(F.struct("timestamp", "reading")).over(Window.partitionBy("key", "_span").orderBy("timestamp"))
+    lines = points.withColumn("_from", before).select(
         "key",
+        "_span",
         F.unix_micros("_from.timestamp").alias("t0"),
         F.unix_micros("timestamp").alias("t1"),
         F.col("_from.reading").alias("v0"),
@@ -89,10 +97,10 @@ def even_series(readings: DataFrame, step: str = "30 seconds", gap: str = "5 min
     grid = lambda t: t - F.pmod(t, F.lit(step_us).cast("bigint"))
     value = lambda t: _between(v0, v1, v0 * ((t1 - t) / (t1 - t0)) + v1 * ((t - t0) / (t1 - t0)))
     parts = lines.withColumn("start", F.explode(F.sequence(grid(t0), grid(t1 - 1), F.lit(step_us).cast("bigint"))))
-    parts = parts.withColumns({"a": F.greatest(t0, start), "b": F.least(t1, start + step_us)})
-    parts = parts.select("key", "start", "a", "b", value(F.col("a")).alias("va"), value(F.col("b")).alias("vb"))
+    parts = parts.where(span(start) == F.col("_span")).withColumns({"a": F.greatest(t0, start), "b": F.least(t1, start + step_us)})
+    parts = parts.select("key", "_span", "start", "a", "b", value(F.col("a")).alias("va"), value(F.col("b")).alias("vb"))
     length = F.col("b") - F.col("a")
-    known = parts.groupBy("key", "start").agg(
+    known = parts.groupBy("key", "_span", "start").agg(
         F.sum(length).alias("covered"),
         F.max(F.when(F.col("a") == start, F.col("va"))).alias("value"),
         F.sum((F.col("va") / 2 + F.col("vb") / 2) * (length / step_us)).alias("mean"),

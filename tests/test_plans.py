@@ -94,3 +94,10 @@ def test_sensor_health_reads_and_sorts_its_records_once(spark, data_dir):
     physical = _plan(queries.sensor_health(spark, os.path.join(data_dir, "sf0.001"))).split("== Physical Plan ==")[1]
     assert physical.count("FileScan") == 2  # one for each feed
     assert "Join" not in physical
+
+
+@pytest.mark.parametrize("name", ["even_series"])
+def test_even_series_shuffles_readings_once_and_no_parts(spark, data_dir, name):
+    shuffles = _shuffles(spark, data_dir, name)
+    assert len([line for line in shuffles if "_span" in line]) == 1
+    assert not any("_bucket" in line or "(key" in line and "start" in line for line in shuffles)
