@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.functions.formatting import wall_clock_text, with_java_double_text
@@ -96,22 +97,53 @@ def in_stretch(start_us: Column, size: str = WINDOW_SIZE) -> Column:
     return _stretch(start_us, size) == F.col("_stretch")
 
 
+def stretch_bounds(size: str = WINDOW_SIZE) -> tuple[Column, Column]:
+    """The first microsecond of the row's ``_stretch``, and of the one after it."""
+    length = F.lit(STRETCH_WINDOWS * duration_micros(size)).cast("bigint")
+    return F.col("_stretch") * length, (F.col("_stretch") + 1) * length
+
+
 def window_totals(readings: DataFrame, size: str = WINDOW_SIZE, hop: str = WINDOW_HOP) -> DataFrame:
     """Sum and count per key and hopping window of readings that count in all their windows.
 
     No window begins or ends within a slice of time as long as the greatest common
     divisor of ``size`` and ``hop``. So each slice is summed up once, and the windows add up slices.
     """
-    slice_us = math.gcd(duration_micros(size), duration_micros(hop))
+    slices = slice_totals(gather_stretches(readings.select("key", "timestamp", "reading"), size), ["key", "_stretch"], size, hop)
+    totals = totals_of_slices(slices, ["key", "_stretch"], size, hop)
+    return totals.where(in_stretch(F.unix_micros("window_start"), size)).select(*WINDOW_KEY, "total", "n")
+
+
+def slice_micros(size: str = WINDOW_SIZE, hop: str = WINDOW_HOP) -> int:
+    """Microseconds of the longest slices of which all windows are made."""
+    return math.gcd(duration_micros(size), duration_micros(hop))
+
+
+def slice_totals(readings: DataFrame, scope: Sequence[str], size: str = WINDOW_SIZE, hop: str = WINDOW_HOP) -> DataFrame:
+    """``total`` and ``n`` of the readings per scope and ``slice_start``, in microseconds."""
     at = F.unix_micros("timestamp")
-    slices = (
-        gather_stretches(readings.select("key", "timestamp", "reading"), size)
-        .groupBy("key", "_stretch", F.timestamp_micros(at - F.pmod(at, F.lit(slice_us))).alias("_slice"))
-        .agg(F.sum("reading").alias("_total"), F.count("reading").alias("_n"))
+    start = at - F.pmod(at, F.lit(slice_micros(size, hop)))
+    return readings.groupBy(*scope, start.alias("slice_start")).agg(F.sum("reading").alias("total"), F.count("reading").alias("n"))
+
+
+def totals_of_slices(slices: DataFrame, scope: Sequence[str], size: str = WINDOW_SIZE, hop: str = WINDOW_HOP) -> DataFrame:
+    """Sum and count per scope and window, from the totals of each slice.
+
+    A window is given out by the last slice in it that has readings, which looks back on
+    those before it. So only slices are sorted and held, never a row for each of their windows.
+    """
+    size_us = duration_micros(size)
+    near = Window.partitionBy(*scope).orderBy("slice_start")
+    back = F.collect_list(F.struct("slice_start", "total", "n")).over(near.rangeBetween(slice_micros(size, hop) - size_us, 0))
+    seen = slices.select(
+        *scope, F.timestamp_micros("slice_start").alias("_at"), back.alias("_slices"), F.lead("slice_start").over(near).alias("_next")
     )
-    windowed = hopping_windows(slices, "_slice", size, hop).where(in_stretch(F.unix_micros("window_start"), size))
-    totals = windowed.groupBy("_stretch", *WINDOW_KEY).agg(F.sum("_total").alias("total"), F.sum("_n").alias("n"))
-    return totals.drop("_stretch")
+    start = F.unix_micros("window_start")
+    last = F.col("_next").isNull() | (start + size_us <= F.col("_next"))
+    within = F.filter("_slices", lambda s: s["slice_start"] >= start)
+    windowed = hopping_windows(seen, "_at", size, hop).where(last).withColumn("_slices", within)
+    add = lambda field, kind: F.aggregate(F.col("_slices")[field], F.lit(0).cast(kind), lambda x, y: x + y)
+    return windowed.select(*scope, "window_start", "window_end", add("total", "double").alias("total"), add("n", "bigint").alias("n"))
 
 
 def gated_average(totals: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
