@@ -61,10 +61,16 @@ def test_rolling_temperature_shuffles_twice_on_its_keys(spark, data_dir):
     physical = plan.split("== Physical Plan ==")[1]
     exchanges = [line for line in physical.splitlines() if "Exchange hashpartitioning" in line]
     keys = " ".join(exchanges)
-    assert "_bucket" in keys and "window_start" in keys
+    assert "_bucket" in keys and "_stretch" in keys and "window_start" not in keys
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,timestamp:timestamp,key:string,value:string>" in plan
 
 
+def test_update_log_sorts_each_reading_once(spark, data_dir):
+    physical = _plan(queries.average_updates(spark, os.path.join(data_dir, "sf0.001"))).split("== Physical Plan ==")[1]
+    sorts = [line for line in physical.splitlines() if " Sort [" in line]
+    assert sorts and not any("window_start" in line for line in sorts)
+
+
 def _shuffles(spark, data_dir, name) -> list[str]:
     physical = _plan(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001"))).split("== Physical Plan ==")[1]
     return [line for line in physical.splitlines() if "Exchange" in line]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators.lateness import with_stream_time
 from sensorflow.operators.readings import default_key
-from sensorflow.operators.updates import average_updates
+from sensorflow.operators.updates import average_revisions, average_updates
 from sensorflow.operators.windows import average_payload, duration_micros, hopping_windows, window_sum_count
 from sensorflow.plans import jobs
 from sensorflow.sources.records import RECORD_SCHEMA
@@ -147,6 +147,25 @@ def test_update_log_equals_running_means(spark):
     assert _update_log(records) == sorted(want) != []
 
 
+def test_update_log_is_the_same_however_readings_are_batched(spark):
+    rng = random.Random(6)
+    rows = [(rng.uniform(0, 4000), rng.choice("ab"), rng.choice(["20", "21.5", "22"])) for _ in range(900)]
+    records = make_records(spark, sorted(rows) + [(3990, "a", "NaN"), (600, "b", "20")])
+    text = lambda df: sorted(map(str, df.collect()))
+    whole = text(average_revisions(jobs.counted_pairs(records)))
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    try:
+        spark.conf.set(batch, "7")
+        assert text(average_revisions(jobs.counted_pairs(records))) == whole
+    finally:
+        spark.conf.set(batch, before)
+    final = jobs.rolling_temperature(records)
+    last = average_revisions(jobs.counted_pairs(records)).where("is_last").select("key", "window_start", "n")
+    assert any("nan" in row for row in whole)
+    assert sorted(last.collect()) == sorted(final.select("key", "window_start", "n").collect()) != []
+
+
 @pytest.mark.parametrize(("size", "hop"), [("5 minutes", "30 seconds"), ("70 seconds", "30 seconds"), ("1 minute", "1 minute")])
 def test_totals_from_slices_equal_totals_of_pairs(spark, size, hop):
     rng = random.Random(9)
