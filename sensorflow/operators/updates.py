@@ -38,8 +38,13 @@ def _revised(size: int, hop: int, min_count: int):
             pairs = batch[["key", "partition", "offset", "reading"]].iloc[row].rename(columns={"reading": "total"})
             pairs = pairs.assign(group=group[row], start=start[row, back], n=1)
             pairs = pd.concat([held, pairs], ignore_index=True) if held is not None else pairs.reset_index(drop=True)
-            by = pairs.groupby(window, sort=False)
-            pairs = pairs.assign(n=by["n"].cumsum(), total=by["total"].cumsum(skipna=False), is_last=~pairs.duplicated(window, keep="last"))
+            # Windows that stay below the least count end here, unless the next batch may go on with them.
+            so_far = pairs.groupby(window, sort=False)["n"].transform("sum")
+            pairs = pairs[(so_far >= min_count) | (pairs["group"] == group[-1])].sort_values(window, kind="stable")
+            firsts = np.flatnonzero(~pairs.duplicated(window))[1:]
+            total = np.concatenate([np.cumsum(part) for part in np.split(pairs["total"].to_numpy(), firsts)])
+            n = pairs.groupby(window, sort=False)["n"].cumsum()
+            pairs = pairs.assign(n=n, total=total, is_last=~pairs.duplicated(window, keep="last"))
             still_open = pairs["is_last"] & (pairs["group"] == group[-1])
             yield revisions(pairs[~still_open])
             held, at_end = pairs[still_open].assign(group=0), batch[stretch].iloc[-1:].reset_index(drop=True)
