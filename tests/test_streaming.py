@@ -344,3 +344,11 @@ def test_service_stops_and_goes_on_for_every_route(spark, data_dir):
         want = {(r.topic, bytes(r.key)): float(r.value) for r in query(spark, folder).collect()}
         got = {(r.topic, bytes(r.key)): r.average for r in rows if r.route == name}
         assert len(got) == sum(r.route == name for r in rows) and got == pytest.approx(want, rel=1e-9, nan_ok=True)
+
+
+def test_watermark_job_gathers_readings_before_they_are_sent_to_windows(spark, data_dir, capsys):
+    records = sq._stream(spark, os.path.join(data_dir, "sf0.001"), sq.TEMPERATURE, None, None)
+    sq.jobs.watermark_updates(records).explain()
+    plan = capsys.readouterr().out
+    # Printed from the last step to the first: copies are dropped, readings gathered, then put in windows.
+    assert plan.index("Expand") < plan.index("REPARTITION_BY_COL") < plan.index("StreamingDeduplicate")
