@@ -120,10 +120,20 @@ def slice_micros(size: str = WINDOW_SIZE, hop: str = WINDOW_HOP) -> int:
 
 
 def slice_totals(readings: DataFrame, scope: Sequence[str], size: str = WINDOW_SIZE, hop: str = WINDOW_HOP) -> DataFrame:
-    """``total`` and ``n`` of the readings per scope and ``slice_start``, in microseconds."""
+    """``total`` and ``n`` of the readings per scope and ``slice_start``, in microseconds.
+
+    All readings of a scope must be in one task. It sorts them once, in the order in which the
+    windows need the slices; a hash aggregate would hold two tables of slices beside that sort.
+    """
     at = F.unix_micros("timestamp")
     start = at - F.pmod(at, F.lit(slice_micros(size, hop)))
-    return readings.groupBy(*scope, start.alias("slice_start")).agg(F.sum("reading").alias("total"), F.count("reading").alias("n"))
+    placed = readings.select(*scope, start.alias("slice_start"), "reading")
+    within = Window.partitionBy(*scope, "slice_start").orderBy("slice_start")
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = placed.select(
+        *scope, "slice_start", F.sum("reading").over(whole).alias("total"), F.count("reading").over(whole).alias("n"), F.row_number().over(within).alias("_place")
+    )
+    return summed.where(F.col("_place") == 1).drop("_place")
 
 
 def totals_of_slices(slices: DataFrame, scope: Sequence[str], size: str = WINDOW_SIZE, hop: str = WINDOW_HOP) -> DataFrame:
