@@ -109,7 +109,7 @@ def test_even_series_shuffles_readings_once_and_no_parts(spark, data_dir, name):
     assert not any("_bucket" in line or "(key" in line and "start" in line for line in shuffles)
 
 
-@pytest.mark.parametrize("name", ["window_sum_count", "gated_average"])
+@pytest.mark.parametrize("name", ["window_sum_count", "gated_average", "window_report", "qualified_windows", "average_payload"])
 def test_window_totals_sort_readings_once_and_hold_no_table_of_slices(spark, data_dir, name):
     physical = _plan(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001"))).split("== Physical Plan ==")[1]
     assert "HashAggregate" not in physical
