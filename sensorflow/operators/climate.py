@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.alerts import THRESHOLD
+from sensorflow.sources.records import gathered_records
 
 # Sensor keys name a place; case and spaces around them don't matter.
 PLACE = r"(?i)\A *bld([0-9]{2})-fl([0-9]{2})-rm([0-9]{3})-(?:temp|co2) *\z"
@@ -45,17 +46,18 @@ def building_climate(readings: DataFrame, threshold: int = THRESHOLD) -> DataFra
 def seasonal_outliers(readings: DataFrame, least: int = GROUP_READINGS, unusual: float = UNUSUAL) -> DataFrame:
     """Readings far from the median of their topic, key and hour of the day, over all days.
 
-    ``readings`` holds each finite reading once. Distance is measured by the group's median
+    ``readings`` may hold copies, which count once. Distance is measured by the group's median
     deviation, which single faults don't change. Medians are taken over distinct values
-    and how often they occur, so a sensor with very many readings costs no more than its values.
+    and how often they occur.
+
+    Readings are shuffled and sorted once, by group, and each meets its group's medians there.
     """
     group = ["topic", "key", "_hour"]
-    timed = readings.withColumn("_hour", F.floor(F.pmod(F.unix_seconds("timestamp"), F.lit(86_400)) / 3600))
-    values = timed.groupBy(*group, "reading").agg(F.count("*").alias("_n"))
-    middle = values.groupBy(*group).agg(F.percentile("reading", 0.5, F.col("_n")).alias("median"), F.sum("_n").alias("_all"))
+    hour = F.floor(F.pmod(F.unix_seconds("timestamp"), F.lit(86_400)) / 3600)
+    timed = gathered_records(readings.withColumn("_hour", hour), group)
+    whole = Window.partitionBy(*group)
+    middle = timed.withColumns({"median": F.percentile("reading", 0.5).over(whole), "_all": F.count("*").over(whole)})
     off = F.abs(F.col("reading") - F.col("median"))
-    spread = values.join(middle.where(F.col("_all") >= least), group).groupBy(*group, "median")
-    spread = spread.agg(F.percentile(off, 0.5, F.col("_n")).alias("_deviation")).where("_deviation > 0")
-    score = SCORE_SCALE * (F.col("reading") - F.col("median")) / F.col("_deviation")
-    scored = timed.join(spread, group).withColumn("score", score)
-    return scored.where(F.abs("score") > unusual).drop("_hour", "_deviation")
+    spread = middle.where(F.col("_all") >= least).withColumn("_deviation", F.percentile(off, 0.5).over(whole)).where("_deviation > 0")
+    scored = spread.withColumn("score", SCORE_SCALE * (F.col("reading") - F.col("median")) / F.col("_deviation"))
+    return scored.where(F.abs("score") > unusual).drop("_hour", "_all", "_deviation")

@@ -114,3 +114,8 @@ def test_window_totals_sort_readings_once_and_hold_no_table_of_slices(spark, dat
     physical = _plan(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001"))).split("== Physical Plan ==")[1]
     assert "HashAggregate" not in physical
     assert physical.count(" Sort [") == 2  # by record, to drop copies, and by slice of time
+
+
+def test_seasonal_outliers_shuffles_and_sorts_readings_once(spark, data_dir):
+    physical = _plan(queries.seasonal_outliers(spark, os.path.join(data_dir, "sf0.001"))).split("== Physical Plan ==")[1]
+    assert physical.count("Exchange") == physical.count(" Sort [") == 1 and "Join" not in physical
