@@ -85,8 +85,9 @@ def related_sensors(
     own = F.struct("stretch", "at")
     before = F.struct((F.col("stretch") - 1).alias("stretch"), (F.col("at") + steps).alias("at"))
     uses = F.when(F.col("at") < delays, F.array(own, before)).otherwise(F.array(own))
+    # A building implies a key. Said here, every use of ``known`` has the same plan, so its readings are shuffled once.
     known = (
-        timed.where("building is not null")
+        timed.where("building is not null and key is not null and stretch is not null")
         .select("building", "key", "mean", F.explode(uses).alias("use"))
         .groupBy("building", "key", "use.stretch")
         .agg(F.sort_array(F.collect_list(F.struct("use.at", "mean")))["mean"].alias("means"))

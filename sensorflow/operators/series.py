@@ -78,12 +78,14 @@ def even_series(readings: DataFrame, step: str = "30 seconds", gap: str = "5 min
 
     Readings are shuffled once, by key and a long span of time, together with those so
     close to the span that a line from them reaches into it; the rest is done within a span.
+    One sort finds the largest reading of each time and the one before it.
     """
     step_us, gap_us = duration_micros(step), duration_micros(gap)
     span_us = SPAN_GAPS * max(step_us, gap_us)
     at, span = F.unix_micros("timestamp"), lambda t: F.floor(t / F.lit(span_us))
     near = readings.select("key", "timestamp", "reading", F.explode(F.sequence(span(at - gap_us - step_us), span(at + gap_us))).alias("_span"))
-    points = near.repartition("key", "_span").groupBy("key", "_span", "timestamp").agg(F.max("reading").alias("reading"))
+    largest = Window.partitionBy("key", "_span", "timestamp").orderBy(F.desc("reading"))
+    points = near.repartition("key", "_span").withColumn("_place", F.row_number().over(largest)).where(F.col("_place") == 1)
     before = F.lag(F.struct("timestamp", "reading")).over(Window.partitionBy("key", "_span").orderBy("timestamp"))
     lines = points.withColumn("_from", before).select(
         "key",

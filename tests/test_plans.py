@@ -119,3 +119,14 @@ def test_window_totals_sort_readings_once_and_hold_no_table_of_slices(spark, dat
 def test_seasonal_outliers_shuffles_and_sorts_readings_once(spark, data_dir):
     physical = _plan(queries.seasonal_outliers(spark, os.path.join(data_dir, "sf0.001"))).split("== Physical Plan ==")[1]
     assert physical.count("Exchange") == physical.count(" Sort [") == 1 and "Join" not in physical
+
+
+def test_related_sensors_shuffles_readings_once_for_all_uses(spark, data_dir):
+    adaptive = "spark.sql.adaptive.enabled"  # without it, the plan tells which shuffles are used again
+    before = spark.conf.get(adaptive)
+    try:
+        spark.conf.set(adaptive, "false")
+        shuffles = _shuffles(spark, data_dir, "related_sensors")
+    finally:
+        spark.conf.set(adaptive, before)
+    assert len([line for line in shuffles if "_span" in line and "Reused" not in line]) == 1
