@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.ordered import offset_bucket
 from sensorflow.operators.windows import WINDOW_HOP, duration_micros
+from sensorflow.sources.records import gathered_records
 
 # Records before and after a record that tell the time at which it arrived.
 NEIGHBOURS = 16
@@ -16,10 +19,27 @@ SECOND = 1_000_000
 HOUR = 3600 * SECOND
 
 
+def _arrivals(neighbours: int):
+    """Add to each record of a run the median time of its neighbours from other keys; leave out those without any."""
+
+    def arrived(run: pd.DataFrame) -> pd.DataFrame:
+        run = run.sort_values("offset", ignore_index=True)
+        around = lambda values, fill: np.lib.stride_tricks.sliding_window_view(np.pad(values, neighbours, constant_values=fill), 2 * neighbours + 1)
+        keys = pd.factorize(run["key"])[0]  # -1: no key
+        near = around(keys, -1)
+        others = (near != keys[:, None]) & (near >= 0) & (keys >= 0)[:, None]
+        times = np.sort(np.where(others, around(run["_at"].to_numpy(), 0), np.iinfo(np.int64).max), axis=1)
+        found = others.sum(axis=1)
+        run["_arrived"] = times[np.arange(len(run)), found // 2]
+        return run.loc[found > 0, ["topic", "key", "_at", "_arrived"]]
+
+    return arrived
+
+
 def delivery_delay(records: DataFrame, neighbours: int = NEIGHBOURS, early: str = WINDOW_HOP) -> DataFrame:
     """Clock error, drift and usual delay of each key of each topic, in seconds.
 
-    ``records`` holds each record once, with a key. No record says when it arrived, but
+    ``records`` have a key; copies count once. No record says when it arrived, but
     its neighbours in the partition do: the median timestamp of those from other keys
     is taken for its arrival. Delays only hold a timestamp back, so the readings that are
     furthest ahead of their arrival show the clock's error. The upper quartile of an hour
@@ -36,13 +56,9 @@ def delivery_delay(records: DataFrame, neighbours: int = NEIGHBOURS, early: str
     A record without neighbours from other keys is left out. Neighbours are looked for
     within runs of 65,536 offsets, so a long partition is spread over tasks.
     """
-    near = Window.partitionBy("topic", "partition", "_run").orderBy("offset").rowsBetween(-neighbours, neighbours)
+    run = ["topic", "partition", "_run"]
     timed = records.select("topic", "partition", "offset", "key", F.unix_micros("timestamp").alias("_at"), offset_bucket().alias("_run"))
-    timed = timed.withColumn("_near", F.collect_list(F.struct("key", "_at")).over(near))
-    others = F.filter("_near", lambda r: r["key"] != F.col("key"))
-    timed = timed.withColumn("_others", F.sort_array(F.transform(others, lambda r: r["_at"])))
-    middle = F.floor(F.size("_others") / 2).cast("int")
-    timed = timed.withColumn("_arrived", F.get("_others", middle)).where(F.col("_arrived").isNotNull())
+    timed = gathered_records(timed, run).groupBy(*run).applyInPandas(_arrivals(neighbours), "topic string, key string, _at long, _arrived long")
     ahead = (F.col("_at") - F.col("_arrived")) / SECOND
     hours = (
         timed.select("topic", "key", F.floor(F.col("_arrived") / HOUR).alias("hour"), ahead.alias("ahead"))

@@ -121,6 +121,11 @@ def test_seasonal_outliers_shuffles_and_sorts_readings_once(spark, data_dir):
     assert physical.count("Exchange") == physical.count(" Sort [") == 1 and "Join" not in physical
 
 
+def test_delivery_delay_shuffles_records_once(spark, data_dir):
+    shuffles = _shuffles(spark, data_dir, "delivery_delay")
+    assert len([line for line in shuffles if "offset" in line or "_run" in line]) == 1
+
+
 def test_related_sensors_shuffles_readings_once_for_all_uses(spark, data_dir):
     adaptive = "spark.sql.adaptive.enabled"  # without it, the plan tells which shuffles are used again
     before = spark.conf.get(adaptive)
