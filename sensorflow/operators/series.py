@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflow.operators.ordered import running_sum_count, time_bucket
+from sensorflow.operators.ordered import time_bucket
 from sensorflow.operators.windows import duration_micros
+from sensorflow.sources.records import gathered_records
 
 TIME_ORDER = ["timestamp", "partition", "offset"]
 # Readings on each side of a shift.
 RUN_READINGS = 20
 # Shares of explained variance closer than this are equal.
 SHARE_TOLERANCE = 1e-9
-# Running sums restart every 2**28 microseconds (4.5 minutes) of a sensor.
-SUM_BUCKET_BITS = 28
+# Readings of a sensor are handled in parts of 2**31 microseconds (36 minutes).
+PART_BITS = 31
 # Length of a span of an even series, in longest gaps.
 SPAN_GAPS = 12
 
@@ -22,30 +23,40 @@ SPAN_GAPS = 12
 def level_shifts(readings: DataFrame, least: int = RUN_READINGS) -> DataFrame:
     """The split of each key's readings in two runs that explains most of their variance.
 
-    ``readings`` holds each finite reading once. Both runs have ``least`` readings at
-    least; keys with fewer than twice as many, or with equal readings only, have no row.
-    The earliest of equally good splits counts.
+    ``readings`` holds finite readings; rows equal in every column are copies and count once.
+    Both runs have ``least`` readings at least; keys with fewer than twice as many, or with
+    equal readings only, have no row. The earliest of equally good splits counts.
 
-    With running sums every split is judged on its own row, from how many readings came
-    before and how far they were off the key's mean. The sums are computed in short
-    stretches of time, so a sensor with very many readings is spread over tasks.
+    Every split is judged on its own row, from how many readings came before and how far they
+    were off the key's mean. Readings are shuffled once, by key and part of time, and all later
+    steps work on parts: each is summed up, the sums of earlier parts are carried in, and only
+    splits that may be the best leave it. So a sensor with very many readings is spread over tasks.
     """
-    all_of = readings.groupBy("key").agg(
-        F.count("*").alias("_n"),
-        F.avg("reading").alias("_mean"),
-        (F.var_pop("reading") * F.count("*")).alias("_spread"),
-        (F.min("reading") < F.max("reading")).alias("_differ"),
+    part = ["key", "_part"]
+    # Every reading has a key and a time. Said here, both uses of ``placed`` have the same plan, so it is shuffled once.
+    parted = readings.withColumn("_part", time_bucket("timestamp", PART_BITS)).where("key is not null and _part is not null")
+    placed = gathered_records(parted, part, TIME_ORDER)
+    off = F.col("reading") - F.col("_centre")
+    in_order = Window.partitionBy(*part).orderBy(*TIME_ORDER)
+    whole = Window.partitionBy(*part)
+    centred = placed.withColumn("_centre", F.avg("reading").over(whole)).select(
+        *part,
+        *TIME_ORDER,
+        F.row_number().over(in_order).alias("_place"),
+        F.coalesce(F.sum(off).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("_off"),
     )
-    all_of = all_of.where((F.col("_n") >= 2 * least) & F.col("_differ")).drop("_differ")
-    off = readings.join(all_of, "key").withColumn("_off", F.col("reading") - F.col("_mean"))
-    summed = running_sum_count(off, ["key"], TIME_ORDER, time_bucket("timestamp", SUM_BUCKET_BITS), "_off", "_sum", "_count")
     before, total, n = F.col("_before"), F.col("_total"), F.col("_n")
     splits = (
-        summed.withColumns({"_before": F.col("_count") - 1, "_total": F.col("_sum") - F.col("_off")})
+        centred.join(_parts_before(placed, least).hint("merge"), part)
+        .withColumn("_before", F.col("_earlier") + F.col("_place") - 1)
         .where((before >= least) & (n - before >= least))
+        .withColumn("_total", F.col("_carried") + F.col("_off") + (F.col("_place") - 1) * F.col("_shift"))
         .withColumn("_share", total * total * n / (before * (n - before)) / F.col("_spread"))
     )
-    best = splits.groupBy("key").agg(F.max("_share").alias("_best"))
+    # The earliest of the best splits is better than all before it in its part, and nearly as good as any there.
+    near = splits.withColumn("_best", F.max("_share").over(whole)).where(F.col("_share") > F.col("_best") - SHARE_TOLERANCE)
+    so_far = F.max("_share").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    rising = near.withColumn("_so_far", so_far).where(F.col("_so_far").isNull() | (F.col("_share") > F.col("_so_far")))
     first = F.struct(
         "partition",
         "offset",
@@ -56,10 +67,40 @@ def level_shifts(readings: DataFrame, least: int = RUN_READINGS) -> DataFrame:
         (F.col("_mean") - total / (n - before)).alias("mean_after"),
         F.col("_share").alias("explained"),
     )
-    tied = splits.join(best, "key").where(F.col("_share") > F.col("_best") - SHARE_TOLERANCE)
+    tied = rising.withColumn("_best", F.max("_share").over(Window.partitionBy("key"))).where(F.col("_share") > F.col("_best") - SHARE_TOLERANCE)
     return tied.groupBy("key").agg(F.min_by(first, F.struct(*TIME_ORDER)).alias("first")).select("key", "first.*")
 
 
+def _parts_before(placed: DataFrame, least: int) -> DataFrame:
+    """For each key and part of time, what the key's earlier parts add up to.
+
+    ``_earlier`` readings came before the part, and ``_carried`` is how far they were off the
+    key's ``_mean`` in all; the part's own mean is ``_shift`` off it. Keys without splits are left out.
+    """
+    parts = placed.groupBy("key", "_part").agg(
+        F.count("*").alias("_count"),
+        F.avg("reading").alias("_centre"),
+        F.var_pop("reading").alias("_variance"),
+        F.min("reading").alias("_low"),
+        F.max("reading").alias("_high"),
+    )
+    count, shift, whole = F.col("_count"), F.col("_shift"), Window.partitionBy("key")
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    over_all = parts.withColumns({"_n": F.sum("_count").over(whole), "_low": F.min("_low").over(whole), "_high": F.max("_high").over(whole)})
+    over_all = over_all.where((F.col("_n") >= 2 * least) & (F.col("_low") < F.col("_high")))
+    shifted = over_all.withColumn("_mean", F.sum(F.col("_centre") * count / F.col("_n")).over(whole)).withColumn("_shift", F.col("_centre") - F.col("_mean"))
+    return shifted.select(
+        "key",
+        "_part",
+        "_n",
+        "_mean",
+        "_shift",
+        F.sum((F.col("_variance") + shift * shift) * count).over(whole).alias("_spread"),
+        F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_earlier"),
+        F.coalesce(F.sum(shift * count).over(earlier), F.lit(0.0)).alias("_carried"),
+    )
+
+
 def _between(low: Column, high: Column, x: Column) -> Column:
     """``x`` without what rounding may have carried past its bounds."""
     return F.greatest(F.least(x, F.greatest(low, high)), F.least(low, high))

@@ -135,3 +135,16 @@ def test_related_sensors_shuffles_readings_once_for_all_uses(spark, data_dir):
     finally:
         spark.conf.set(adaptive, before)
     assert len([line for line in shuffles if "_span" in line and "Reused" not in line]) == 1
+
+
+def test_level_shifts_shuffle_readings_once_and_never_by_sensor_alone(spark, data_dir):
+    adaptive = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(adaptive)
+    try:
+        spark.conf.set(adaptive, "false")
+        physical = _plan(queries.sensor_changepoints(spark, os.path.join(data_dir, "sf0.001"))).split("== Physical Plan ==")[1]
+    finally:
+        spark.conf.set(adaptive, before)
+    assert physical.count("FileScan") == 1 and "ReusedExchange" in physical
+    joins = [line for line in physical.splitlines() if "Join" in line]
+    assert joins and all("_part" in line for line in joins)

@@ -50,6 +50,29 @@ def test_shift_of_one_sensor(spark):
     assert got["even"].readings_before == 21
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_shift_of_sensors_with_readings_in_many_parts_of_time(spark, seed):
+    """Against every split judged in turn; some readings share a time, and all records come twice."""
+    rng = random.Random(seed)
+    level = {"busy": 8000, "calm": 300, "still": 30}
+    rows = [(rng.randrange(40_000), k, rng.choice([20, 20.5, 21]) + (t > n * 0.7) * seed / 4) for k, n in level.items() for t in range(n)]
+    readings = finite(spark, rows)
+    got = {r.key: r for r in level_shifts(readings.union(readings)).collect()}
+    assert got.keys() == {"busy", "calm"}
+    for key, r in got.items():
+        placed = sorted((t, i, v) for i, (t, k, v) in enumerate(rows) if k == key)
+        values, n = [v for *_, v in placed], len(placed)
+        mean = sum(values) / n
+        spread, shares, total = sum((v - mean) ** 2 for v in values), {}, 0
+        for before in range(1, n):
+            total += values[before - 1] - mean
+            if 20 <= before <= n - 20:
+                shares[before] = total * total * n / (before * (n - before)) / spread
+        first = min(b for b, share in shares.items() if share > max(shares.values()) - 1e-9)
+        assert (r.readings_before, r.readings_after, r.offset) == (first, n - first, placed[first][1])
+        assert r.explained == pytest.approx(shares[first]) and r.mean_before == pytest.approx(sum(values[:first]) / first)
+
+
 def test_even_series_by_hand(spark):
     rows = [(10, "a", 10), (40, "a", 40), (40, "a", 4), (100, "a", 40), (120, "a", 20), (421, "a", 0), (450, "a", 0), (480, "a", 30)]
     got = sorted((r.start.timestamp() - at(0).timestamp(), round(r.value, 9), round(r.mean, 9)) for r in even_series(finite(spark, rows)).collect())
