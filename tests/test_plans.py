@@ -148,3 +148,10 @@ def test_level_shifts_shuffle_readings_once_and_never_by_sensor_alone(spark, dat
     assert physical.count("FileScan") == 1 and "ReusedExchange" in physical
     joins = [line for line in physical.splitlines() if "Join" in line]
     assert joins and all("_part" in line for line in joins)
+
+
+def test_history_sorts_readings_once_and_holds_no_table_of_them(spark, data_dir):
+    landed = queries._wire(spark, os.path.join(data_dir, "sf0.001"))
+    readings = queries.history.typed_readings(landed, []).selectExpr("*", "cast(unix_date(cast(timestamp as date)) as int) as day")
+    physical = _plan(queries.history.first_sent(readings)).split("== Physical Plan ==")[1]
+    assert physical.count("Exchange") == physical.count(" Sort [") == 1 and "Aggregate" not in physical
