@@ -154,6 +154,30 @@ def test_overtaken_records_are_kept_for_inspection(spark):
     assert sorted(r.offset for r in behind.collect()) == list(range(10))
 
 
+def test_all_readings_are_kept_before_the_first_result(spark):
+    """Also if one part of the input comes slowly; otherwise the passes that follow read it again."""
+    parts, kept = 5, []
+
+    class Watched(LatenessStep):
+        def results(self, new, batch_id):
+            stored = [r for r in spark.sparkContext._jsc.sc().getRDDStorageInfo() if r.numPartitions() == parts]
+            kept.extend(r.numCachedPartitions() for r in stored)
+            super().results(new, batch_id)
+
+    @F.udf("string")
+    def slow_at_the_end(offset):
+        time.sleep(5 if offset == 99 else 0)
+        return "20"
+
+    records = spark.range(0, 100, 1, parts).selectExpr(
+        "'t' as topic", "0 as partition", "id as offset", "timestamp_seconds(id) as timestamp", "'a' as key"
+    )
+    run = tempfile.mkdtemp(prefix="sf-test-")
+    Watched(run)(records.withColumn("value", slow_at_the_end("offset")), 0)
+    assert kept == [parts]
+    assert BatchTables(run).read(spark, "pairs", sq.PAIR_SCHEMA).count() == 1000
+
+
 def test_windows_do_not_depend_on_the_session_zone(spark):
     """Over the night on which New York's clocks go back."""
     start = 1_793_505_600  # 2026-11-01 04:00 UTC
