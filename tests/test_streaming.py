@@ -93,6 +93,26 @@ def test_a_repeated_batch_changes_nothing(spark):
     assert _as_set(sq.latest_averages(spark, run)) == want
 
 
+def test_the_first_batch_reads_its_sums_once(spark, monkeypatch):
+    """It has one sum for each window and none to add, so its averages need no join and no shuffle."""
+    plans, write = {}, BatchTables.write
+
+    def watched(self, df, name, batch_id):
+        plans[name, batch_id] = df._jdf.queryExecution().executedPlan().toString()
+        write(self, df, name, batch_id)
+
+    monkeypatch.setattr(BatchTables, "write", watched)
+    rows = [(t, key, v) for key in (None, "", "s1") for t, _, v in ramp(45)]
+    df = make_records(spark, sorted(rows, key=lambda r: r[0]))
+    run = tempfile.mkdtemp(prefix="sf-test-")
+    step = AverageStep(run)
+    step(df.where("offset < 90").union(df.where("offset < 9")), 0)  # some records come twice
+    assert plans["revisions", 0].count("FileScan") == 1 and "Exchange" not in plans["revisions", 0]
+    step(df.where("offset >= 90"), 1)
+    want = _as_set(jobs.rolling_temperature(df))
+    assert {r[0] for r in want} >= {"", "s1"} and _as_set(sq.latest_averages(spark, run)) == want
+
+
 @pytest.mark.parametrize("merge_every", [32, 1, 2])
 def test_a_partition_hours_behind_loses_nothing(spark, monkeypatch, merge_every):
     """Not even where its windows had closed before it turned up."""
