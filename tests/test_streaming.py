@@ -93,15 +93,21 @@ def test_a_repeated_batch_changes_nothing(spark):
     assert _as_set(sq.latest_averages(spark, run)) == want
 
 
-def test_the_first_batch_reads_its_sums_once(spark, monkeypatch):
-    """It has one sum for each window and none to add, so its averages need no join and no shuffle."""
-    plans, write = {}, BatchTables.write
+@pytest.fixture
+def plans(monkeypatch):
+    """The plan of each table that a job writes, by name and batch."""
+    seen, write = {}, BatchTables.write
 
     def watched(self, df, name, batch_id):
-        plans[name, batch_id] = df._jdf.queryExecution().executedPlan().toString()
+        seen[name, batch_id] = df._jdf.queryExecution().executedPlan().toString()
         write(self, df, name, batch_id)
 
     monkeypatch.setattr(BatchTables, "write", watched)
+    return seen
+
+
+def test_the_first_batch_reads_its_sums_once(spark, plans):
+    """It has one sum for each window and none to add, so its averages need no join and no shuffle."""
     rows = [(t, key, v) for key in (None, "", "s1") for t, _, v in ramp(45)]
     df = make_records(spark, sorted(rows, key=lambda r: r[0]))
     run = tempfile.mkdtemp(prefix="sf-test-")
@@ -113,6 +119,20 @@ def test_the_first_batch_reads_its_sums_once(spark, monkeypatch):
     assert {r[0] for r in want} >= {"", "s1"} and _as_set(sq.latest_averages(spark, run)) == want
 
 
+def test_a_new_run_joins_no_state(spark, plans):
+    """It has none yet: nothing can be behind, and a clock starts with the first reading."""
+    df = make_records(spark, [(0, None, "x"), (10, None, "500"), (20, "", "800"), (30, "a", None), (40, "a", "800")], "co2")
+    run = tempfile.mkdtemp(prefix="sf-test-")
+    step = AlertStep(run)
+    step(df.where("offset < 3"), 0)
+    assert "InMemoryTableScan" not in plans["behind", 0] and "Join" not in plans["state", 0]
+    step(df.where("offset >= 1"), 1)  # begins with copies
+    assert "Join" in plans["behind", 1] and "Join" in plans["state", 1]
+    read = lambda name, schema: [tuple(r)[:2] for r in BatchTables(run).read(spark, name, schema).orderBy("offset").collect()]
+    assert read("alerts", "offset bigint, state string") == [(1, "no"), (2, "yes")]
+    assert read("behind", "offset bigint, reading int") == [(1, 500), (2, 800)]
+
+
 @pytest.mark.parametrize("merge_every", [32, 1, 2])
 def test_a_partition_hours_behind_loses_nothing(spark, monkeypatch, merge_every):
     """Not even where its windows had closed before it turned up."""
