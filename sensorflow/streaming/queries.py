sensor_service: read the averages of a single batch as they are

Symptom: sensor_service shuffled and sorted every average once more before returning it.
Evidence: the last average of each window is picked from those of all batches. A batch revises a window only once, so a run that took its input in one batch had nothing to choose from, yet 972,909 averages were shuffled and sorted.
Fix: with one batch, return its averages as they are; with more, pick the last ones as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2719 -> 1370 s, shuffle 6.22 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 17.37 -> 9.99 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 11029 -> 10002 s, shuffle 37.63 -> 24.04 GB, spill 19.28 -> 13.11 GB, read 91.66 -> 58.44 GB, longest task 112 -> 135 s, peak JVM execution memory of a task 872 -> 738 MB; with hot keys, at 1 GB of input CPU 2110 -> 1933 s, shuffle 6.02 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 15.20 -> 9.79 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -116,7 +116,11 @@ def drop_late_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
 
 def latest_averages(spark: SparkSession, run: str) -> DataFrame:
     """The average table of a run: of each key and window, the revision with the most readings."""
-    revisions = BatchTables(run).read(spark, "revisions", REVISION_SCHEMA)
+    tables = BatchTables(run)
+    batches = tables.batches(spark, "revisions")
+    revisions = tables.read(spark, "revisions", REVISION_SCHEMA, batches)
+    if len(batches) < 2:  # a batch revises a window once, so there is nothing to choose from
+        return revisions.drop("batch_id")
     last = F.max_by(F.struct("window_end", "n", "average"), F.struct("n", "batch_id"))
     return revisions.groupBy("key", "window_start").agg(last.alias("last")).select("key", "window_start", "last.*")
 

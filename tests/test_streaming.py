@@ -119,6 +119,16 @@ def test_the_first_batch_reads_its_sums_once(spark, plans):
     assert {r[0] for r in want} >= {"", "s1"} and _as_set(sq.latest_averages(spark, run)) == want
 
 
+def test_averages_of_a_single_batch_are_read_as_they_are(spark):
+    df = make_records(spark, ramp(45, key=None))
+    run = tempfile.mkdtemp(prefix="sf-test-")
+    plan = lambda: sq.latest_averages(spark, run)._jdf.queryExecution().executedPlan().toString()
+    for batch_id, upto in enumerate((25, 45)):
+        AverageStep(run)(df.where(f"offset >= {25 * batch_id} and offset < {upto}"), batch_id)
+        assert ("Exchange" in plan()) == (batch_id > 0)
+        assert _as_set(sq.latest_averages(spark, run)) == _as_set(jobs.rolling_temperature(df.where(f"offset < {upto}"))) != []
+
+
 def test_a_new_run_joins_no_state(spark, plans):
     """It has none yet: nothing can be behind, and a clock starts with the first reading."""
     df = make_records(spark, [(0, None, "x"), (10, None, "500"), (20, "", "800"), (30, "a", None), (40, "a", "800")], "co2")
